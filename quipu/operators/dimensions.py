@@ -50,3 +50,9 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str | Column, dim_key: str
     if broadcast:
         d = F.broadcast(d)
     return fact.join(d, fk == F.col("_lk"), how).drop("_lk")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its row count is within ``max_rows``;
+    otherwise unchanged, so the planner falls back to a shuffle join."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df

@@ -65,6 +65,7 @@ class StarSchema:
     user: str = DEFAULT_USER
     broadcast_max_rows: int = BROADCAST_MAX_ROWS
     _persisted: list = field(default_factory=list)
+    _row_counts: dict = field(default_factory=dict)
 
     @classmethod
     def from_rows(cls, spark: SparkSession, rows: DataFrame, **kw) -> "StarSchema":
@@ -150,26 +151,37 @@ class StarSchema:
         return {name: getattr(self, name) for name in MART_TABLES[:9]}
 
     @cached_property
-    def dimension_rows(self) -> dict[str, int]:
-        """Row count of every dimension; the text dimensions in one job."""
+    def _text_dim_rows(self) -> dict[str, int]:
+        """Row counts of the four text dimensions, in one job."""
         counts = {r["dimension"]: r["n"] for r in
                   self._text_dims.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
-        out = {table: int(counts.get(table, 0)) for table in _TEXT_DIMS.values()}
-        out["dim_date"] = self.dim_date.count()
-        out["dim_location"] = self.dim_location.count()
-        out["dim_project"] = self.dim_project.count()
-        out["dim_gov_level"] = len(GOV_LEVELS)
-        out["dim_intervention_type"] = len(INTERVENTION_TYPES)
-        return out
+        return {table: int(counts.get(table, 0)) for table in _TEXT_DIMS.values()}
+
+    def dimension_rows(self, table: str) -> int:
+        """Row count of one dimension (persisted, so counted once)."""
+        if table in self._row_counts:
+            return self._row_counts[table]
+        if table in _TEXT_DIMS.values():
+            n = self._text_dim_rows[table]
+        elif table == "dim_gov_level":
+            n = len(GOV_LEVELS)
+        elif table == "dim_intervention_type":
+            n = len(INTERVENTION_TYPES)
+        else:
+            n = getattr(self, table).count()
+        self._row_counts[table] = n
+        return n
 
     def _broadcastable(self, table: str) -> bool:
-        return self.dimension_rows[table] <= self.broadcast_max_rows
+        """Broadcast a dimension only when its counted size is within bound."""
+        return self.dimension_rows(table) <= self.broadcast_max_rows
 
     # ------------------------------------------------------------------ fact
     @cached_property
     def numbered(self) -> DataFrame:
-        """Dated staged rows with ``fact_id`` in (src_file, src_row) order."""
-        return ids_in_source_order(self.dated, "fact_id")
+        """Dated staged rows with ``fact_id`` in (src_file, src_row) order;
+        persisted, as the fact, the audit log and the view all read it."""
+        return self._keep(ids_in_source_order(self.dated, "fact_id"))
 
     @cached_property
     def fact_investment(self) -> DataFrame:
@@ -190,7 +202,7 @@ class StarSchema:
         f = lookup(f, self.dim_intervention_type, "intervention_type", "intervention_type",
                    "intervention_type_id", broadcast=True)
         f = f.withColumn("cost_variance", cost_variance("updated_cost", "approved_amount"))
-        return conform(f, "fact_investment")
+        return self._keep(conform(f, "fact_investment"))
 
     @cached_property
     def audit_log(self) -> DataFrame:

@@ -1,0 +1,4 @@
+"""DuckDB statements of what the queries return, used by the tests as an
+independent check of the Spark plans."""
+
+REFERENCE_SQL: dict[str, str] = {}
