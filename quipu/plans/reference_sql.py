@@ -1,4 +1,370 @@
-"""DuckDB statements of what the queries return, used by the tests as an
-independent check of the Spark plans."""
+"""DuckDB statements of what the queries return, over the registry tables
+registered as views under their own names (project_rows, departments,
+sector_catalog, dashboard_selections).  The tests compare the Spark plans
+with them; they restate the rules independently, in plain SQL.
+"""
 
-REFERENCE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+# Unicode white space (the characters Python's str.isspace accepts).
+_WS = (r"\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+       r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}")
+
+
+def _trim(col: str) -> str:
+    return f"regexp_replace({col}, '^[{_WS}]+|[{_WS}]+$', '', 'g')"
+
+
+def _date(col: str) -> str:
+    t = _trim(col)
+    time = r"( \d{1,2}:\d{2}(:\d{2})?)?"
+    dmy = r"(\d{1,2})/(\d{1,2})/(\d{4})" + time
+    iso = r"(\d{4})-(\d{1,2})-(\d{1,2})" + time
+    return f"""CASE
+      WHEN regexp_full_match({t}, '{dmy}') THEN try_strptime(
+        regexp_extract({t}, '{dmy}', 3) || '-' || regexp_extract({t}, '{dmy}', 2) || '-'
+        || regexp_extract({t}, '{dmy}', 1), '%Y-%m-%d')::DATE
+      WHEN regexp_full_match({t}, '{iso}') THEN try_strptime(
+        regexp_extract({t}, '{iso}', 1) || '-' || regexp_extract({t}, '{iso}', 2) || '-'
+        || regexp_extract({t}, '{iso}', 3), '%Y-%m-%d')::DATE
+    END"""
+
+
+def _fold(expr: str) -> str:
+    return f"strip_accents(upper({expr}))"
+
+
+_LEVEL = f"""CASE
+      WHEN {_fold(_trim('entity'))} LIKE '%GOBIERNO REGIONAL%'
+        OR {_fold(_trim('entity'))} LIKE 'REGION %' THEN 'GOBIERNO REGIONAL'
+      WHEN {_fold(_trim('entity'))} LIKE '%MUNICIPALIDAD%'
+        OR {_fold(_trim('entity'))} LIKE '%MANCOMUNIDAD MUNICIPAL%' THEN 'GOBIERNO LOCAL'
+      WHEN regexp_matches({_fold(_trim('entity'))},
+        'AUTORIDAD|CONGRESO|EMPRESA|ESSALUD|FONDO|FUERO MILITAR|JNE|MINISTERIO|NACIONAL|ONPE|ORGANISMO|PODER JUDICIAL|RENIEC|SUNARP|SUNAT')
+        OR {_fold(_trim('entity'))} LIKE 'PRESIDENCIA%' THEN 'GOBIERNO NACIONAL'
+      ELSE 'OTROS' END"""
+
+_WORD = f"trim(regexp_extract({_fold(_trim('project_name'))}, '^[{_WS}]*([^{_WS}]*)', 1), ',.;:')"
+_TYPE = f"""CASE WHEN {_WORD} IN ('MEJORAMIENTO', 'CREACION', 'CONSTRUCCION', 'INSTALACION',
+      'ADQUISICION', 'AMPLIACION', 'FORTALECIMIENTO', 'REHABILITACION', 'RECUPERACION',
+      'MANTENIMIENTO', 'EQUIPAMIENTO', 'IMPLEMENTACION', 'ESTUDIOS', 'PROGRAMA', 'PROYECTO')
+      THEN {_WORD} ELSE 'OTROS' END"""
+
+
+def _place(col: str) -> str:
+    t = _trim(col)
+    return f"CASE WHEN {t} IS NULL OR {t} = '' THEN 'NO ESPECIFICADO' ELSE {t} END"
+
+
+STAGED = f"""staged AS (
+  SELECT src_file, src_row, project_code,
+    {_trim('project_name')} AS project_name, {_trim('sector')} AS sector,
+    {_trim('entity')} AS entity, {_trim('status')} AS status,
+    CASE WHEN {_trim('executing_unit')} IN ('', 'nan') THEN NULL
+         ELSE {_trim('executing_unit')} END AS executing_unit,
+    {_place('department')} AS department, {_place('province')} AS province,
+    {_place('district')} AS district, geo_code,
+    round(approved_amount, 2)::DECIMAL(18,2) AS approved_amount,
+    round(updated_cost, 2)::DECIMAL(18,2) AS updated_cost,
+    coalesce(trunc(beneficiaries), 0)::BIGINT AS beneficiaries,
+    {_date('registered_on')} AS registered_on, {_date('approved_on')} AS approved_on,
+    {_LEVEL} AS gov_level, {_TYPE} AS intervention_type
+  FROM project_rows WHERE project_code IS NOT NULL)"""
+
+VIEW = STAGED + """,
+location AS (
+  SELECT geo_code,
+    arg_min(department, (src_file, src_row)) AS department,
+    arg_min(province, (src_file, src_row)) AS province,
+    arg_min(district, (src_file, src_row)) AS district
+  FROM staged WHERE geo_code IS NOT NULL GROUP BY geo_code),
+star AS (
+  SELECT row_number() OVER (ORDER BY s.src_file, s.src_row) AS fact_id, s.project_code,
+    s.sector, s.entity, s.status, s.executing_unit, s.gov_level, s.intervention_type,
+    l.department, l.province, l.district, s.registered_on,
+    year(s.registered_on)::INT AS year, month(s.registered_on)::INT AS month,
+    monthname(s.registered_on) AS month_name, s.approved_on, s.approved_amount,
+    s.updated_cost, s.beneficiaries, (s.updated_cost - s.approved_amount) AS cost_variance,
+    s.department AS own_department
+  FROM staged s JOIN location l USING (geo_code)
+  WHERE s.registered_on IS NOT NULL),
+zoned AS (
+  SELECT star.*, coalesce(d.zone, 'RESTO') AS zone
+  FROM star LEFT JOIN departments d ON star.department = d.department),
+zones AS (SELECT * FROM (VALUES ('CAPITAL'), ('SELVA'), ('RESTO')) z(zone))
+"""
+
+
+def _with_view(body: str) -> str:
+    return "WITH " + VIEW + body
+
+
+_KPI_LABELS = """
+      SELECT *, format('{:,}', facts) AS facts_label,
+        'S/ ' || format('{:,.1f}', approved::DOUBLE / 1e6) || 'M' AS approved_label,
+        'S/ ' || format('{:,.1f}', cost::DOUBLE / 1e6) || 'M' AS cost_label,
+        format('{:,}', beneficiaries) AS beneficiaries_label,
+        format('{:+.1f}', variation_pct) || '%' AS variation_label
+      FROM kpi"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "clean_source": "WITH " + STAGED + " SELECT * FROM staged",
+    "star_view": _with_view(
+        "SELECT * EXCLUDE (own_department) FROM star"),
+    "entity_levels": "WITH " + STAGED + " SELECT DISTINCT entity, gov_level FROM staged",
+    "name_types": "WITH " + STAGED + " SELECT DISTINCT project_name, intervention_type FROM staged",
+    "zone_concentration": _with_view("""
+      SELECT zone, coalesce(sum(approved_amount), 0)::DECIMAL(28,2) AS approved,
+        100.0 * coalesce(sum(approved_amount), 0) / nullif((SELECT sum(approved_amount) FROM star), 0) AS pct
+      FROM zones LEFT JOIN zoned USING (zone) GROUP BY zone"""),
+    "sector_share": _with_view("""
+      SELECT sector, sum(approved_amount)::DECIMAL(28,2) AS approved,
+        100.0 * sum(approved_amount) / nullif((SELECT sum(approved_amount) FROM star), 0) AS pct,
+        row_number() OVER (ORDER BY sum(approved_amount) DESC, sector)::INT AS rank
+      FROM star GROUP BY sector"""),
+    "overrun_by_sector": _with_view("""
+      SELECT sector, approved, cost, variance,
+        CASE WHEN approved > 0 THEN 100.0 * variance / approved ELSE 0 END AS pct,
+        CASE WHEN sector IS NOT NULL THEN row_number() OVER (
+          PARTITION BY sector IS NULL ORDER BY variance DESC, sector) END::INT AS rank
+      FROM (SELECT sector, sum(approved_amount)::DECIMAL(28,2) AS approved,
+              sum(updated_cost)::DECIMAL(28,2) AS cost,
+              (sum(updated_cost) - sum(approved_amount))::DECIMAL(28,2) AS variance
+            FROM star GROUP BY ROLLUP (sector))"""),
+    "peak_year_geography": _with_view("""
+      , peak AS (SELECT year FROM star GROUP BY year
+                 ORDER BY sum(approved_amount) DESC, year LIMIT 1)
+      SELECT z.zone, (SELECT year FROM peak)::INT AS peak_year,
+        100.0 * coalesce((SELECT sum(approved_amount) FROM zoned
+                          WHERE zone = z.zone AND year = (SELECT year FROM peak)), 0)
+          / nullif((SELECT sum(approved_amount) FROM star WHERE year = (SELECT year FROM peak)), 0)
+          AS peak_pct,
+        100.0 * coalesce((SELECT sum(approved_amount) FROM zoned
+                          WHERE zone = z.zone AND year < (SELECT year FROM peak)), 0)
+          / nullif((SELECT sum(approved_amount) FROM star WHERE year < (SELECT year FROM peak)), 0)
+          AS prior_pct
+      FROM zones z""").replace("zones AS (SELECT * FROM (VALUES ('CAPITAL'), ('SELVA'), ('RESTO')) z(zone))\n\n      ,",
+                               "zones AS (SELECT * FROM (VALUES ('CAPITAL'), ('SELVA'), ('RESTO')) z(zone)),"),
+    "per_capita_investment": _with_view("""
+      SELECT d.department, d.population::BIGINT AS population,
+        coalesce(sum(s.approved_amount), 0)::DECIMAL(28,2) AS approved,
+        CASE WHEN d.population <> 0 THEN coalesce(sum(s.approved_amount), 0) / d.population END
+          AS per_capita
+      FROM departments d LEFT JOIN (
+        SELECT * FROM star WHERE sector IN (SELECT sector FROM sector_catalog WHERE basic_service)
+      ) s ON s.department = d.department
+      GROUP BY d.department, d.population"""),
+    "capital_gap_by_year": _with_view("""
+      SELECT year, capital, rest, (capital - rest)::DECIMAL(28,2) AS gap,
+        ((capital - rest) - lag(capital - rest) OVER (ORDER BY year))::DECIMAL(28,2) AS change
+      FROM (SELECT year,
+              coalesce(sum(approved_amount) FILTER (WHERE department IN (
+                SELECT department FROM departments WHERE zone = 'CAPITAL')), 0)::DECIMAL(28,2) AS capital,
+              coalesce(sum(approved_amount) FILTER (WHERE department NOT IN (
+                SELECT department FROM departments WHERE zone = 'CAPITAL')), 0)::DECIMAL(28,2) AS rest
+            FROM star GROUP BY year)"""),
+    "basic_services_share": _with_view("""
+      SELECT zone, coalesce(sum(approved_amount), 0)::DECIMAL(28,2) AS approved,
+        coalesce(sum(approved_amount) FILTER (WHERE sector IN (
+          SELECT sector FROM sector_catalog WHERE basic_service)), 0)::DECIMAL(28,2) AS basic,
+        100.0 * coalesce(sum(approved_amount) FILTER (WHERE sector IN (
+          SELECT sector FROM sector_catalog WHERE basic_service)), 0)
+          / nullif(coalesce(sum(approved_amount), 0), 0) AS pct
+      FROM zones LEFT JOIN zoned USING (zone) GROUP BY zone"""),
+    "days_to_approval": _with_view("""
+      SELECT department, count(*) AS n, avg(approved_on - registered_on) AS avg_days,
+        min(approved_on - registered_on)::INT AS min_days,
+        max(approved_on - registered_on)::INT AS max_days
+      FROM star WHERE approved_on IS NOT NULL GROUP BY department"""),
+    "investment_cube": _with_view("""
+      SELECT sector, department, gov_level,
+        grouping(sector, department, gov_level)::INT AS grouping_id, count(*) AS facts,
+        sum(approved_amount)::DECIMAL(28,2) AS approved, sum(updated_cost)::DECIMAL(28,2) AS cost,
+        (sum(updated_cost) - sum(approved_amount))::DECIMAL(28,2) AS variance
+      FROM star GROUP BY CUBE (sector, department, gov_level)"""),
+    "level_by_department": _with_view("""
+      SELECT department,
+        coalesce(sum(approved_amount) FILTER (WHERE gov_level = 'GOBIERNO NACIONAL'), 0)::DECIMAL(28,2) AS nacional,
+        coalesce(sum(approved_amount) FILTER (WHERE gov_level = 'GOBIERNO REGIONAL'), 0)::DECIMAL(28,2) AS regional,
+        coalesce(sum(approved_amount) FILTER (WHERE gov_level = 'GOBIERNO LOCAL'), 0)::DECIMAL(28,2) AS local,
+        coalesce(sum(approved_amount) FILTER (WHERE gov_level = 'OTROS'), 0)::DECIMAL(28,2) AS otros,
+        sum(approved_amount)::DECIMAL(28,2) AS total
+      FROM star GROUP BY department"""),
+    "dim_sector": "WITH " + STAGED + """ SELECT row_number() OVER (ORDER BY sector COLLATE "C")
+        AS sector_id, sector FROM (SELECT DISTINCT sector FROM staged WHERE sector IS NOT NULL)""",
+    "dim_entity": "WITH " + STAGED + """ SELECT row_number() OVER (ORDER BY entity COLLATE "C")
+        AS entity_id, entity FROM (SELECT DISTINCT entity FROM staged WHERE entity IS NOT NULL)""",
+    "dim_status": "WITH " + STAGED + """ SELECT row_number() OVER (ORDER BY status COLLATE "C")
+        AS status_id, status FROM (SELECT DISTINCT status FROM staged WHERE status IS NOT NULL)""",
+    "dim_executing_unit": "WITH " + STAGED + """ SELECT row_number() OVER (
+        ORDER BY executing_unit COLLATE "C") AS executing_unit_id, executing_unit
+        FROM (SELECT DISTINCT executing_unit FROM staged WHERE executing_unit IS NOT NULL)""",
+    "dim_location": "WITH " + STAGED + """ SELECT row_number() OVER (ORDER BY f) AS location_id,
+        geo_code, department, province, district FROM (
+          SELECT geo_code, min((src_file, src_row)) AS f,
+            arg_min(department, (src_file, src_row)) AS department,
+            arg_min(province, (src_file, src_row)) AS province,
+            arg_min(district, (src_file, src_row)) AS district
+          FROM staged WHERE geo_code IS NOT NULL GROUP BY geo_code)""",
+    "dim_project": "WITH " + STAGED + """ SELECT row_number() OVER (ORDER BY f) AS project_id,
+        project_code, project_name FROM (
+          SELECT project_code, min((src_file, src_row)) AS f,
+            arg_min(project_name, (src_file, src_row)) AS project_name
+          FROM staged GROUP BY project_code)""",
+    "dim_date": "WITH " + STAGED + """ SELECT row_number() OVER (ORDER BY date) AS date_id, date,
+        year(date)::INT AS year, quarter(date)::INT AS quarter, month(date)::INT AS month,
+        monthname(date) AS month_name, week(date)::INT AS iso_week, day(date)::INT AS day,
+        dayname(date) AS day_name, isodow(date) >= 6 AS is_weekend
+        FROM (SELECT registered_on AS date FROM staged WHERE registered_on IS NOT NULL
+              UNION SELECT approved_on FROM staged WHERE approved_on IS NOT NULL)""",
+    "audit_log": _with_view("""
+      SELECT fact_id AS log_id, 'INSERT' AS action, fact_id, project_code,
+        TIMESTAMP '2024-09-30 00:00:00' AS logged_at, 'etl' AS user_name FROM star"""),
+    "check_limits": "WITH " + STAGED + """ SELECT * FROM (VALUES
+        ('sector', 'max_length', 150.00, (SELECT count(*) FROM staged WHERE length(sector) > 150)),
+        ('entity', 'max_length', 250.00, (SELECT count(*) FROM staged WHERE length(entity) > 250)),
+        ('executing_unit', 'max_length', 250.00, (SELECT count(*) FROM staged WHERE length(executing_unit) > 250)),
+        ('status', 'max_length', 50.00, (SELECT count(*) FROM staged WHERE length(status) > 50)),
+        ('department', 'max_length', 100.00, (SELECT count(*) FROM staged WHERE length(department) > 100)),
+        ('province', 'max_length', 100.00, (SELECT count(*) FROM staged WHERE length(province) > 100)),
+        ('district', 'max_length', 100.00, (SELECT count(*) FROM staged WHERE length(district) > 100)),
+        ('project_name', 'max_length', 0.00, 0),
+        ('beneficiaries', 'numeric_range', 2147483647.00, (SELECT count(*) FROM staged WHERE abs(beneficiaries) > 2147483647)),
+        ('approved_amount', 'numeric_range', 9999999999999999.99, (SELECT count(*) FROM staged WHERE abs(approved_amount) > 9999999999999999.99)),
+        ('updated_cost', 'numeric_range', 9999999999999999.99, (SELECT count(*) FROM staged WHERE abs(updated_cost) > 9999999999999999.99))
+      ) t(column_name, rule, "limit", violations)""",
+    "quarantine_rejected_rows": f"""
+      SELECT src_file, src_row, project_code, registered_on,
+        CASE WHEN project_code IS NULL THEN 'missing_code' ELSE 'invalid_registration_date' END AS reason
+      FROM project_rows WHERE project_code IS NULL OR ({_date('registered_on')}) IS NULL""",
+    "duplicate_source_rows": """
+      SELECT src_file, src_row, count(*) AS copies, max(project_code) AS project_code
+      FROM project_rows GROUP BY src_file, src_row HAVING count(*) > 1""",
+    "date_parse_failures": f"""
+      SELECT src_file, count(*) AS rows,
+        count(*) FILTER (WHERE ({_date('registered_on')}) IS NULL) AS registered_invalid,
+        count(*) FILTER (WHERE approved_on IS NULL) AS approved_missing,
+        count(*) FILTER (WHERE approved_on IS NOT NULL AND ({_date('approved_on')}) IS NULL)
+          AS approved_invalid
+      FROM project_rows GROUP BY src_file""",
+    "geo_code_conflicts": "WITH " + STAGED + """,
+      loc AS (SELECT geo_code, arg_min(department, (src_file, src_row)) AS kept_department,
+                arg_min(province, (src_file, src_row)) AS kept_province,
+                arg_min(district, (src_file, src_row)) AS kept_district
+              FROM staged GROUP BY geo_code)
+      SELECT geo_code, count(DISTINCT (department, province, district)) AS variants,
+        count(*) AS rows, any_value(kept_department) AS kept_department,
+        any_value(kept_province) AS kept_province, any_value(kept_district) AS kept_district
+      FROM staged JOIN loc USING (geo_code) GROUP BY geo_code
+      HAVING count(DISTINCT (department, province, district)) > 1""",
+    "multiregional_projects": _with_view("""
+      SELECT project_code, count(DISTINCT own_department) AS departments, count(*) AS facts,
+        sum(approved_amount)::DECIMAL(28,2) AS approved
+      FROM star GROUP BY project_code HAVING count(DISTINCT own_department) > 1"""),
+    "monthly_registrations": _with_view("""
+      SELECT year, month, count(*) AS facts, sum(approved_amount)::DECIMAL(28,2) AS approved,
+        sum(updated_cost)::DECIMAL(28,2) AS cost FROM star GROUP BY year, month"""),
+    "top_overrun_projects": _with_view("""
+      , per AS (SELECT project_code, sum(cost_variance)::DECIMAL(28,2) AS variance,
+                  count(*) AS facts FROM star GROUP BY project_code),
+      names AS (SELECT project_code, arg_min(project_name, (src_file, src_row)) AS project_name
+                FROM staged GROUP BY project_code)
+      SELECT row_number() OVER (ORDER BY variance DESC, project_code)::INT AS rank,
+        project_code, project_name, facts, variance
+      FROM per JOIN names USING (project_code)
+      ORDER BY variance DESC, project_code LIMIT 100""").replace(
+        "z(zone))\n\n      ,", "z(zone)),"),
+    "executing_unit_summary": _with_view("""
+      SELECT executing_unit, count(*) AS facts, count(DISTINCT project_code) AS projects,
+        sum(approved_amount)::DECIMAL(28,2) AS approved,
+        count(*) FILTER (WHERE cost_variance > 0) AS overrun_facts,
+        100.0 * count(*) FILTER (WHERE cost_variance > 0) / count(*) AS overrun_pct
+      FROM star GROUP BY executing_unit"""),
+    "status_by_year": _with_view("""
+      SELECT year, status, count(*) AS facts, sum(approved_amount)::DECIMAL(28,2) AS approved
+      FROM star GROUP BY year, status"""),
+    "cost_per_beneficiary": _with_view("""
+      SELECT sector, count(*) AS facts, sum(beneficiaries)::BIGINT AS beneficiaries,
+        sum(updated_cost)::DECIMAL(28,2) AS cost, sum(updated_cost) / sum(beneficiaries)
+          AS cost_per_beneficiary
+      FROM star WHERE beneficiaries <> 0 GROUP BY sector"""),
+    "approval_lag_median": _with_view("""
+      SELECT sector, count(*) AS n, median(approved_on - registered_on)::DOUBLE AS median_days
+      FROM star WHERE approved_on IS NOT NULL GROUP BY sector"""),
+    "yearly_growth": _with_view("""
+      SELECT year, approved, previous,
+        CASE WHEN previous <> 0 THEN 100.0 * (approved - previous) / previous END AS growth_pct
+      FROM (SELECT year, sum(approved_amount)::DECIMAL(28,2) AS approved,
+              lag(sum(approved_amount)::DECIMAL(28,2)) OVER (ORDER BY year) AS previous
+            FROM star GROUP BY year)"""),
+    "cumulative_amount_by_department": _with_view("""
+      SELECT department, year, approved,
+        sum(approved) OVER (PARTITION BY department ORDER BY year)::DECIMAL(28,2) AS cumulative
+      FROM (SELECT department, year, sum(approved_amount)::DECIMAL(28,2) AS approved
+            FROM star GROUP BY department, year)"""),
+    "department_rank_by_year": _with_view("""
+      SELECT year, department, approved,
+        rank() OVER (PARTITION BY year ORDER BY approved DESC)::INT AS rank
+      FROM (SELECT year, department, sum(approved_amount)::DECIMAL(28,2) AS approved
+            FROM star GROUP BY year, department)"""),
+    "sector_concentration_hhi": _with_view("""
+      SELECT department, sum(amt)::DECIMAL(28,2) AS approved, count(*) AS sectors,
+        CASE WHEN sum(amt) <> 0 THEN sum(power(amt::DOUBLE / tot::DOUBLE, 2)) END AS hhi
+      FROM (SELECT department, sector, sum(approved_amount) AS amt,
+              sum(sum(approved_amount)) OVER (PARTITION BY department) AS tot
+            FROM star GROUP BY department, sector)
+      GROUP BY department"""),
+    "pareto_projects": _with_view("""
+      , ranked AS (
+        SELECT department, approved_amount,
+          sum(approved_amount) OVER (PARTITION BY department ORDER BY approved_amount DESC
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run,
+          row_number() OVER (PARTITION BY department ORDER BY approved_amount DESC) AS k,
+          sum(approved_amount) OVER (PARTITION BY department) AS tot,
+          count(*) OVER (PARTITION BY department) AS n
+        FROM star)
+      SELECT department, any_value(n) AS facts,
+        CASE WHEN any_value(tot) = 0 THEN 0 ELSE min(k) FILTER (WHERE run >= 0.8 * tot) END AS top_facts,
+        100.0 * CASE WHEN any_value(tot) = 0 THEN 0
+                     ELSE min(k) FILTER (WHERE run >= 0.8 * tot) END / any_value(n) AS top_pct
+      FROM ranked GROUP BY department""").replace("z(zone))\n\n      ,", "z(zone)),"),
+    "flag_amount_outliers": _with_view("""
+      , stats AS (SELECT sector, avg(approved_amount::DOUBLE) AS m,
+                    stddev_pop(approved_amount::DOUBLE) AS sd FROM star GROUP BY sector)
+      SELECT fact_id, project_code, sector, approved_amount,
+        (approved_amount::DOUBLE - m) / sd AS z
+      FROM star JOIN stats USING (sector)
+      WHERE sd > 0 AND approved_amount::DOUBLE > m + 3 * sd""").replace(
+        "z(zone))\n\n      ,", "z(zone)),"),
+    "dashboard_filter_options": _with_view("""
+      , vals AS (
+        SELECT 'sector' AS filter, sector AS value FROM star UNION
+        SELECT 'gov_level', gov_level FROM star UNION
+        SELECT 'status', status FROM star UNION
+        SELECT 'entity', entity FROM star)
+      SELECT filter, value,
+        row_number() OVER (PARTITION BY filter ORDER BY value COLLATE "C")::INT AS position,
+        NULL::DATE AS date
+      FROM vals WHERE value IS NOT NULL
+      UNION ALL SELECT 'date', 'min', 1, (SELECT min(registered_on) FROM star)
+      UNION ALL SELECT 'date', 'max', 2, (SELECT max(registered_on) FROM star)""").replace(
+        "z(zone))\n\n      ,", "z(zone)),"),
+    "dashboard_kpis": _with_view("""
+      , matched AS (
+        SELECT s.selection_id, v.* FROM dashboard_selections s JOIN star v ON
+          (s.sectors IS NULL OR len(s.sectors) = 0 OR list_contains(s.sectors, v.sector))
+          AND (s.gov_levels IS NULL OR len(s.gov_levels) = 0 OR list_contains(s.gov_levels, v.gov_level))
+          AND (s.statuses IS NULL OR len(s.statuses) = 0 OR list_contains(s.statuses, v.status))
+          AND (s.entities IS NULL OR len(s.entities) = 0 OR list_contains(s.entities, v.entity))
+          AND (s.start_date IS NULL OR s.end_date IS NULL
+               OR v.registered_on BETWEEN s.start_date AND s.end_date))
+      , kpi AS (SELECT s.selection_id, count(m.fact_id) AS facts,
+        coalesce(sum(m.approved_amount), 0)::DECIMAL(28,2) AS approved,
+        coalesce(sum(m.updated_cost), 0)::DECIMAL(28,2) AS cost,
+        coalesce(sum(m.beneficiaries), 0)::BIGINT AS beneficiaries,
+        CASE WHEN coalesce(sum(m.approved_amount), 0) > 0
+          THEN 100.0 * (sum(m.updated_cost) - sum(m.approved_amount)) / sum(m.approved_amount)
+          ELSE 0 END AS variation_pct
+      FROM dashboard_selections s LEFT JOIN matched m USING (selection_id)
+      GROUP BY s.selection_id)""" + _KPI_LABELS).replace("z(zone))\n\n      ,", "z(zone)),"),
+}
