@@ -275,3 +275,56 @@ def sector_concentration_hhi(spark, data_dir):
 
 def pareto_projects(spark, data_dir):
     return analyses.pareto_projects(view(spark, data_dir))
+
+
+# -------------------------------------------------------------- streaming
+def _stream_folders(spark, data_dir, name):
+    """Fresh output and checkpoint folders for one run of a stream job."""
+    from quipu.session import scratch_path
+    base = scratch_path(spark, name)
+    return os.path.join(base, "out"), os.path.join(base, "checkpoint")
+
+
+def _rows_schema(spark, data_dir):
+    return tables.project_rows(spark, data_dir).schema
+
+
+def stream_running_totals(spark, data_dir):
+    from quipu.streaming.rows import run_running_totals
+    out, ckpt = _stream_folders(spark, data_dir, "running-totals")
+    return run_running_totals(spark, data_dir, _rows_schema(spark, data_dir), out, ckpt,
+                              file_pattern="project_rows.parquet")
+
+
+def stream_dedup_rows(spark, data_dir):
+    from quipu.streaming.rows import run_dedup
+    out, ckpt = _stream_folders(spark, data_dir, "dedup")
+    return run_dedup(spark, data_dir, _rows_schema(spark, data_dir), out, ckpt,
+                     file_pattern="project_rows.parquet")
+
+
+def stream_late_rows(spark, data_dir):
+    from quipu.streaming.rows import run_late_rows
+    out, ckpt = _stream_folders(spark, data_dir, "late-rows")
+    return run_late_rows(spark, data_dir, _rows_schema(spark, data_dir), out, ckpt,
+                         file_pattern="project_rows.parquet")
+
+
+# -------------------------------------------------------------------- JDBC
+def _derby(spark, data_dir):
+    from quipu.session import scratch_path
+    from quipu.sources.jdbc import derby_url
+    return derby_url(os.path.join(scratch_path(spark, "mart-db"), "mart"))
+
+
+def export_mart_jdbc(spark, data_dir):
+    from quipu.sources.jdbc import export_mart
+    url, props = _derby(spark, data_dir)
+    return export_mart(spark, star_schema(spark, data_dir).tables(), url, props)
+
+
+def read_mart_jdbc(spark, data_dir):
+    from quipu.sources.jdbc import export_mart, read_fact
+    url, props = _derby(spark, data_dir)
+    export_mart(spark, star_schema(spark, data_dir).tables(), url, props)
+    return read_fact(spark, url, props)
