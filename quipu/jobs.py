@@ -328,3 +328,9 @@ def read_mart_jdbc(spark, data_dir):
     url, props = _derby(spark, data_dir)
     export_mart(spark, star_schema(spark, data_dir).tables(), url, props)
     return read_fact(spark, url, props)
+
+
+# ------------------------------------------------------------------- model
+def predict_cost_overrun(spark, data_dir):
+    from quipu.plans.model import predict_cost_overrun as predict
+    return predict(view(spark, data_dir))
