@@ -108,7 +108,8 @@ def _late_rows_state(key, batches, state):
     pdf = pdf[pdf["src_row"] > last_row].drop_duplicates("src_row").sort_values("src_row")
     if len(pdf):
         day = pdf["day"].astype("float64")
-        running = day.cummax()
+        # Invalid dates neither count nor raise the maximum: carry it over them.
+        running = day.cummax().ffill()
         before = running.shift(1)
         if max_day is not None:
             before = before.fillna(float(max_day)).clip(lower=float(max_day))
