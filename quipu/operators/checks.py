@@ -85,6 +85,34 @@ def foreign_key_violations(df: DataFrame, table: str,
         for i, c in enumerate(references)])).alias("x")).select("x.*")
 
 
+def table_checks(tables: dict[str, DataFrame], unique_keys: dict[str, list[str]]) -> DataFrame:
+    """Not-null counts of every column and duplicate counts of the listed key
+    columns, for many small tables in one plan: all cells become one long
+    (table, column, value) table, so the uniqueness checks of every table
+    share a single shuffle."""
+    spark = next(iter(tables.values())).sparkSession
+    cells = None
+    for table, df in tables.items():
+        keys = set(unique_keys.get(table, ()))
+        long = df.select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                     F.col(c).cast("string").alias("v"), F.lit(c in keys).alias("is_key"))
+            for c in df.columns])).alias("x")).select("x.*")
+        cells = long if cells is None else cells.unionByName(long)
+    nulls = cells.groupBy("table_name", "column_name").agg(
+        F.count(F.when(F.col("v").isNull(), 1)).cast("bigint").alias("violations")) \
+        .withColumn("rule", F.lit("not_null"))
+    dups = (cells.filter(F.col("is_key") & F.col("v").isNotNull())
+            .groupBy("table_name", "column_name", "v").count().filter(F.col("count") > 1)
+            .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n")))
+    keys = spark.createDataFrame([(t, c) for t, cs in unique_keys.items() for c in cs],
+                                 "table_name string, column_name string")
+    unique = keys.join(dups, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", F.lit("unique").alias("rule"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("violations"))
+    return nulls.select("table_name", "column_name", "rule", "violations").unionByName(unique)
+
+
 def union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -8,6 +8,7 @@ which preserves connectivity with one edge per member.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +24,49 @@ def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
             .filter(F.col("src") != F.col("dst")).distinct())
 
 
+# A graph with at most this many edges plus vertices is solved in one task.
+SMALL_GRAPH_ROWS = 1_000_000
+
+
+def _union_find(pdf: pd.DataFrame) -> pd.DataFrame:
+    parent: dict = {}
+
+    def find(x):
+        root = x
+        while parent[root] != root:
+            root = parent[root]
+        while parent[x] != root:
+            parent[x], x = root, parent[x]
+        return root
+    for a, b in zip(pdf["src"], pdf["dst"]):
+        parent.setdefault(a, a)
+        parent.setdefault(b, b)
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    keys = list(parent)
+    return pd.DataFrame({"v": keys, "label": [find(k) for k in keys]})
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "vertex",
-                         max_rounds: int = 64, checkpoint_every: int = 4) -> DataFrame:
+                         max_rounds: int = 64, checkpoint_every: int = 4,
+                         small_graph_rows: int = SMALL_GRAPH_ROWS) -> DataFrame:
     """Label every vertex with the least vertex of its component.
 
-    ``vertices`` has one column ``vertex``; ``edges`` has (src, dst).  Each
-    round gives every vertex the least label among itself and its neighbours;
-    it stops when no label changes.  Lineage is cut with a reliable
-    checkpoint every few rounds.
+    ``vertices`` has one column ``vertex``; ``edges`` has (src, dst).  When
+    the graph is small (its edge and vertex count checked against
+    ``small_graph_rows``) a union-find runs in one task.  Otherwise each
+    round of label propagation gives every vertex the least label within two
+    hops, until no label changes; lineage is cut with a reliable checkpoint
+    every few rounds.
     """
+    pairs = edges.select("src", "dst").unionByName(
+        vertices.select(F.col(vertex).alias("src"), F.col(vertex).alias("dst")))
+    if pairs.limit(small_graph_rows + 1).count() <= small_graph_rows:
+        dtype = vertices.schema[vertex].dataType.simpleString()
+        labels = (pairs.groupBy(F.lit(0).alias("_g")).applyInPandas(
+            lambda pdf: _union_find(pdf), f"v {dtype}, label {dtype}"))
+        return labels.select(F.col("v").alias(vertex), F.col("label").alias("component"))
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.persist(StorageLevel.MEMORY_AND_DISK)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipu.operators.checks import (foreign_key_violations, not_null_counts,
-                                    union_all, unique_violations)
+                                    table_checks, union_all, unique_violations)
 from quipu.plans.mart import DEFAULT_RUN_TIME, DEFAULT_USER, StarSchema
 from quipu.plans.quality import quarantine_rejected_rows
 from quipu.plans.schema import (DIMENSION_KEYS, DIMENSION_TABLES, FACT_FOREIGN_KEYS,
@@ -30,11 +30,8 @@ def integrity_report(tables: dict[str, DataFrame],
                      table_rows: dict[str, int] | None = None) -> DataFrame:
     """(table_name, column_name, rule, violations) for every declared rule.
     ``table_rows`` (known table sizes) decides which dimensions to broadcast."""
-    parts = []
-    for table in DIMENSION_TABLES:
-        cols = [f.name for f in MART_SCHEMAS[table].fields]
-        parts.append(not_null_counts(tables[table], table, cols))
-        parts.append(unique_violations(tables[table], table, list(DIMENSION_KEYS[table])))
+    parts = [table_checks({t: tables[t] for t in DIMENSION_TABLES},
+                          {t: list(DIMENSION_KEYS[t]) for t in DIMENSION_TABLES})]
     fact = tables["fact_investment"]
     fact_cols = [f.name for f in MART_SCHEMAS["fact_investment"].fields
                  if f.name not in FACT_OPTIONAL]

@@ -131,7 +131,10 @@ class StarSchema:
     def dim_location(self) -> DataFrame:
         first = keep_first(self.staged.filter(F.col("geo_code").isNotNull()), "geo_code",
                            ["department", "province", "district"])
-        return self._keep(conform(ids_in_source_order(first, "location_id"), "dim_location"))
+        # Geo codes are a bounded domain (the country's districts): numbered
+        # in one task, in the order of their first rows.
+        numbered = ids_in_value_order(first, "location_id", ["src_file", "src_row"])
+        return self._keep(conform(numbered, "dim_location"))
 
     @cached_property
     def dim_project(self) -> DataFrame:

@@ -1,6 +1,8 @@
 """Operators against brute-force versions on small made-up tables."""
 
 import random
+
+import pytest
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -45,14 +47,16 @@ def _union_find(pairs):
     return {x: find(x) for x in parent}
 
 
-def test_connected_components_match_union_find(spark):
+@pytest.mark.parametrize("small_graph_rows", [1_000_000, 0])
+def test_connected_components_match_union_find(spark, small_graph_rows):
     rng = random.Random(5)
     members = [(rng.randint(1, 40), f"D{rng.randint(1, 30):02d}") for _ in range(120)]
     members += [(1000 + i, f"D{i:02d}") for i in range(40, 45)]  # isolated vertices
     df = spark.createDataFrame(members, "g long, m string")
     vertices = df.select(F.col("m").alias("vertex")).distinct()
     got = {r["vertex"]: r["component"] for r in
-           connected_components(vertices, star_edges(df, "g", "m")).collect()}
+           connected_components(vertices, star_edges(df, "g", "m"),
+                                small_graph_rows=small_graph_rows).collect()}
     groups = {}
     for g, m in members:
         groups.setdefault(g, []).append(m)
