@@ -79,11 +79,26 @@ def name_types(spark, data_dir):
 
 
 # ------------------------------------------------------------- the mart
+_LOADED: dict[tuple[str, str], DataFrame] = {}
+
+
+def _published(spark: SparkSession, data_dir: str) -> str:
+    """Root of the mart of ``data_dir``, loaded and published once per
+    application (a full reload the first time it is asked for)."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    if key not in _LOADED:
+        _LOADED[key] = reload_mart(spark, data_dir).persist()
+        _LOADED[key].count()
+    return mart_root(spark, data_dir)
+
+
 def _dim(name):
     def job(spark, data_dir):
-        return getattr(star_schema(spark, data_dir), name)
+        root = _published(spark, data_dir)
+        version = mart_store.current_version(spark, root)
+        return mart_store.read_table(spark, root, version, name)
     job.__name__ = name
-    job.__doc__ = f"The {name} table of the star schema."
+    job.__doc__ = f"The published {name} table of the mart (loaded on first use)."
     return job
 
 
@@ -106,9 +121,11 @@ def create_mart(spark, data_dir):
 
 
 def reload_mart(spark, data_dir):
+    """Full reload and publication of the mart; returns the load metrics."""
     root = mart_root(spark, data_dir)
     return load_mart(spark, source_rows(spark, data_dir), root,
-                     quarantine_path=os.path.join(root, "quarantine"))
+                     quarantine_path=os.path.join(root, "quarantine"),
+                     star=star_schema(spark, data_dir))
 
 
 def mart_integrity_report(spark, data_dir):
@@ -127,7 +144,9 @@ def check_limits(spark, data_dir):
 
 
 def quarantine_rejected_rows(spark, data_dir):
-    return quality.quarantine_rejected_rows(source_rows(spark, data_dir))
+    """The quarantine table written by the last load."""
+    root = _published(spark, data_dir)
+    return spark.read.parquet(os.path.join(root, "quarantine"))
 
 
 # -------------------------------------------------------------- quality

@@ -46,15 +46,19 @@ def integrity_report(tables: dict[str, DataFrame],
 
 def load_mart(spark: SparkSession, rows: DataFrame, root: str,
               run_time: dt.datetime = DEFAULT_RUN_TIME, user: str = DEFAULT_USER,
-              quarantine_path: str | None = None) -> DataFrame:
+              quarantine_path: str | None = None, star: StarSchema | None = None) -> DataFrame:
     """Reload the mart under ``root`` from consolidated rows.
 
     Returns (metric, rows): raw_rows, dropped_missing_code, staged_rows,
     dropped_undated and the row count of every written table.  Raises
-    ``ValidationError`` (publishing nothing) when a check fails.
+    ``ValidationError`` (publishing nothing) when a check fails.  ``star``
+    may pass a build of the same rows that is already persisted; it is then
+    reused and left persisted.
     """
     mart_store.create_mart(spark, root)
-    star = StarSchema.from_rows(spark, rows, run_time=run_time, user=user)
+    owned = star is None
+    if owned:
+        star = StarSchema.from_rows(spark, rows, run_time=run_time, user=user)
     try:
         version = mart_store.new_version()
         mart_store.write_version(spark, root, version, star.tables())
@@ -72,7 +76,8 @@ def load_mart(spark: SparkSession, rows: DataFrame, root: str,
         staged_n = star.staged.count()
         mart_store.commit(spark, root, version, counts)
     finally:
-        star.release()
+        if owned:
+            star.release()
     metrics = [("raw_rows", raw["raw"]), ("dropped_missing_code", raw["missing"]),
                ("staged_rows", staged_n), ("dropped_undated", staged_n - counts["fact_investment"])]
     metrics += [(t, counts[t]) for t in MART_TABLES]
