@@ -26,7 +26,10 @@ class KeywordClassifier:
 
     def column(self, c: Column | str) -> Column:
         """First matching rule wins; null text gets the default."""
-        folded = fold_text(trim_text(F.col(c) if isinstance(c, str) else c))
+        return self.on_folded(fold_text(trim_text(F.col(c) if isinstance(c, str) else c)))
+
+    def on_folded(self, folded: Column) -> Column:
+        """The rules applied to already folded text (fold once, test many)."""
         expr = None
         for rule in self.rules:
             cond = F.lit(False)
@@ -49,6 +52,9 @@ class FirstWordClassifier:
     default: str = "OTROS"
 
     def column(self, c: Column | str) -> Column:
-        word = F.btrim(first_word_folded(F.col(c) if isinstance(c, str) else c),
-                       F.lit(self.strip_chars))
+        return self.on_folded_word(first_word_folded(F.col(c) if isinstance(c, str) else c))
+
+    def on_folded_word(self, folded_word: Column) -> Column:
+        """The type of an already folded first word."""
+        word = F.btrim(folded_word, F.lit(self.strip_chars))
         return F.when(word.isin(*self.words), word).otherwise(F.lit(self.default))

@@ -9,22 +9,20 @@ from pyspark.sql import functions as F
 # digits for day and month, optionally followed by a space and H:mm[:ss].
 _TIME = r"(?: \d{1,2}:\d{2}(?::\d{2})?)?$"
 _DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4})" + _TIME
-_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})" + _TIME
+_ISO = r"^(\d{4}-\d{1,2}-\d{1,2})" + _TIME
 
 
 def parse_dayfirst(c: Column | str) -> Column:
     """Parse typed dates day first; anything else, or an impossible date such as
     31/02/2019, gives null.  Month-first text (04/25/2020) is not guessed.  The
-    time of day is dropped so one day is one date."""
+    time of day is dropped so one day is one date.
+
+    Two regex passes: day-first text is rewritten as year-month-day, then the
+    date part of a year-month-day text is taken and parsed strictly."""
     from quipu.functions.text import trim_text
     t = trim_text(F.col(c) if isinstance(c, str) else c)
-    dmy = t.rlike(_DAY_FIRST)
-    iso = t.rlike(_ISO)
-    day = F.when(dmy, F.regexp_extract(t, _DAY_FIRST, 1)).when(iso, F.regexp_extract(t, _ISO, 3))
-    month = F.when(dmy, F.regexp_extract(t, _DAY_FIRST, 2)).when(iso, F.regexp_extract(t, _ISO, 2))
-    year = F.when(dmy, F.regexp_extract(t, _DAY_FIRST, 3)).when(iso, F.regexp_extract(t, _ISO, 1))
-    canonical = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(dmy | iso, F.try_to_date(canonical, "yyyy-MM-dd"))
+    ymd = F.regexp_extract(F.regexp_replace(t, _DAY_FIRST, "$3-$2-$1"), _ISO, 1)
+    return F.when(ymd != "", F.try_to_date(ymd, "y-M-d"))
 
 
 def calendar_parts(d: Column | str, prefix: str = "") -> list[Column]:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from quipu.functions.dates import parse_dayfirst
 from quipu.functions.numbers import fill_zero_long, to_money
-from quipu.functions.text import blank_to_null, fill_unspecified, trim_text
+from quipu.functions.text import (blank_to_null, fill_unspecified, first_word_folded,
+                                  fold_text, trim_text)
 from quipu.plans.rules import GOV_LEVEL_RULES, INTERVENTION_RULES, UNSPECIFIED
 
 STAGED_COLUMNS = (
@@ -44,15 +45,23 @@ def clean_columns(rows: DataFrame) -> list:
         fill_zero_long("beneficiaries").alias("beneficiaries"),
         parse_dayfirst("registered_on").alias("registered_on"),
         parse_dayfirst("approved_on").alias("approved_on"),
-        GOV_LEVEL_RULES.column("entity").alias("gov_level"),
-        INTERVENTION_RULES.column("project_name").alias("intervention_type"),
+        fold_text(trim_text("entity")).alias("_entity_folded"),
+        first_word_folded(trim_text("project_name")).alias("_name_word"),
     ]
 
 
 def clean_source(rows: DataFrame) -> DataFrame:
     """Staged rows: every consolidated row with a project code, repeats kept,
-    undated rows still present (the dimensions are built from them too)."""
-    return rows.filter(F.col("project_code").isNotNull()).select(*clean_columns(rows))
+    undated rows still present (the dimensions are built from them too).
+
+    The entity is folded once and the name's first word once, in the first
+    projection; the rule lists then test those columns (the optimizer does
+    not copy a costly expression into each of its uses)."""
+    first = rows.filter(F.col("project_code").isNotNull()).select(*clean_columns(rows))
+    return first.select(
+        *STAGED_COLUMNS[:-2],
+        GOV_LEVEL_RULES.on_folded(F.col("_entity_folded")).alias("gov_level"),
+        INTERVENTION_RULES.on_folded_word(F.col("_name_word")).alias("intervention_type"))
 
 
 def entity_levels(staged: DataFrame) -> DataFrame:

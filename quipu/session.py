@@ -2,7 +2,9 @@
 
 The engine relies on the optimizer for pruning, pushdown and join choice, so
 the only settings made here are the ones a job needs to behave the same on a
-laptop and on a cluster: adaptive execution, UTC session time and ANSI mode.
+laptop and on a cluster: adaptive execution (with skew-join splitting), UTC
+session time, ANSI mode, Arrow transfer for pandas functions and the RocksDB
+state store for streams.
 """
 
 from __future__ import annotations
@@ -21,6 +23,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Stream state (seen row keys, per-workbook maxima) on local disk, not heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
