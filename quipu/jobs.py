@@ -128,10 +128,17 @@ def reload_mart(spark, data_dir):
                      star=star_schema(spark, data_dir))
 
 
+_REPORTS: dict[tuple[str, str], DataFrame] = {}
+
+
 def mart_integrity_report(spark, data_dir):
-    star = star_schema(spark, data_dir)
-    rows = {t: star.dimension_rows(t) for t in MART_TABLES[:9]}
-    return integrity_report(star.tables(), rows)
+    """Constraint checks of the built mart (computed once per application)."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    if key not in _REPORTS:
+        star = star_schema(spark, data_dir)
+        rows = {t: star.dimension_rows(t) for t in MART_TABLES[:9]}
+        _REPORTS[key] = integrity_report(star.tables(), rows).persist()
+    return _REPORTS[key]
 
 
 def category_distribution(spark, data_dir):
@@ -353,3 +360,99 @@ def read_mart_jdbc(spark, data_dir):
 def predict_cost_overrun(spark, data_dir):
     from quipu.plans.model import predict_cost_overrun as predict
     return predict(view(spark, data_dir))
+
+
+# ---------------------------------------------- dashboard building blocks
+def kpi_totals(spark, data_dir):
+    return dashboard.kpi_totals(view(spark, data_dir))
+
+
+def kpi_variation_pct(spark, data_dir):
+    return dashboard.kpi_totals(view(spark, data_dir)).select("variation_pct")
+
+
+def amount_by_level(spark, data_dir):
+    return dashboard.amount_by_level(view(spark, data_dir))
+
+
+def share_of_total(spark, data_dir):
+    """Each government level's percentage of the total approved amount."""
+    return dashboard.amount_by_level(view(spark, data_dir)).select("gov_level", "pct")
+
+
+def yearly_evolution(spark, data_dir):
+    return dashboard.yearly_evolution(view(spark, data_dir))
+
+
+def date_bounds(spark, data_dir):
+    return dashboard.date_bounds(view(spark, data_dir))
+
+
+def top_sectors_by_amount(spark, data_dir):
+    return dashboard.top_members(view(spark, data_dir), "sector", "approved_amount")
+
+
+def top_types_by_count(spark, data_dir):
+    return dashboard.top_members(view(spark, data_dir), "intervention_type", "facts", count=True)
+
+
+def top_departments_by_beneficiaries(spark, data_dir):
+    return dashboard.top_members(view(spark, data_dir), "department", "beneficiaries")
+
+
+def top_departments_by_amount(spark, data_dir):
+    return dashboard.top_members(view(spark, data_dir), "department", "approved_amount")
+
+
+def dashboard_panels(spark, data_dir):
+    return dashboard.panels(view(spark, data_dir), tables.dashboard_selections(spark, data_dir))
+
+
+def load_metrics(spark, data_dir):
+    """Row counts of the last load (raw, dropped, staged and per table)."""
+    _published(spark, data_dir)
+    return _LOADED[(spark.sparkContext.applicationId, os.path.abspath(data_dir))]
+
+
+def _integrity_rule(rule):
+    def job(spark, data_dir):
+        return mart_integrity_report(spark, data_dir).filter(F.col("rule") == rule)
+    job.__name__ = f"check_{rule}"
+    job.__doc__ = f"The {rule} rows of the mart integrity report."
+    return job
+
+
+check_not_null = _integrity_rule("not_null")
+check_unique = _integrity_rule("unique")
+check_foreign_keys = _integrity_rule("foreign_key")
+
+
+def surrogate_keys(spark, data_dir):
+    """Fact ids of the dated staged rows: consecutive from 1 in source order."""
+    return star_schema(spark, data_dir).numbered.select("src_file", "src_row", "fact_id")
+
+
+def union_dates(spark, data_dir):
+    """Distinct non-null dates seen as registration or approval date."""
+    return star_schema(spark, data_dir).dim_date.select("date")
+
+
+def dim_from_distinct(spark, data_dir):
+    """The four text dimensions in one long table (dimension, value, id)."""
+    return star_schema(spark, data_dir)._text_dims.select("dimension", "value", "id")
+
+
+def dim_from_list(spark, data_dir):
+    """The two fixed dimensions in one long table (dimension, value, id)."""
+    star = star_schema(spark, data_dir)
+    return star.dim_gov_level.select(F.lit("dim_gov_level").alias("dimension"),
+                                     F.col("gov_level").alias("value"),
+                                     F.col("gov_level_id").alias("id")).unionByName(
+        star.dim_intervention_type.select(F.lit("dim_intervention_type").alias("dimension"),
+                                          F.col("intervention_type").alias("value"),
+                                          F.col("intervention_type_id").alias("id")))
+
+
+filter_options = dashboard_filter_options
+export_jdbc = export_mart_jdbc
+read_jdbc = read_mart_jdbc

@@ -132,3 +132,60 @@ def charts(view: DataFrame, selections: DataFrame, top: int = 10) -> DataFrame:
     out = panels.withColumn("rank", rank.cast("int"))
     out = out.filter(ranked_by_member | (F.col("rank") <= top))
     return out.select("selection_id", "panel", "member", "rank", "value", "value2")
+
+
+# ----------------------------------------------- the unfiltered dashboard
+def kpi_totals(view: DataFrame) -> DataFrame:
+    """Fact count and the three sums over the whole view (zeros when empty),
+    with the cost variation (a ratio of sums, 0 unless approved > 0)."""
+    sums = view.agg(F.count(F.lit(1)).alias("facts"),
+                    F.coalesce(F.sum("approved_amount"), F.lit(0)).cast(TOTAL).alias("approved"),
+                    F.coalesce(F.sum("updated_cost"), F.lit(0)).cast(TOTAL).alias("cost"),
+                    F.coalesce(F.sum("beneficiaries"), F.lit(0)).cast("bigint").alias("beneficiaries"))
+    return sums.withColumn("variation_pct", F.when(
+        F.col("approved") > 0, pct_of(F.col("cost") - F.col("approved"), "approved"))
+        .otherwise(F.lit(0.0)))
+
+
+def amount_by_level(view: DataFrame) -> DataFrame:
+    """Approved amount per government level present, with its share of the
+    total (the donut chart)."""
+    sums = view.groupBy("gov_level").agg(F.sum("approved_amount").cast(TOTAL).alias("approved"))
+    total = F.sum("approved").over(Window.partitionBy())
+    return sums.withColumn("pct", pct_of(F.col("approved"), total))
+
+
+def yearly_evolution(view: DataFrame) -> DataFrame:
+    """Approved amount and updated cost per registration year present."""
+    return view.groupBy("year").agg(F.sum("approved_amount").cast(TOTAL).alias("approved"),
+                                    F.sum("updated_cost").cast(TOTAL).alias("cost"))
+
+
+def date_bounds(view: DataFrame) -> DataFrame:
+    """Earliest and latest registration date (also the default range)."""
+    return view.agg(F.min("registered_on").alias("min_date"), F.max("registered_on").alias("max_date"))
+
+
+def top_members(view: DataFrame, by: str, measure: str, k: int = 10, count: bool = False) -> DataFrame:
+    """The ``k`` members of ``by`` with the largest sum of ``measure`` (or
+    fact count), ties by ascending member; ranked 1..k.  The aggregate is
+    bounded by the member domain; the top-k is a per-task top-k merged once."""
+    value = F.count(F.lit(1)) if count else F.sum(measure)
+    sums = view.groupBy(by).agg(value.alias("value"))
+    top = sums.orderBy(F.col("value").desc(), F.col(by).asc()).limit(k)
+    w = Window.orderBy(F.col("value").desc(), F.col(by).asc())
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), by,
+                      F.col("value").alias(measure if not count else "facts"))
+
+
+def panels(view: DataFrame, selections: DataFrame) -> DataFrame:
+    """Every panel of every request in one long table: the KPI cards (panel
+    'kpi', member = KPI name) followed by the six charts."""
+    k = kpis(view, selections)
+    cards = k.select("selection_id", F.explode(F.array(
+        *[F.struct(F.lit(name).alias("member"), F.col(name).cast("double").alias("value"))
+          for name in ("facts", "approved", "cost", "beneficiaries", "variation_pct")])).alias("c"))
+    cards = cards.select("selection_id", F.lit("kpi").alias("panel"), "c.member",
+                         F.lit(None).cast("int").alias("rank"), "c.value",
+                         F.lit(None).cast("double").alias("value2"))
+    return cards.unionByName(charts(view, selections))

@@ -367,4 +367,40 @@ REFERENCE_SQL: dict[str, str] = {
           ELSE 0 END AS variation_pct
       FROM dashboard_selections s LEFT JOIN matched m USING (selection_id)
       GROUP BY s.selection_id)""" + _KPI_LABELS).replace("z(zone))\n\n      ,", "z(zone)),"),
+    "kpi_totals": _with_view("""
+      SELECT count(*) AS facts, coalesce(sum(approved_amount), 0)::DECIMAL(28,2) AS approved,
+        coalesce(sum(updated_cost), 0)::DECIMAL(28,2) AS cost,
+        coalesce(sum(beneficiaries), 0)::BIGINT AS beneficiaries,
+        CASE WHEN sum(approved_amount) > 0
+          THEN 100.0 * (sum(updated_cost) - sum(approved_amount)) / sum(approved_amount)
+          ELSE 0 END AS variation_pct
+      FROM star"""),
+    "amount_by_level": _with_view("""
+      SELECT gov_level, sum(approved_amount)::DECIMAL(28,2) AS approved,
+        100.0 * sum(approved_amount) / sum(sum(approved_amount)) OVER () AS pct
+      FROM star GROUP BY gov_level"""),
+    "yearly_evolution": _with_view("""
+      SELECT year, sum(approved_amount)::DECIMAL(28,2) AS approved,
+        sum(updated_cost)::DECIMAL(28,2) AS cost FROM star GROUP BY year"""),
+    "date_bounds": _with_view("""
+      SELECT min(registered_on) AS min_date, max(registered_on) AS max_date FROM star"""),
+    "top_sectors_by_amount": _with_view("""
+      SELECT row_number() OVER (ORDER BY sum(approved_amount) DESC, sector)::INT AS rank, sector,
+        sum(approved_amount)::DECIMAL(28,2) AS approved_amount
+      FROM star GROUP BY sector ORDER BY rank LIMIT 10"""),
+    "top_types_by_count": _with_view("""
+      SELECT row_number() OVER (ORDER BY count(*) DESC, intervention_type)::INT AS rank,
+        intervention_type, count(*) AS facts
+      FROM star GROUP BY intervention_type ORDER BY rank LIMIT 10"""),
+    "top_departments_by_beneficiaries": _with_view("""
+      SELECT row_number() OVER (ORDER BY sum(beneficiaries) DESC, department)::INT AS rank,
+        department, sum(beneficiaries)::BIGINT AS beneficiaries
+      FROM star GROUP BY department ORDER BY rank LIMIT 10"""),
+    "top_departments_by_amount": _with_view("""
+      SELECT row_number() OVER (ORDER BY sum(approved_amount) DESC, department)::INT AS rank,
+        department, sum(approved_amount)::DECIMAL(28,2) AS approved_amount
+      FROM star GROUP BY department ORDER BY rank LIMIT 10"""),
+    "union_dates": "WITH " + STAGED + """
+      SELECT registered_on AS date FROM staged WHERE registered_on IS NOT NULL
+      UNION SELECT approved_on FROM staged WHERE approved_on IS NOT NULL""",
 }
