@@ -49,6 +49,19 @@ def star_schema(spark: SparkSession, data_dir: str) -> StarSchema:
     return star
 
 
+def forget(spark: SparkSession, data_dir: str) -> None:
+    """Drop the cached build, load and report of ``data_dir`` (after its
+    tables changed); the next job rebuilds them."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    star = _BUILDS.pop(key, None)
+    if star is not None:
+        star.release()
+    for cache in (_LOADED, _REPORTS):
+        df = cache.pop(key, None)
+        if df is not None:
+            df.unpersist()
+
+
 def view(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_schema(spark, data_dir).star_view
 
