@@ -96,6 +96,11 @@ zones AS (SELECT * FROM (VALUES ('CAPITAL'), ('SELVA'), ('RESTO')) z(zone))
 
 
 def _with_view(body: str) -> str:
+    """``body`` over the star view; a body starting with ',' adds more
+    common table expressions before its SELECT."""
+    body = body.lstrip()
+    if body.startswith(","):
+        return "WITH " + VIEW.rstrip() + body
     return "WITH " + VIEW + body
 
 
@@ -143,8 +148,7 @@ REFERENCE_SQL: dict[str, str] = {
                           WHERE zone = z.zone AND year < (SELECT year FROM peak)), 0)
           / nullif((SELECT sum(approved_amount) FROM star WHERE year < (SELECT year FROM peak)), 0)
           AS prior_pct
-      FROM zones z""").replace("zones AS (SELECT * FROM (VALUES ('CAPITAL'), ('SELVA'), ('RESTO')) z(zone))\n\n      ,",
-                               "zones AS (SELECT * FROM (VALUES ('CAPITAL'), ('SELVA'), ('RESTO')) z(zone)),"),
+      FROM zones z"""),
     "per_capita_investment": _with_view("""
       SELECT d.department, d.population::BIGINT AS population,
         coalesce(sum(s.approved_amount), 0)::DECIMAL(28,2) AS approved,
@@ -272,8 +276,7 @@ REFERENCE_SQL: dict[str, str] = {
       SELECT row_number() OVER (ORDER BY variance DESC, project_code)::INT AS rank,
         project_code, project_name, facts, variance
       FROM per JOIN names USING (project_code)
-      ORDER BY variance DESC, project_code LIMIT 100""").replace(
-        "z(zone))\n\n      ,", "z(zone)),"),
+      ORDER BY variance DESC, project_code LIMIT 100"""),
     "executing_unit_summary": _with_view("""
       SELECT executing_unit, count(*) AS facts, count(DISTINCT project_code) AS projects,
         sum(approved_amount)::DECIMAL(28,2) AS approved,
@@ -327,15 +330,14 @@ REFERENCE_SQL: dict[str, str] = {
         CASE WHEN any_value(tot) = 0 THEN 0 ELSE min(k) FILTER (WHERE run >= 0.8 * tot) END AS top_facts,
         100.0 * CASE WHEN any_value(tot) = 0 THEN 0
                      ELSE min(k) FILTER (WHERE run >= 0.8 * tot) END / any_value(n) AS top_pct
-      FROM ranked GROUP BY department""").replace("z(zone))\n\n      ,", "z(zone)),"),
+      FROM ranked GROUP BY department"""),
     "flag_amount_outliers": _with_view("""
       , stats AS (SELECT sector, avg(approved_amount::DOUBLE) AS m,
                     stddev_pop(approved_amount::DOUBLE) AS sd FROM star GROUP BY sector)
       SELECT fact_id, project_code, sector, approved_amount,
         (approved_amount::DOUBLE - m) / sd AS z
       FROM star JOIN stats USING (sector)
-      WHERE sd > 0 AND approved_amount::DOUBLE > m + 3 * sd""").replace(
-        "z(zone))\n\n      ,", "z(zone)),"),
+      WHERE sd > 0 AND approved_amount::DOUBLE > m + 3 * sd"""),
     "dashboard_filter_options": _with_view("""
       , vals AS (
         SELECT 'sector' AS filter, sector AS value FROM star UNION
@@ -347,8 +349,7 @@ REFERENCE_SQL: dict[str, str] = {
         NULL::DATE AS date
       FROM vals WHERE value IS NOT NULL
       UNION ALL SELECT 'date', 'min', 1, (SELECT min(registered_on) FROM star)
-      UNION ALL SELECT 'date', 'max', 2, (SELECT max(registered_on) FROM star)""").replace(
-        "z(zone))\n\n      ,", "z(zone)),"),
+      UNION ALL SELECT 'date', 'max', 2, (SELECT max(registered_on) FROM star)"""),
     "dashboard_kpis": _with_view("""
       , matched AS (
         SELECT s.selection_id, v.* FROM dashboard_selections s JOIN star v ON
@@ -366,7 +367,7 @@ REFERENCE_SQL: dict[str, str] = {
           THEN 100.0 * (sum(m.updated_cost) - sum(m.approved_amount)) / sum(m.approved_amount)
           ELSE 0 END AS variation_pct
       FROM dashboard_selections s LEFT JOIN matched m USING (selection_id)
-      GROUP BY s.selection_id)""" + _KPI_LABELS).replace("z(zone))\n\n      ,", "z(zone)),"),
+      GROUP BY s.selection_id)""" + _KPI_LABELS),
     "kpi_totals": _with_view("""
       SELECT count(*) AS facts, coalesce(sum(approved_amount), 0)::DECIMAL(28,2) AS approved,
         coalesce(sum(updated_cost), 0)::DECIMAL(28,2) AS cost,
