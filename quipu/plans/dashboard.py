@@ -189,3 +189,16 @@ def panels(view: DataFrame, selections: DataFrame) -> DataFrame:
                          F.lit(None).cast("int").alias("rank"), "c.value",
                          F.lit(None).cast("double").alias("value2"))
     return cards.unionByName(charts(view, selections))
+
+
+SELECTION_SCHEMA = ("selection_id bigint, sectors array<string>, gov_levels array<string>, "
+                    "statuses array<string>, entities array<string>, start_date date, end_date date")
+
+
+def request(view: DataFrame, sectors=None, gov_levels=None, statuses=None, entities=None,
+            start_date=None, end_date=None, selection_id: int = 0) -> tuple[DataFrame, DataFrame]:
+    """One interactive request given as filter values: (kpis, charts)."""
+    sel = view.sparkSession.createDataFrame(
+        [(selection_id, sectors, gov_levels, statuses, entities, start_date, end_date)],
+        SELECTION_SCHEMA)
+    return kpis(view, sel), charts(view, sel)

@@ -90,3 +90,32 @@ def test_audit_log_records_run(spark, odd_dir):
     assert log.filter(F.col("log_id") != F.col("fact_id")).count() == 0
     assert {tuple(r) for r in log.select("action", "user_name", F.col("logged_at").cast("string"))
             .distinct().collect()} == {("INSERT", "etl", "2024-09-30 00:00:00")}
+
+
+def test_stopped_load_is_invisible(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = tables.project_rows(spark, odd_dir)
+    load_mart(spark, rows, root)
+    before = mart_store.current_version(spark, root)
+    facts = sorted(mart_store.open_mart(spark, root)["fact_investment"].collect())
+    # A load stopped after writing part of a new version, before its commit.
+    partial = mart_store.new_version()
+    star = StarSchema.from_rows(spark, rows.limit(10))
+    star.dim_sector.write.parquet(mart_store.version_path(root, partial, "dim_sector"))
+    assert mart_store.current_version(spark, root) == before
+    load_mart(spark, rows, root)
+    assert sorted(mart_store.open_mart(spark, root)["fact_investment"].collect()) == facts
+
+
+def test_single_request_matches_saved_request(spark, odd_dir):
+    import datetime as dt
+
+    from quipu.plans.dashboard import kpis, request
+    view = jobs.view(spark, odd_dir)
+    k, c = request(view, gov_levels=["GOBIERNO LOCAL"], statuses=["ACTIVO"],
+                   start_date=dt.date(2015, 1, 1), end_date=dt.date(2020, 12, 31))
+    expected = view.filter((F.col("gov_level") == "GOBIERNO LOCAL") & (F.col("status") == "ACTIVO")
+                           & F.col("registered_on").between("2015-01-01", "2020-12-31"))
+    row = k.first()
+    assert row["facts"] == expected.count()
+    assert c.filter("panel = 'level'").count() == 1
