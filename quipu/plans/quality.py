@@ -23,7 +23,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     All columns are profiled in one pass: each row is exploded into
     (column, value) pairs, de-duplicated with a map-side partial aggregate,
     then counted per column.  Numbers are compared as numbers (-0.0 equals
-    0.0), text raw.
+    0.0), text raw; a text longer than 64 characters travels as its SHA-256
+    digest, which keeps the count exact short of a hash collision.
     """
     names = rows.columns
 
@@ -34,7 +35,13 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             col = F.when(col == 0, F.lit(0)).otherwise(col)
         return col.cast("string")
 
-    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), as_text(c).alias("v"))
+    def key(c):
+        # Long texts (descriptions of thousands of characters) are shuffled
+        # as a SHA-256 digest in their own namespace; short values raw.
+        v = as_text(c)
+        return F.when(F.length(v) > 64, F.concat(F.lit("\u0000"), F.sha2(v, 256))).otherwise(v)
+
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), key(c).alias("v"))
                                 for i, c in enumerate(names)]))
     distinct = (rows.select(pairs.alias("p")).select("p.i", "p.v")
                 .filter(F.col("v").isNotNull()).distinct()

@@ -404,4 +404,11 @@ REFERENCE_SQL: dict[str, str] = {
     "union_dates": "WITH " + STAGED + """
       SELECT registered_on AS date FROM staged WHERE registered_on IS NOT NULL
       UNION SELECT approved_on FROM staged WHERE approved_on IS NOT NULL""",
+    "profile_columns": " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+        f"count(DISTINCT {c}) AS distinct_values FROM project_rows"
+        for c in ("src_file", "src_row", "project_code", "project_name", "approved_amount",
+                  "status", "sector", "entity", "executing_unit", "registered_on",
+                  "approved_on", "updated_cost", "description", "beneficiaries", "department",
+                  "province", "district", "geo_code")),
 }
