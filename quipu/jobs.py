@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipu.plans import analyses, dashboard, quality
-from quipu.plans.load import integrity_report, load_mart
+from quipu.plans.load import integrity_report, load_mart as run_load
 from quipu.plans.mart import StarSchema
 from quipu.plans.schema import MART_TABLES
 from quipu.session import ensure_checkpoint_dir
@@ -136,7 +136,7 @@ def create_mart(spark, data_dir):
 def reload_mart(spark, data_dir):
     """Full reload and publication of the mart; returns the load metrics."""
     root = mart_root(spark, data_dir)
-    return load_mart(spark, source_rows(spark, data_dir), root,
+    return run_load(spark, source_rows(spark, data_dir), root,
                      quarantine_path=os.path.join(root, "quarantine"),
                      star=star_schema(spark, data_dir))
 
@@ -144,6 +144,9 @@ def reload_mart(spark, data_dir):
 _REPORTS: dict[tuple[str, str], DataFrame] = {}
 
 
+load_mart = reload_mart
+
+
 def mart_integrity_report(spark, data_dir):
     """Constraint checks of the built mart (computed once per application)."""
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))

@@ -412,3 +412,147 @@ REFERENCE_SQL: dict[str, str] = {
                   "approved_on", "updated_cost", "description", "beneficiaries", "department",
                   "province", "district", "geo_code")),
 }
+
+_LEVELS = """(VALUES (1, 'GOBIERNO NACIONAL'), (2, 'GOBIERNO REGIONAL'), (3, 'GOBIERNO LOCAL'),
+  (4, 'OTROS')) lv(gov_level_id, gov_level)"""
+_TYPES = """(VALUES (1, 'MEJORAMIENTO'), (2, 'CREACION'), (3, 'CONSTRUCCION'), (4, 'INSTALACION'),
+  (5, 'ADQUISICION'), (6, 'AMPLIACION'), (7, 'FORTALECIMIENTO'), (8, 'REHABILITACION'),
+  (9, 'RECUPERACION'), (10, 'MANTENIMIENTO'), (11, 'EQUIPAMIENTO'), (12, 'IMPLEMENTACION'),
+  (13, 'ESTUDIOS'), (14, 'PROGRAMA'), (15, 'PROYECTO'), (16, 'OTROS'))
+  ty(intervention_type_id, intervention_type)"""
+
+
+def _text_dim(col: str) -> str:
+    return (f"d_{col} AS (SELECT row_number() OVER (ORDER BY {col} COLLATE \"C\") AS id, {col} "
+            f"FROM (SELECT DISTINCT {col} FROM staged WHERE {col} IS NOT NULL))")
+
+
+FACT = STAGED + ",\n" + ",\n".join(_text_dim(c) for c in
+                                     ("sector", "entity", "status", "executing_unit")) + """,
+d_date AS (SELECT row_number() OVER (ORDER BY date) AS id, date FROM (
+  SELECT registered_on AS date FROM staged WHERE registered_on IS NOT NULL
+  UNION SELECT approved_on FROM staged WHERE approved_on IS NOT NULL)),
+d_location AS (SELECT row_number() OVER (ORDER BY f) AS id, geo_code FROM (
+  SELECT geo_code, min((src_file, src_row)) AS f FROM staged
+  WHERE geo_code IS NOT NULL GROUP BY geo_code)),
+d_project AS (SELECT row_number() OVER (ORDER BY f) AS id, project_code FROM (
+  SELECT project_code, min((src_file, src_row)) AS f FROM staged GROUP BY project_code)),
+fact AS (
+  SELECT row_number() OVER (ORDER BY s.src_file, s.src_row) AS fact_id, p.id AS project_id,
+    r.id AS registered_date_id, a.id AS approved_date_id, l.id AS location_id,
+    se.id AS sector_id, en.id AS entity_id, st.id AS status_id, eu.id AS executing_unit_id,
+    lv.gov_level_id, ty.intervention_type_id, s.approved_amount, s.updated_cost,
+    s.beneficiaries, (s.updated_cost - s.approved_amount)::DECIMAL(18,2) AS cost_variance
+  FROM staged s
+  LEFT JOIN d_project p ON p.project_code = s.project_code
+  LEFT JOIN d_date r ON r.date = s.registered_on
+  LEFT JOIN d_date a ON a.date = s.approved_on
+  LEFT JOIN d_location l ON l.geo_code = s.geo_code
+  LEFT JOIN d_sector se ON se.sector = s.sector
+  LEFT JOIN d_entity en ON en.entity = s.entity
+  LEFT JOIN d_status st ON st.status = s.status
+  LEFT JOIN d_executing_unit eu ON eu.executing_unit = s.executing_unit
+  LEFT JOIN """ + _LEVELS + """ USING (gov_level)
+  LEFT JOIN """ + _TYPES + """ USING (intervention_type)
+  WHERE s.registered_on IS NOT NULL)
+"""
+
+_ROWS_DEDUP = """
+  SELECT src_file, src_row, any_value(project_code) AS project_code,
+    any_value(project_name) AS project_name, any_value(approved_amount) AS approved_amount,
+    any_value(registered_on) AS registered_on
+  FROM project_rows GROUP BY src_file, src_row"""
+
+REFERENCE_SQL.update({
+    "dim_gov_level": "SELECT * FROM " + _LEVELS,
+    "dim_intervention_type": "SELECT * FROM " + _TYPES,
+    "build_fact": "WITH " + FACT + " SELECT * FROM fact",
+    "read_mart_jdbc": "WITH " + FACT + " SELECT * FROM fact",
+    "category_distribution": "WITH " + FACT + """,
+      members AS (
+        SELECT 'status' AS dimension, status AS member, id AS member_id FROM d_status
+        UNION ALL SELECT 'gov_level', gov_level, gov_level_id FROM """ + _LEVELS + """
+        UNION ALL SELECT 'intervention_type', intervention_type, intervention_type_id
+          FROM """ + _TYPES + """),
+      counts AS (
+        SELECT 'status' AS dimension, status_id AS member_id, count(*) AS n FROM fact GROUP BY 2
+        UNION ALL SELECT 'gov_level', gov_level_id, count(*) FROM fact GROUP BY 2
+        UNION ALL SELECT 'intervention_type', intervention_type_id, count(*) FROM fact GROUP BY 2)
+      SELECT m.dimension, m.member, m.member_id, coalesce(c.n, 0) AS facts,
+        100.0 * coalesce(c.n, 0) / (SELECT count(*) FROM fact) AS pct
+      FROM members m LEFT JOIN counts c USING (dimension, member_id)""",
+    "load_mart": "WITH " + FACT + """
+      SELECT * FROM (VALUES
+        ('raw_rows', (SELECT count(*) FROM project_rows)),
+        ('dropped_missing_code', (SELECT count(*) FROM project_rows WHERE project_code IS NULL)),
+        ('staged_rows', (SELECT count(*) FROM staged)),
+        ('dropped_undated', (SELECT count(*) FROM staged WHERE registered_on IS NULL)),
+        ('dim_date', (SELECT count(*) FROM d_date)),
+        ('dim_sector', (SELECT count(*) FROM d_sector)),
+        ('dim_entity', (SELECT count(*) FROM d_entity)),
+        ('dim_executing_unit', (SELECT count(*) FROM d_executing_unit)),
+        ('dim_status', (SELECT count(*) FROM d_status)),
+        ('dim_location', (SELECT count(*) FROM d_location)),
+        ('dim_gov_level', 4), ('dim_intervention_type', 16),
+        ('dim_project', (SELECT count(*) FROM d_project)),
+        ('fact_investment', (SELECT count(*) FROM fact)),
+        ('audit_log', (SELECT count(*) FROM fact))) t(metric, rows)""",
+    "stream_running_totals": _with_view("""
+      SELECT own_department AS department, count(*) AS facts,
+        sum(approved_amount)::DECIMAL(28,2) AS approved
+      FROM star GROUP BY own_department"""),
+    "stream_dedup_rows": _ROWS_DEDUP,
+    "stream_late_rows": f"""
+      WITH rows AS ({_ROWS_DEDUP}),
+      dated AS (SELECT src_file, src_row, ({_date('registered_on')}) AS d FROM rows),
+      marked AS (SELECT src_file, src_row, d,
+        max(d) OVER (PARTITION BY src_file ORDER BY src_row
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS top FROM dated)
+      SELECT src_file, count(*) AS rows, count(*) FILTER (WHERE d < top) AS late,
+        max(top - d) FILTER (WHERE d < top)::INT AS max_lag_days
+      FROM marked GROUP BY src_file""",
+})
+
+
+_MATCHED = """
+      , matched AS (
+        SELECT s.selection_id, v.* FROM dashboard_selections s JOIN star v ON
+          (s.sectors IS NULL OR len(s.sectors) = 0 OR list_contains(s.sectors, v.sector))
+          AND (s.gov_levels IS NULL OR len(s.gov_levels) = 0 OR list_contains(s.gov_levels, v.gov_level))
+          AND (s.statuses IS NULL OR len(s.statuses) = 0 OR list_contains(s.statuses, v.status))
+          AND (s.entities IS NULL OR len(s.entities) = 0 OR list_contains(s.entities, v.entity))
+          AND (s.start_date IS NULL OR s.end_date IS NULL
+               OR v.registered_on BETWEEN s.start_date AND s.end_date))"""
+
+REFERENCE_SQL["dashboard_charts"] = _with_view(_MATCHED + """,
+      agg AS (
+        SELECT selection_id, 'level' AS panel, gov_level AS member,
+          sum(approved_amount)::DOUBLE AS value,
+          100.0 * sum(approved_amount) / nullif(sum(sum(approved_amount)) OVER (
+            PARTITION BY selection_id), 0) AS value2
+        FROM matched GROUP BY selection_id, gov_level
+        UNION ALL SELECT selection_id, 'year', year::VARCHAR, sum(approved_amount)::DOUBLE,
+          sum(updated_cost)::DOUBLE FROM matched GROUP BY selection_id, year
+        UNION ALL SELECT selection_id, 'top_sector', sector, sum(approved_amount)::DOUBLE, NULL
+          FROM matched GROUP BY selection_id, sector
+        UNION ALL SELECT selection_id, 'top_type', intervention_type, count(*)::DOUBLE, NULL
+          FROM matched GROUP BY selection_id, intervention_type
+        UNION ALL SELECT selection_id, 'top_dept_beneficiaries', department,
+          sum(beneficiaries)::DOUBLE, NULL FROM matched GROUP BY selection_id, department
+        UNION ALL SELECT selection_id, 'top_dept_amount', department,
+          sum(approved_amount)::DOUBLE, NULL FROM matched GROUP BY selection_id, department),
+      ranked AS (
+        SELECT *, CASE WHEN panel IN ('level', 'year')
+          THEN row_number() OVER (PARTITION BY selection_id, panel ORDER BY member COLLATE "C")
+          ELSE row_number() OVER (PARTITION BY selection_id, panel
+                                  ORDER BY value DESC, member COLLATE "C") END AS rank
+        FROM agg)
+      SELECT selection_id, panel, member, rank::INT AS rank, value, value2 FROM ranked
+      WHERE panel IN ('level', 'year') OR rank <= 10""")
+
+REFERENCE_SQL["entity_name_variants"] = "WITH " + STAGED + """
+      SELECT folded, count(*) AS variants, sum(n) AS rows FROM (
+        SELECT entity, strip_accents(upper(entity)) AS folded, count(*) AS n
+        FROM staged GROUP BY entity)
+      GROUP BY folded HAVING count(*) >= 2"""
+
