@@ -23,7 +23,12 @@ from quipu.plans.schema import MART_TABLES
 from quipu.session import ensure_checkpoint_dir
 from quipu.sources import mart_store, tables
 
+# Per-application caches, keyed by (application id, data folder): the
+# persisted build, the metrics of the load that published the mart, and the
+# integrity report.
 _BUILDS: dict[tuple[str, str], StarSchema] = {}
+_LOADED: dict[tuple[str, str], DataFrame] = {}
+_REPORTS: dict[tuple[str, str], DataFrame] = {}
 
 
 def _spread(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -92,9 +97,6 @@ def name_types(spark, data_dir):
 
 
 # ------------------------------------------------------------- the mart
-_LOADED: dict[tuple[str, str], DataFrame] = {}
-
-
 def _published(spark: SparkSession, data_dir: str) -> str:
     """Root of the mart of ``data_dir``, loaded and published once per
     application (a full reload the first time it is asked for)."""
@@ -137,11 +139,8 @@ def reload_mart(spark, data_dir):
     """Full reload and publication of the mart; returns the load metrics."""
     root = mart_root(spark, data_dir)
     return run_load(spark, source_rows(spark, data_dir), root,
-                     quarantine_path=os.path.join(root, "quarantine"),
-                     star=star_schema(spark, data_dir))
-
-
-_REPORTS: dict[tuple[str, str], DataFrame] = {}
+                    quarantine_path=os.path.join(root, "quarantine"),
+                    star=star_schema(spark, data_dir))
 
 
 load_mart = reload_mart

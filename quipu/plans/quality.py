@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from quipu.functions.dates import parse_dayfirst
-from quipu.functions.numbers import TOTAL, total
+from quipu.functions.numbers import total
 from quipu.functions.text import fold_text_exact
 from quipu.operators.dimensions import broadcast_if_small
 

@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from quipu.functions.dates import calendar_parts, parse_dayfirst
 from quipu.functions.formatting import format_count, format_millions, format_signed_pct
