@@ -6,7 +6,7 @@ government level, intervention type, department, approved amount, people
 served, registration year and month -- is trained on them with Spark ML and
 scores every active fact; a project's risk is the mean over its active facts.
 Training and scoring are distributed; only the fitted coefficients live on
-the driver.
+the Spark driver.
 """
 
 from __future__ import annotations

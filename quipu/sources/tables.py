@@ -1,7 +1,7 @@
 """Readers for the registry tables stored as Parquet.
 
 Every table is read with ``spark.read.parquet`` so column pruning and filter
-pushdown reach the scan; nothing is collected to the driver.
+pushdown reach the scan; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations
