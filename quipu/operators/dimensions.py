@@ -35,6 +35,14 @@ def dim_from_list(spark: SparkSession, values: tuple[str, ...], id_col: str,
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], schema)
 
 
+def list_id(c: Column | str, values: tuple[str, ...]) -> Column:
+    """Id of a fixed-list member (its 1-based list position, as numbered by
+    ``dim_from_list``), null when absent: a lookup without a join."""
+    c = F.col(c) if isinstance(c, str) else c
+    pos = F.array_position(F.array(*[F.lit(v) for v in values]), c)
+    return F.when(pos > 0, pos).cast("bigint")
+
+
 def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``dim`` holds at most ``max_rows`` rows, so it may be
     broadcast; otherwise the join is left to the planner (a shuffle join).

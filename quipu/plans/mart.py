@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from quipu.functions.dates import calendar_parts
 from quipu.functions.numbers import cost_variance
 from quipu.operators.dimensions import (BROADCAST_MAX_ROWS, dim_from_list,
-                                        dims_from_distinct, lookup)
+                                        dims_from_distinct, list_id, lookup)
 from quipu.operators.keys import ids_in_source_order, ids_in_value_order, keep_first
 from quipu.plans.rules import GOV_LEVELS, INTERVENTION_TYPES
 from quipu.plans.schema import MART_SCHEMAS, MART_TABLES
@@ -201,9 +201,8 @@ class StarSchema:
         for column, table in _TEXT_DIMS.items():
             f = lookup(f, getattr(self, table), column, column, f"{column}_id",
                        broadcast=self._broadcastable(table))
-        f = lookup(f, self.dim_gov_level, "gov_level", "gov_level", "gov_level_id", broadcast=True)
-        f = lookup(f, self.dim_intervention_type, "intervention_type", "intervention_type",
-                   "intervention_type_id", broadcast=True)
+        f = f.withColumn("gov_level_id", list_id("gov_level", GOV_LEVELS))
+        f = f.withColumn("intervention_type_id", list_id("intervention_type", INTERVENTION_TYPES))
         f = f.withColumn("cost_variance", cost_variance("updated_cost", "approved_amount"))
         return self._keep(conform(f, "fact_investment"))
 
