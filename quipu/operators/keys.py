@@ -33,7 +33,7 @@ def ids_in_source_order(df: DataFrame, id_col: str, file_col: str = "src_file",
     offsets = (tagged.groupBy(file_col, "_block").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
                .drop("_n"))
-    return (numbered.join(F.broadcast(offsets), [file_col, "_block"], "inner")
+    return (numbered.join(offsets, [file_col, "_block"], "inner")
             .withColumn(id_col, (F.col("_offset") + F.col("_pos")).cast("bigint"))
             .drop("_block", "_pos", "_offset"))
 
