@@ -2,9 +2,10 @@
 
 ``ids_in_source_order`` numbers fact-sized tables without a global sort in one
 task: rows are numbered inside (file, block of positions) groups, and each
-group adds the running count of the groups before it.  The offsets table has
-one row per group, so its size is bounded by files + rows / block_rows, and it
-is broadcast.  A file holding a third of all rows is spread over many blocks.
+group adds the running count of the groups before it -- blocks before it in
+its file, then files before its file.  Only the file level is one window
+(one row per workbook); a file holding a third of all rows is spread over
+many blocks.
 
 ``ids_in_value_order`` is for small domains (sectors, statuses, dates):
 distinct values sorted in one task per dimension.
@@ -29,10 +30,18 @@ def ids_in_source_order(df: DataFrame, id_col: str, file_col: str = "src_file",
     tagged = df.withColumn("_block", block)
     within = Window.partitionBy(file_col, "_block").orderBy(row_col)
     numbered = tagged.withColumn("_pos", F.row_number().over(within))
-    before = Window.orderBy(file_col, "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (tagged.groupBy(file_col, "_block").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-               .drop("_n"))
+    # Running counts in two levels: blocks within their file (a window per
+    # file), then files (one row per file in a single window).
+    blocks = tagged.groupBy(file_col, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier_blocks = Window.partitionBy(file_col).orderBy("_block") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_in_file", F.coalesce(F.sum("_n").over(earlier_blocks), F.lit(0)))
+    files = blocks.groupBy(file_col).agg(F.sum("_n").alias("_file_n"))
+    earlier_files = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select(file_col, F.coalesce(F.sum("_file_n").over(earlier_files), F.lit(0))
+                         .alias("_before_file"))
+    offsets = blocks.join(files, file_col).select(
+        file_col, "_block", (F.col("_before_file") + F.col("_in_file")).alias("_offset"))
     return (numbered.join(offsets, [file_col, "_block"], "inner")
             .withColumn(id_col, (F.col("_offset") + F.col("_pos")).cast("bigint"))
             .drop("_block", "_pos", "_offset"))
