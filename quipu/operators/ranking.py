@@ -1,4 +1,4 @@
-"""Ranking, shares and running figures over aggregated (bounded) tables."""
+"""Shares of a total over aggregated (bounded) tables."""
 
 from __future__ import annotations
 
@@ -20,9 +20,3 @@ def share_of_total(df: DataFrame, value: str, out: str = "pct",
     total = F.sum(value).over(Window.partitionBy(*(partition_by or [])))
     return df.withColumn(out, pct_of(F.col(value), total))
 
-
-def top_k(df: DataFrame, k: int, order: list[Column], partition_by: list[str] | None = None,
-          rank_col: str = "rank") -> DataFrame:
-    """Keep the first ``k`` rows per partition in ``order`` and number them."""
-    w = Window.partitionBy(*(partition_by or [])).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
