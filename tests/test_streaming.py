@@ -95,3 +95,38 @@ def test_late_rows_match_brute_force(spark, raw):
         state[r["src_file"]] = (rows, late, lag, top)
     expected = {f: (n, late, lag) for f, (n, late, lag, _) in state.items()}
     assert got == expected
+
+
+def _drop_last_commit(checkpoint):
+    """Simulate a run that died after writing a batch but before committing
+    it: remove the newest commit entry of the checkpoint."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def test_replayed_batch_is_not_counted_twice(spark, raw):
+    folder, paths = _chunks(raw, 3)
+    schema = spark.read.parquet(paths[0]).schema
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
+    run_running_totals(spark, folder, schema, out, ckpt)
+    _drop_last_commit(ckpt)
+    got = {r["department"]: (r["facts"], r["approved"])
+           for r in run_running_totals(spark, folder, schema, out, ckpt).collect()}
+    assert got == _batch_totals(raw)
+
+
+def test_dedup_sink_survives_replay(spark, raw):
+    folder, paths = _chunks(raw, 3)
+    schema = spark.read.parquet(paths[0]).schema
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
+    run_dedup(spark, folder, schema, out, ckpt)
+    _drop_last_commit(ckpt)
+    got = run_dedup(spark, folder, schema, out, ckpt)
+    pairs = {(r["src_file"], r["src_row"]) for r in raw.select(["src_file", "src_row"]).to_pylist()}
+    assert got.count() == len(pairs)
