@@ -140,7 +140,8 @@ def reload_mart(spark, data_dir):
     root = mart_root(spark, data_dir)
     return run_load(spark, source_rows(spark, data_dir), root,
                     quarantine_path=os.path.join(root, "quarantine"),
-                    star=star_schema(spark, data_dir))
+                    star=star_schema(spark, data_dir),
+                    report=mart_integrity_report(spark, data_dir))
 
 
 load_mart = reload_mart

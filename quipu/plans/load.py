@@ -1,8 +1,8 @@
-"""Full reload of the mart: clean, build, write, validate, publish.
+"""Full reload of the mart: clean, build, validate, write, verify, publish.
 
-The new version is written first, then validated by reading the written
-tables back (which also cuts the lineage), and committed only when every
-check passes.  Ids restart at 1 on every load, so two loads of the same
+The built tables are validated first, the new version is written, its row
+counts are verified from the written files, and it is committed only when
+all of that passes.  Ids restart at 1 on every load, so two loads of the same
 input publish identical tables.
 """
 
@@ -46,31 +46,40 @@ def integrity_report(tables: dict[str, DataFrame],
 
 def load_mart(spark: SparkSession, rows: DataFrame, root: str,
               run_time: dt.datetime = DEFAULT_RUN_TIME, user: str = DEFAULT_USER,
-              quarantine_path: str | None = None, star: StarSchema | None = None) -> DataFrame:
+              quarantine_path: str | None = None, star: StarSchema | None = None,
+              report: DataFrame | None = None) -> DataFrame:
     """Reload the mart under ``root`` from consolidated rows.
 
-    Returns (metric, rows): raw_rows, dropped_missing_code, staged_rows,
-    dropped_undated and the row count of every written table.  Raises
-    ``ValidationError`` (publishing nothing) when a check fails.  ``star``
-    may pass a build of the same rows that is already persisted; it is then
-    reused and left persisted.
+    Validate, write, verify, publish: the declared rules are checked on the
+    persisted tables that are about to be written (``ValidationError``, and
+    nothing written, when one fails); the new version is written; the row
+    counts read back from the written files must equal the built ones; only
+    then is the version committed.  Returns (metric, rows): raw_rows,
+    dropped_missing_code, staged_rows, dropped_undated and the row count of
+    every table.  ``star`` may pass a persisted build of the same rows, and
+    ``report`` its integrity report; both are then reused.
     """
     mart_store.create_mart(spark, root)
     owned = star is None
     if owned:
         star = StarSchema.from_rows(spark, rows, run_time=run_time, user=user)
     try:
-        version = mart_store.new_version()
-        mart_store.write_version(spark, root, version, star.tables())
-        written = {t: mart_store.read_table(spark, root, version, t) for t in MART_TABLES}
-        if quarantine_path:
-            quarantine_rejected_rows(rows).write.mode("overwrite").parquet(quarantine_path)
-        counts = _table_rows(written)
-        failures = integrity_report(written, counts).filter(F.col("violations") > 0)
-        bad = failures.limit(20).collect()
+        built = star.tables()
+        built_rows = _table_rows(built)
+        if report is None:
+            report = integrity_report(built, built_rows)
+        bad = report.filter(F.col("violations") > 0).limit(20).collect()
         if bad:
             raise ValidationError("mart not published: " + ", ".join(
                 f"{r['table_name']}.{r['column_name']} {r['rule']}={r['violations']}" for r in bad))
+        version = mart_store.new_version()
+        mart_store.write_version(spark, root, version, built)
+        counts = _table_rows({t: mart_store.read_table(spark, root, version, t)
+                              for t in MART_TABLES})
+        if counts != built_rows:
+            raise ValidationError(f"mart not published: written rows {counts} != built {built_rows}")
+        if quarantine_path:
+            quarantine_rejected_rows(rows).write.mode("overwrite").parquet(quarantine_path)
         raw = rows.agg(F.count(F.lit(1)).alias("raw"),
                        F.count(F.when(F.col("project_code").isNull(), 1)).alias("missing")).first()
         staged_n = star.staged.count()
