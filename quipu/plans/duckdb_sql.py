@@ -687,7 +687,35 @@ ENTITY_NAME_VARIANTS_SQL = "WITH " + STAGED + """
       GROUP BY folded HAVING count(*) >= 2"""
 
 
+EXPORT_MART_JDBC_SQL = "WITH " + FACT + """
+      SELECT * FROM (VALUES
+        ('dim_date', 1, (SELECT count(*) FROM d_date)),
+        ('dim_sector', 2, (SELECT count(*) FROM d_sector)),
+        ('dim_entity', 3, (SELECT count(*) FROM d_entity)),
+        ('dim_executing_unit', 4, (SELECT count(*) FROM d_executing_unit)),
+        ('dim_status', 5, (SELECT count(*) FROM d_status)),
+        ('dim_location', 6, (SELECT count(*) FROM d_location)),
+        ('dim_gov_level', 7, 4), ('dim_intervention_type', 8, 16),
+        ('dim_project', 9, (SELECT count(*) FROM d_project)),
+        ('fact_investment', 10, (SELECT count(*) FROM fact)),
+        ('audit_log', 11, (SELECT count(*) FROM fact))) t(table_name, write_order, rows)"""
+
+
+DEPARTMENT_COMPONENTS_SQL = "WITH RECURSIVE " + STAGED + """,
+      dp AS (SELECT DISTINCT project_code, department FROM staged),
+      edges AS (SELECT DISTINCT a.department AS src, b.department AS dst
+                FROM dp a JOIN dp b USING (project_code)),
+      reach(src, dst) AS (
+        SELECT src, dst FROM edges
+        UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src),
+      comp AS (SELECT src AS department, min(dst COLLATE "C") AS component
+               FROM reach GROUP BY src)
+      SELECT department, component, count(*) OVER (PARTITION BY component) AS size FROM comp"""
+
+
 STATEMENTS: dict[str, str] = {
+    "export_mart_jdbc": EXPORT_MART_JDBC_SQL,
+    "department_components": DEPARTMENT_COMPONENTS_SQL,
     "clean_source": CLEAN_SOURCE_SQL,
     "star_view": STAR_VIEW_SQL,
     "entity_levels": ENTITY_LEVELS_SQL,
