@@ -713,7 +713,46 @@ DEPARTMENT_COMPONENTS_SQL = "WITH RECURSIVE " + STAGED + """,
       SELECT department, component, count(*) OVER (PARTITION BY component) AS size FROM comp"""
 
 
+def _integrity_sql() -> str:
+    """The integrity report over the tables as stated above: not-null counts,
+    values occurring more than once, and fact keys missing from dimensions."""
+    from quipu.plans.schema import (DIMENSION_KEYS, DIMENSION_TABLES, FACT_FOREIGN_KEYS,
+                                    FACT_OPTIONAL, MART_SCHEMAS)
+    source = {"dim_date": DIM_DATE_SQL, "dim_sector": DIM_SECTOR_SQL,
+              "dim_entity": DIM_ENTITY_SQL, "dim_executing_unit": DIM_EXECUTING_UNIT_SQL,
+              "dim_status": DIM_STATUS_SQL, "dim_location": DIM_LOCATION_SQL,
+              "dim_gov_level": DIM_GOV_LEVEL_SQL,
+              "dim_intervention_type": DIM_INTERVENTION_TYPE_SQL,
+              "dim_project": DIM_PROJECT_SQL, "fact_investment": BUILD_FACT_SQL}
+    parts = []
+    for table in DIMENSION_TABLES:
+        for f in MART_SCHEMAS[table].fields:
+            parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, 'not_null' "
+                         f"AS rule, count(*) - count({f.name}) AS violations FROM ({source[table]})")
+    for table in DIMENSION_TABLES:
+        for c in DIMENSION_KEYS[table]:
+            parts.append(f"SELECT '{table}', '{c}', 'unique', (SELECT count(*) FROM (SELECT {c} "
+                         f"FROM ({source[table]}) WHERE {c} IS NOT NULL GROUP BY {c} "
+                         f"HAVING count(*) > 1))")
+    fact = source["fact_investment"]
+    for f in MART_SCHEMAS["fact_investment"].fields:
+        if f.name not in FACT_OPTIONAL:
+            parts.append(f"SELECT 'fact_investment', '{f.name}', 'not_null', "
+                         f"count(*) - count({f.name}) FROM ({fact})")
+    parts.append(f"SELECT 'fact_investment', 'fact_id', 'unique', (SELECT count(*) FROM ("
+                 f"SELECT fact_id FROM ({fact}) GROUP BY fact_id HAVING count(*) > 1))")
+    for c, dim in FACT_FOREIGN_KEYS.items():
+        key = DIMENSION_KEYS[dim][0]
+        parts.append(f"SELECT 'fact_investment', '{c}', 'foreign_key', count(*) FROM ({fact}) f "
+                     f"WHERE f.{c} IS NOT NULL AND f.{c} NOT IN (SELECT {key} FROM ({source[dim]}))")
+    return "\nUNION ALL ".join(parts)
+
+
+MART_INTEGRITY_REPORT_SQL = _integrity_sql()
+
+
 STATEMENTS: dict[str, str] = {
+    "mart_integrity_report": MART_INTEGRITY_REPORT_SQL,
     "export_mart_jdbc": EXPORT_MART_JDBC_SQL,
     "department_components": DEPARTMENT_COMPONENTS_SQL,
     "clean_source": CLEAN_SOURCE_SQL,
