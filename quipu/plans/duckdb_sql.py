@@ -751,7 +751,36 @@ def _integrity_sql() -> str:
 MART_INTEGRITY_REPORT_SQL = _integrity_sql()
 
 
+APPROX_TOP_ENTITIES_SQL = _with_view("""
+      SELECT entity, count(*) AS facts FROM star GROUP BY entity
+      HAVING count(*) >= 0.01 * (SELECT count(*) FROM star)""")
+
+KPI_VARIATION_PCT_SQL = f"SELECT variation_pct FROM ({KPI_TOTALS_SQL})"
+
+SHARE_OF_TOTAL_SQL = f"SELECT gov_level, pct FROM ({AMOUNT_BY_LEVEL_SQL})"
+
+SURROGATE_KEYS_SQL = "WITH " + STAGED + """
+      SELECT src_file, src_row, row_number() OVER (ORDER BY src_file, src_row) AS fact_id
+      FROM staged WHERE registered_on IS NOT NULL"""
+
+
+def _rule(rule: str) -> str:
+    return f"SELECT * FROM ({MART_INTEGRITY_REPORT_SQL}) WHERE rule = '{rule}'"
+
+
 STATEMENTS: dict[str, str] = {
+    "approx_top_entities": APPROX_TOP_ENTITIES_SQL,
+    "kpi_variation_pct": KPI_VARIATION_PCT_SQL,
+    "share_of_total": SHARE_OF_TOTAL_SQL,
+    "surrogate_keys": SURROGATE_KEYS_SQL,
+    "check_not_null": _rule("not_null"),
+    "check_unique": _rule("unique"),
+    "check_foreign_keys": _rule("foreign_key"),
+    "reload_mart": LOAD_MART_SQL,
+    "load_metrics": LOAD_MART_SQL,
+    "export_jdbc": EXPORT_MART_JDBC_SQL,
+    "read_jdbc": BUILD_FACT_SQL,
+    "filter_options": DASHBOARD_FILTER_OPTIONS_SQL,
     "mart_integrity_report": MART_INTEGRITY_REPORT_SQL,
     "export_mart_jdbc": EXPORT_MART_JDBC_SQL,
     "department_components": DEPARTMENT_COMPONENTS_SQL,
