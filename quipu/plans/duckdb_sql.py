@@ -768,7 +768,23 @@ def _rule(rule: str) -> str:
     return f"SELECT * FROM ({MART_INTEGRITY_REPORT_SQL}) WHERE rule = '{rule}'"
 
 
+DIM_FROM_DISTINCT_SQL = " UNION ALL ".join(
+    f"SELECT 'dim_{c}' AS dimension, {c} AS value, {c}_id AS id FROM ({sql})"
+    for c, sql in (("sector", DIM_SECTOR_SQL), ("entity", DIM_ENTITY_SQL),
+                   ("status", DIM_STATUS_SQL), ("executing_unit", DIM_EXECUTING_UNIT_SQL)))
+
+DASHBOARD_PANELS_SQL = f"""
+      SELECT selection_id, 'kpi' AS panel, member, NULL::INT AS rank, value, NULL::DOUBLE AS value2
+      FROM (SELECT selection_id, facts::DOUBLE AS facts, approved::DOUBLE AS approved,
+              cost::DOUBLE AS cost, beneficiaries::DOUBLE AS beneficiaries, variation_pct
+            FROM ({DASHBOARD_KPIS_SQL}))
+      UNPIVOT (value FOR member IN (facts, approved, cost, beneficiaries, variation_pct))
+      UNION ALL SELECT * FROM ({DASHBOARD_CHARTS_SQL})"""
+
+
 STATEMENTS: dict[str, str] = {
+    "dim_from_distinct": DIM_FROM_DISTINCT_SQL,
+    "dashboard_panels": DASHBOARD_PANELS_SQL,
     "approx_top_entities": APPROX_TOP_ENTITIES_SQL,
     "kpi_variation_pct": KPI_VARIATION_PCT_SQL,
     "share_of_total": SHARE_OF_TOTAL_SQL,
