@@ -7,7 +7,8 @@ from quipu.session import get_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[4]", conf={"spark.sql.shuffle.partitions": "8"})
+    session = get_session("local[4]", conf={"spark.sql.shuffle.partitions": "8",
+                                            "spark.driver.memory": "6g"})
     yield session
 
 
