@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 def slices(batch: pa.RecordBatch, text: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -33,11 +33,11 @@ def fields(ddl: str) -> list[StructField]:
 
 
 def add_columns(df: DataFrame, source: str, ddl: str,
-                prepare: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
+                prepare: Callable[[], Callable[[pa.Array, pa.RecordBatch], list[pa.Array]]]) -> DataFrame:
     """Append columns computed from one text or binary column.
 
     ``prepare`` runs once in each task and gives the function that turns a
-    slice of the column into the new columns, in the order of ``ddl``.  A new
+    slice of the column, and the rows it belongs to, into the new columns in the order of ``ddl``.  A new
     column takes the place of an old one of the same name, whatever its case.
     """
     new = fields(ddl)
@@ -51,7 +51,7 @@ def add_columns(df: DataFrame, source: str, ddl: str,
         for batch in batches:
             for part in slices(batch, at):
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(i) for i in kept] + step(part.column(at)),
+                    [part.column(i) for i in kept] + step(part.column(at), part),
                     names=schema.names)
 
     return df.mapInArrow(run, schema)

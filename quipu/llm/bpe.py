@@ -68,7 +68,7 @@ def pieces(text: str) -> list[str]:
 
 
 BLOCK_CHARS = 1 << 20
-CACHED_PIECES = 1 << 18
+CACHED_PIECES = 1 << 17
 NO_MERGE = 1 << 30  # a priority after every merge
 
 
@@ -345,8 +345,8 @@ def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "t
     """Add the tokens of every text, packed as little-endian unsigned 32-bit integers."""
     def prepare():
         encoder = Encoder(MergeList.from_file(tokenizer_file))
-        return lambda texts: [pa.array(encoder.encode_all([t or "" for t in texts.to_pylist()]),
-                                       pa.binary())]
+        return lambda texts, _: [pa.array(encoder.encode_all([t or "" for t in texts.to_pylist()]),
+                                          pa.binary())]
 
     return add_columns(df, text, f"`{ids}` binary", prepare)
 
@@ -356,7 +356,7 @@ def decode(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str
     def prepare():
         decoder = TextDecoder(MergeList.from_file(tokenizer_file))
 
-        def texts(packed: pa.Array) -> list[pa.Array]:
+        def texts(packed: pa.Array, _) -> list[pa.Array]:
             found = []
             for tokens in packed:
                 numbers = np.frombuffer(tokens.as_py() or b"", "<u4")

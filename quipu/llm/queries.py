@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipu.llm import bpe
+from quipu.llm import bpe, decontaminate
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,3 +28,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in a passage of a benchmark item, and the items."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_items(docs, _read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
