@@ -156,16 +156,23 @@ def _fit_scale(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.nda
     throughout, which mislabelled texts hardly disturb.
     """
     order = np.argsort(x, kind="stable")
-    pools: list[list[float]] = []  # toxic weight, weight, weight times suspicion
+    pools: list[list[float]] = []  # toxic weight, weight, least and greatest suspicion
     for suspicion, toxic, w in zip(x[order], y[order], weight[order]):
-        pools.append([toxic * w, w, suspicion * w])
+        pools.append([toxic * w, w, suspicion, suspicion])
         while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
-            last = pools.pop()
-            pools[-1] = [p + q for p, q in zip(pools[-1], last)]
+            last, into = pools.pop(), pools[-1]
+            pools[-1] = [into[0] + last[0], into[1] + last[1], into[2], last[3]]
     table = np.array(pools)
     # One more text of the usual mixture keeps small pools from being too sure.
     usual = (y * weight).sum() / weight.sum()
-    return table[:, 2] / table[:, 1], (table[:, 0] + usual) / (table[:, 1] + 1)
+    chance = (table[:, 0] + usual) / (table[:, 1] + 1)
+    # Between two pools the curve stays low at first: training has met more
+    # kinds of toxic words than of harmless ones.
+    between = (table[:-1, 3] + table[1:, 2]) / 2
+    knots = np.concatenate([table[:, 2], table[:, 3], between])
+    heights = np.concatenate([chance, chance, chance[:-1] + np.diff(chance) / 5])
+    order = np.lexsort([heights, knots])
+    return knots[order], heights[order]
 
 
 @dataclass
