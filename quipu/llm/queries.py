@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipu.llm import bpe, decontaminate, toxicity
+from quipu.llm import bpe, classifier, decontaminate, privacy, quality, toxicity
+from quipu.session import ensure_checkpoint_dir
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -49,3 +50,46 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score(docs, toxicity.train_on(docs, labels), name="score").select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document without its text; read more than once, so kept."""
+    ensure_checkpoint_dir(spark)
+    docs = _read(spark, data_dir, "documents").select("doc_id", "source", "lang", "text")
+    return quality.count(docs).drop("text").checkpoint()
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document and whether it is kept, given the record of its source."""
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return quality.judge(_counted(spark, data_dir), "source").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"), "host_rate")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is good, from its counts, its source and the language there."""
+    counted = _counted(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    weights = classifier.train(counted, _read(spark, data_dir, "labels").filter(~held_out))
+    return classifier.score(counted, weights, "source", "lang").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        (F.col("score") >= 0.5).alias("kept"), "host_share", "path_share")
+
+
+def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in every document: those of a strict form, and all."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    found = privacy.find(privacy.extract(docs).drop("text"))
+    names = F.array(*map(F.lit, privacy.KINDS))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    strict = F.filter("spans", lambda s: s["seed"])
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter(strict, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+          for k, name in enumerate(privacy.KINDS)],
+        F.sha2(listed(strict), 256).alias("base_sha256"), listed("spans").alias("spans"))
