@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipu.llm import bpe, classifier, decontaminate, privacy, quality, toxicity
+from quipu.llm import bpe, classifier, decontaminate, privacy, quality, similarity, toxicity
 from quipu.session import ensure_checkpoint_dir
 
 
@@ -93,3 +93,8 @@ def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.size(F.filter(strict, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
           for k, name in enumerate(privacy.KINDS)],
         F.sha2(listed(strict), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of five-word shingles and the group of near copies of every document."""
+    return similarity.components(_read(spark, data_dir, "documents").select("doc_id", "text"))
