@@ -1,18 +1,19 @@
-"""Connected components of a graph given as an edge table, by iterated
-minimum-label propagation with DataFrame joins.
+"""Connected components of a graph given as an edge table.
 
-Edges are never expanded into all pairs of a group: a group (for example
-the departments of one project) is linked as a star to its least member,
-which preserves connectivity with one edge per member.
+Groups (for example the departments of one project) are linked as a star to
+their least member, which keeps them connected with one edge per member.  The
+components come from alternating star steps: each vertex hands its neighbours on
+to the least vertex it knows.  The number of edges never grows, whatever the
+size of a hub, and long chains halve with every round.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quipu.session import ensure_checkpoint_dir
+
 
 def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
     """Edges (src, dst) linking every member of a group to the group's least
@@ -24,70 +25,35 @@ def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
             .filter(F.col("src") != F.col("dst")).distinct())
 
 
-# A graph with at most this many edges plus vertices is solved in one task.
-SMALL_GRAPH_ROWS = 1_000_000
-
-
-def _union_find(pdf: pd.DataFrame) -> pd.DataFrame:
-    parent: dict = {}
-
-    def find(x):
-        root = x
-        while parent[root] != root:
-            root = parent[root]
-        while parent[x] != root:
-            parent[x], x = root, parent[x]
-        return root
-    for a, b in zip(pdf["src"], pdf["dst"]):
-        parent.setdefault(a, a)
-        parent.setdefault(b, b)
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-    keys = list(parent)
-    return pd.DataFrame({"v": keys, "label": [find(k) for k in keys]})
+def _least(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("u").agg(F.min("v").alias("least"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "vertex",
-                         max_rounds: int = 64, checkpoint_every: int = 4,
-                         small_graph_rows: int = SMALL_GRAPH_ROWS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "vertex") -> DataFrame:
     """Label every vertex with the least vertex of its component.
 
-    ``vertices`` has one column ``vertex``; ``edges`` has (src, dst).  When
-    the graph is small (its edge and vertex count checked against
-    ``small_graph_rows``) a union-find runs in one task.  Otherwise each
-    round of label propagation gives every vertex the least label within two
-    hops, until no label changes; lineage is cut with a reliable checkpoint
-    every few rounds.
+    ``vertices`` has one column ``vertex``; ``edges`` has (src, dst), in any
+    direction, with loops and repeats.  Rounds go on until nothing changes.
     """
-    pairs = edges.select("src", "dst").unionByName(
-        vertices.select(F.col(vertex).alias("src"), F.col(vertex).alias("dst")))
-    if pairs.limit(small_graph_rows + 1).count() <= small_graph_rows:
-        dtype = vertices.schema[vertex].dataType.simpleString()
-        labels = (pairs.groupBy(F.lit(0).alias("_g")).applyInPandas(
-            lambda pdf: _union_find(pdf), f"v {dtype}, label {dtype}"))
-        return labels.select(F.col("v").alias(vertex), F.col("label").alias("component"))
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.persist(StorageLevel.MEMORY_AND_DISK)
-    labels = vertices.select(F.col(vertex).alias("v"), F.col(vertex).alias("label")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    for rnd in range(1, max_rounds + 1):
-        # A vertex takes the least label among itself, its neighbours' labels
-        # and its neighbours' neighbours' (two hops per round).
-        hop = (both.join(labels, both["src"] == labels["v"])
-               .select(F.col("dst").alias("v"), "label"))
-        hop2 = (both.join(hop.withColumnRenamed("v", "_m"), both["src"] == F.col("_m"))
-                .select(F.col("dst").alias("v"), "label"))
-        new = (labels.unionByName(hop).unionByName(hop2).groupBy("v")
-               .agg(F.min("label").alias("label")))
-        new = (new.checkpoint() if rnd % checkpoint_every == 0 else new) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "v")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels.unpersist()
-        labels = new
-        if changed == 0:
+    ensure_checkpoint_dir(vertices.sparkSession)
+    # Every edge points from the greater vertex u to the smaller v.
+    stars = (edges.filter("src <> dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+             .distinct().checkpoint())
+    state = None
+    while True:
+        after = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if after == state or not after[0]:
             break
-    both.unpersist()
-    return labels.select(F.col("v").alias(vertex), F.col("label").alias("component"))
+        state = after
+        # Greater neighbours of a vertex move to the least vertex next to it.
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        moved = (both.join(_least(both), "u").filter(F.col("v") > F.col("u"))
+                 .select(F.col("v").alias("u"), F.least("least", "u").alias("v")).distinct())
+        # Smaller neighbours move to the least of them.
+        stars = (moved.join(_least(moved), "u")
+                 .select(F.explode(F.array(F.struct("u", F.col("least").alias("v")),
+                                           F.struct(F.col("v").alias("u"), F.col("least").alias("v")))).alias("e"))
+                 .select("e.u", "e.v").filter("u <> v").distinct().checkpoint())
+    labels = _least(stars).withColumnRenamed("u", vertex)
+    return vertices.select(vertex).join(labels, vertex, "left").select(
+        vertex, F.coalesce("least", vertex).alias("component"))

@@ -47,16 +47,22 @@ def _union_find(pairs):
     return {x: find(x) for x in parent}
 
 
-@pytest.mark.parametrize("small_graph_rows", [1_000_000, 0])
-def test_connected_components_match_union_find(spark, small_graph_rows):
+def test_a_long_chain_is_one_component(spark):
+    n = 3000
+    order = random.Random(2).sample(range(n), n)
+    edges = spark.createDataFrame([*zip(order, order[1:]), (5, 5), (7, 7)], "src long, dst long")
+    found = connected_components(spark.range(n + 2).toDF("vertex"), edges)
+    assert sorted(map(tuple, found.groupBy("component").count().collect())) == [(0, n), (n, 1), (n + 1, 1)]
+
+
+def test_connected_components_match_union_find(spark):
     rng = random.Random(5)
     members = [(rng.randint(1, 40), f"D{rng.randint(1, 30):02d}") for _ in range(120)]
     members += [(1000 + i, f"D{i:02d}") for i in range(40, 45)]  # isolated vertices
     df = spark.createDataFrame(members, "g long, m string")
     vertices = df.select(F.col("m").alias("vertex")).distinct()
     got = {r["vertex"]: r["component"] for r in
-           connected_components(vertices, star_edges(df, "g", "m"),
-                                small_graph_rows=small_graph_rows).collect()}
+           connected_components(vertices, star_edges(df, "g", "m")).collect()}
     groups = {}
     for g, m in members:
         groups.setdefault(g, []).append(m)
