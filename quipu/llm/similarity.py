@@ -19,8 +19,8 @@ it shares most with; the links found join most families at once.  A second round
 takes all remaining pairs whose classes are still apart, so no link is lost.
 
 Defined results: a document with fewer words than a shingle has one shingle of
-all its words; without words it has none and links with nothing.  Documents that
-share a key are one node.  A null key gives a component of null.
+all its words; without words it has none and links with nothing.  A null key is
+never the name of a component.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ from quipu.session import ensure_checkpoint_dir
 # The frequent shingles that go last in the order; the table is broadcast.
 FREQUENT = 1 << 18
 BUCKETS = 4  # for each shuffle partition
+SLOTS = 1 << 22
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -111,7 +112,8 @@ def _lists(classes: DataFrame, threshold: int) -> DataFrame:
         by_value = np.argsort(frequent)
         for batch in batches:
             tokens, owners = [], []
-            for node, size, packed in zip(*(c.to_pylist() for c in batch.columns)):
+            rows = {node: (size, packed) for node, size, packed in zip(*(c.to_pylist() for c in batch.columns)) if size}
+            for node, (size, packed) in rows.items():
                 prefix = _prefix(_unpack(packed), size - _needed(size, threshold) + 1, frequent, by_value)
                 tokens.append(prefix)
                 owners.append(np.full(len(prefix), node, np.int64))
@@ -134,6 +136,8 @@ def _lists(classes: DataFrame, threshold: int) -> DataFrame:
         owner = np.frombuffer(b"".join(part.column("owners").to_pylist()), "<i8")
         by_token = np.lexsort([owner, token])
         token, owner = token[by_token], owner[by_token]
+        new = np.concatenate([[True], (token[1:] != token[:-1]) | (owner[1:] != owner[:-1])])
+        token, owner = token[new], owner[new]
         cut = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1], [True]]))
         found: dict[bytes, int] = {}
         for a, b in zip(cut[:-1].tolist(), cut[1:].tolist()):
@@ -161,9 +165,31 @@ def _possible(pairs: DataFrame, sizes: DataFrame, threshold: int) -> DataFrame:
             .select("a", "b", "n"))
 
 
+def _needed_sets(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row for each class that is in a pair, and few others.
+
+    The pairs' classes mark slots of a table of fixed size; sets without a mark
+    go before the shuffle.
+    """
+    slots = (pairs.select(F.explode(F.array("a", "b")).alias("node"))
+             .select((F.col("node").bitwiseAND(SLOTS - 1)).alias("slot")).distinct().toArrow())
+    marked = np.zeros(SLOTS, bool)
+    marked[slots.column(0).to_numpy()] = True
+    shared = classes.sparkSession.sparkContext.broadcast(np.packbits(marked))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(wanted[batch.column(0).to_numpy() & (SLOTS - 1)]))
+
+    return (classes.select("node", "shingles").mapInArrow(keep, "node long, shingles binary")
+            .dropDuplicates(["node"]))
+
+
 def _verify(pairs: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
     """The pairs whose whole sets reach the threshold, as edges (src, dst)."""
-    sets = classes.select("node", "shingles")
+    pairs = pairs.checkpoint()
+    sets = _needed_sets(classes, pairs)
     both = (pairs.select("a", "b").join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a")
             .join(sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b"))
 
@@ -195,19 +221,18 @@ def components(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int
         def step(texts: pa.Array, _) -> list[pa.Array]:
             found = [*shingle_sets(texts, n)]
             return [pa.array(map(len, found), pa.int64()),
-                    pa.array([hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in found], pa.binary()),
+                    pa.array([int.from_bytes(hashlib.blake2b(x.tobytes(), digest_size=8).digest(), signed=True)
+                              for x in found], pa.int64()),
                     pa.array(map(_pack, found), pa.binary())]
 
         return step
 
-    # One row for each class of equal sets, named by its smallest key.
-    described = add_columns(docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text")), "text",
-                            "size long, digest binary, shingles binary", prepare).drop("text").checkpoint()
-    heads = described.filter("size > 0 and node is not null").groupBy("digest").agg(F.min("node").alias("head"))
-    nodes = described.select("node", "size", "digest").join(heads, "digest", "left").checkpoint()
-    classes = (described.join(nodes.filter("node = head").select("node", "digest").distinct(), ["node", "digest"], "left_semi")
-               .select("node", "size", "shingles"))
-    sizes = nodes.filter("node = head").select("node", "size").distinct()
+    # A class is named by a hash of its set.
+    described = add_columns(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), "text",
+                            "size long, node long, shingles binary", prepare).drop("text").checkpoint()
+    nodes = described.select("key", "size", "node").checkpoint()
+    classes = described.select("node", "size", "shingles")
+    sizes = nodes.filter("size > 0").select("node", "size").distinct()
 
     lists = _lists(classes, threshold).checkpoint()
     # First round: each class with the class that it shares most prefix shingles with.
@@ -228,8 +253,9 @@ def components(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int
              .select("n", "x", F.explode(F.filter("m", lambda y: (y["node"] > F.col("x.node")) & (y["component"] != F.col("x.component")))).alias("y"))
              .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.sum("n").alias("n")))
     more = _verify(_possible(pairs, sizes, threshold), classes, threshold)
-    equal = nodes.filter("head is not null and node <> head").select(F.col("node").alias("src"), F.col("head").alias("dst"))
-    every = connected_components(nodes.filter("node is not null").select("node").distinct(),
-                                 links.unionByName(more).unionByName(equal), "node")
-    return nodes.join(every, "node", "left").select(
-        F.col("node").alias(key), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+    labels = connected_components(sizes.select("node"), links.unionByName(more), "node")
+    named = nodes.join(labels, "node", "left")
+    least = named.groupBy("component").agg(F.min("key").alias("least"))
+    return named.join(least, "component", "left").select(
+        F.col("key").alias(key), F.col("size").alias("n_shingles"),
+        F.coalesce("least", "key").alias("component_id"))

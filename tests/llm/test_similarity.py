@@ -24,7 +24,7 @@ def brute(rows):
         for a in range(len(rows)):
             for b in range(len(rows)):
                 common = len(sets[a] & sets[b])
-                linked = common and 100 * common >= 75 * len(sets[a] | sets[b]) or rows[a][0] == rows[b][0]
+                linked = common and 100 * common >= 75 * len(sets[a] | sets[b])
                 if linked and group[a] < group[b]:
                     group[b], changed = group[a], True
     return sorted((i, len(s), g) for (i, _), s, g in zip(rows, sets, group))
@@ -58,5 +58,5 @@ def test_odd_rows(spark):
             (3, "same words in this text here"), (4, "")]
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("Size", similarity.F.lit(0))
     found = {tuple(x) for x in similarity.components(df).collect()}
-    assert found == {(1, 0, 1), (2, 2, 2), (None, 2, None), (3, 2, 2), (4, 0, 4)}
+    assert found == {(1, 0, 1), (2, 2, 2), (None, 2, 2), (3, 2, 2), (4, 0, 4)}
     assert similarity.components(df.limit(0)).count() == 0
