@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipu.llm import bpe, classifier, decontaminate, privacy, quality, similarity, toxicity
+from quipu.llm import bpe, classifier, decontaminate, fmindex, privacy, quality, similarity, suffixes, toxicity
 from quipu.session import ensure_checkpoint_dir
 
 
@@ -98,3 +98,15 @@ def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of five-word shingles and the group of near copies of every document."""
     return similarity.components(_read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 200-byte strings that occur elsewhere."""
+    return suffixes.remove_repeats(_read(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 35-word passages that occur elsewhere."""
+    return fmindex.remove_passages(_read(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

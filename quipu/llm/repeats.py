@@ -27,11 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quipu.llm.words import mix, ngram_hashes, whole_windows
+from quipu.llm.words import mix, ngram_hashes, power_table, whole_windows
 from quipu.session import ensure_checkpoint_dir
 
 BUCKETS = 4  # for each shuffle partition
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 _PLACE = 28  # bits that hold a place within the symbols of one pass
 
 REPEATED, COMPARE, EXAMPLE = 1, 2, 3
@@ -74,13 +75,10 @@ def find_anchors(symbols: np.ndarray, first: np.ndarray, window: int, gram: int)
     new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (text[1:] != text[:-1])]))
     last = np.append(new[1:], len(starts)) - 1
     low, high, place, text = starts[new], starts[last], place[new], text[new]
-    powers = np.cumprod(np.concatenate([[1], np.full(len(symbols), _BASE)]).astype(np.uint64), dtype=np.uint64)
-    sums = np.concatenate([[0], np.cumsum(symbols * powers[:-1], dtype=np.uint64)]).astype(np.uint64)
-    # Both sides of an equality are brought to the power of the last symbol.
-    region = (sums[high + window] - sums[low]) * powers[len(symbols) - low]
-    region = mix(region + (high - low).astype(np.uint64) * np.uint64(_BASE) + (place - low).astype(np.uint64))
-    scale = pow(_BASE, -len(symbols), 1 << 64)
-    region = mix((sums[high + window] - sums[low]) * powers[len(symbols) - low] * np.uint64(scale)
+    # The sum of a region is brought to the power of its first symbol, so equal
+    # regions have equal hashes wherever they lie.
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * power_table(_BASE, len(symbols))[:len(symbols)], dtype=np.uint64)])
+    region = mix((sums[high + window] - sums[low]).astype(np.uint64) * power_table(_INVERSE, len(symbols) + 1)[low]
                  + (high - low).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) + (place - low).astype(np.uint64))
     nth = np.arange(len(text)) - np.searchsorted(text, text)
     return Anchors(text, place, low, high, grams[place], region, nth)
@@ -118,12 +116,12 @@ def text_key(text: str) -> F.Column:
 
 
 def repeated_windows(docs: DataFrame, text: str, window: int, gram: int,
-                     read: Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray]]],
+                     read: Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]],
                      compare: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """(owner, windows): for each text its repeated windows, as (low, high) ranges of starts.
 
-    ``read`` gives symbols of the texts in passes, as (number of the first text,
-    symbols, where each text begins).  ``compare`` gets the regions of a bucket
+    ``read`` gives the texts in passes, as (number of the first text, symbols,
+    hashes of the symbols, where each text begins).  ``compare`` gets the regions of a bucket
     (owner, low, high, place, symbols) and returns ranges (owner, low, high).
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -133,8 +131,8 @@ def repeated_windows(docs: DataFrame, text: str, window: int, gram: int,
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners = batch.column(0).to_numpy()
-            for row, symbols, first in read(batch.column(1)):
-                a = find_anchors(symbols, first, window, gram)
+            for row, symbols, hashes, first in read(batch.column(1)):
+                a = find_anchors(hashes, first, window, gram)
                 packed = np.empty(len(a.text), [("token", "<u8"), ("region", "<u8"), ("owner", "<i8"), ("nth", "<i4")])
                 packed["token"], packed["region"], packed["nth"] = a.token, a.region, a.nth
                 packed["owner"] = owners[row + a.text]
@@ -155,8 +153,8 @@ def repeated_windows(docs: DataFrame, text: str, window: int, gram: int,
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, codes = batch.column(0).to_numpy(), batch.column(2)
-            for row, symbols, first in read(batch.column(1)):
-                a = find_anchors(symbols, first, window, gram)
+            for row, symbols, hashes, first in read(batch.column(1)):
+                a = find_anchors(hashes, first, window, gram)
                 begin = np.searchsorted(a.text, np.arange(len(first)))
                 known = [np.asarray(codes[row + i].as_py(), np.int64) for i in range(len(first) - 1)]
                 at = np.concatenate([begin[i] + (c >> 2) for i, c in enumerate(known)])

@@ -39,7 +39,7 @@ from quipu.operators.components import connected_components
 from quipu.session import ensure_checkpoint_dir
 
 # The frequent shingles that go last in the order; the table is broadcast.
-FREQUENT = 1 << 18
+FREQUENT = 1 << 19
 BUCKETS = 4  # for each shuffle partition
 SLOTS = 1 << 22
 
@@ -245,12 +245,14 @@ def components(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int
 
     # Second round: all pairs of a list that are still apart.
     numbered = lists.withColumn("list", F.monotonically_increasing_id())
-    apart = (numbered.select("list", "n", F.explode("members").alias("node")).join(joined, "node")
-             .groupBy("list").agg(F.first("n").alias("n"), F.collect_list(F.struct("component", "node")).alias("m"),
+    apart = (numbered.select("list", "n", F.explode("members").alias("node")).join(joined.join(sizes, "node"), "node")
+             .groupBy("list").agg(F.first("n").alias("n"), F.collect_list(F.struct("component", "node", "size")).alias("m"),
                                   F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low <> high").select("n", "m"))
     pairs = (apart.select("n", "m", F.explode("m").alias("x"))
-             .select("n", "x", F.explode(F.filter("m", lambda y: (y["node"] > F.col("x.node")) & (y["component"] != F.col("x.component")))).alias("y"))
+             .select("n", "x", F.explode(F.filter("m", lambda y: (y["component"] != F.col("x.component"))
+                                                 & ((y["size"] > F.col("x.size")) | (y["size"] == F.col("x.size")) & (y["node"] > F.col("x.node")))
+                                                 & (F.col("x.size") * 100 >= y["size"] * threshold))).alias("y"))
              .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.sum("n").alias("n")))
     more = _verify(_possible(pairs, sizes, threshold), classes, threshold)
     labels = connected_components(sizes.select("node"), links.unionByName(more), "node")

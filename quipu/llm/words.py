@@ -52,7 +52,7 @@ def _byte_values(lower: bool) -> np.ndarray:
 _VALUES = {lower: _byte_values(lower) for lower in (False, True)}
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
+def power_table(base: int, size: int) -> np.ndarray:
     """base ** 0, 1, ... modulo 2**64, for at least ``size`` exponents."""
     have = _powers.get(base)
     if have is None or len(have) < size:
@@ -125,10 +125,10 @@ def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = S
     ends = np.flatnonzero(inside & ~after[1:]) + 1
     if len(starts):
         values = _VALUES[lower][data]
-        values *= _power_table(_BASE, size)[:size]
+        values *= power_table(_BASE, size)[:size]
         values[~inside] = 0
         hashes = np.add.reduceat(values, starts)
-        hashes *= _power_table(_INVERSE, size)[starts]
+        hashes *= power_table(_INVERSE, size)[starts]
         hashes = mix(hashes)
     else:
         hashes = np.zeros(0, np.uint64)
