@@ -1,3 +1,70 @@
-"""Prepares a corpus for language-model training, stage by stage."""
+"""Prepares a corpus of documents for training a language model, stage by stage.
 
-STAGES = []
+``documents`` and the tables of labels and benchmark items lie in one folder.
+Each stage is a function of (spark, docs, data_dir) and works on what the stage
+before has kept.  All stages but the last return the columns of ``documents``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quipu.llm import bpe, decontaminate, privacy, similarity, toxicity
+from quipu.llm.queries import tokenizer_file
+from quipu.session import scratch_path
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep documents that are more likely harmless than toxic."""
+    model = toxicity.train_on(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return toxicity.score(docs, model, name="_toxicity").filter("_toxicity < 0.5").select(docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the first document of each group of near copies.
+
+    Documents without words are no copies of each other.  Of documents without
+    an id, those of equal text count as copies.
+    """
+    groups = similarity.components(docs)
+    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(
+        docs.filter("doc_id is null").dropDuplicates(["text"])).select(docs.columns)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep documents that share no passage with a benchmark item."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return decontaminate.find_items(docs, items).filter("n_hit = 0").select(docs.columns)
+
+
+def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Put the kind of personal data in the place of each occurrence."""
+    masked = privacy.mask(privacy.find(privacy.extract(docs)))
+    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Turn the texts into tokens, packed as little-endian unsigned 32-bit integers."""
+    return bpe.encode(docs, tokenizer_file()).select(
+        "doc_id", "lang", "source", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near_copies", drop_near_copies),
+    ("benchmark_passages", drop_contaminated),
+    ("private_data", mask_private_data),
+    ("tokens", encode),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stages over the documents of a folder; each one's rows are written and read again."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for name, stage in STAGES:
+        path = scratch_path(spark, f"corpus-{name}")
+        stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
