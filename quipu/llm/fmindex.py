@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quipu.llm.batches import add_columns
-from quipu.llm.repeats import covered, repeated_windows, text_key
+from quipu.llm.repeats import covered, join_ranges, repeated_windows, text_key
 from quipu.llm.words import SPACED, find_words, passes, utf8
 
 WINDOW = 35
@@ -116,7 +116,7 @@ def compare(part: pa.Table) -> pa.Table:
     nth = np.arange(len(region)) - np.repeat(np.cumsum(many) - many, many)
     found = FMIndex(text).statistics(text, begin[region] + nth + WINDOW, WINDOW) == WINDOW
     start = (low[region] + nth)[found]
-    return pa.table({"owner": owner[region][found], "low": start, "high": start})
+    return pa.table(dict(zip(("owner", "low", "high"), join_ranges(owner[region][found], start, start))))
 
 
 def _read(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipu.llm import bpe, classifier, decontaminate, fmindex, privacy, quality, similarity, suffixes, toxicity
+from quipu.llm import bpe, brown, classifier, decontaminate, fmindex, privacy, quality, similarity, suffixes, toxicity
 from quipu.session import ensure_checkpoint_dir
 
 
@@ -110,3 +110,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 35-word passages that occur elsewhere."""
     return fmindex.remove_passages(_read(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood of every document under a model that learns from six sevenths of them."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model, counted = brown.train(docs.filter(~held_out))
+    return brown.score(docs, model, counted).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).alias("train_tokens"),
+        "base_score", "score")

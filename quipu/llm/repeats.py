@@ -115,6 +115,17 @@ def text_key(text: str) -> F.Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
+def join_ranges(owner: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of the same owner that follow each other without a gap, as one."""
+    order = np.lexsort([low, owner])
+    owner, low, high = owner[order], low[order], high[order]
+    if not len(owner):
+        return owner, low, high
+    new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (low[1:] > high[:-1] + 1)])
+    first = np.flatnonzero(new)
+    return owner[first], low[first], np.maximum.reduceat(high, first)
+
+
 def repeated_windows(docs: DataFrame, text: str, window: int, gram: int,
                      read: Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]],
                      compare: Callable[[pa.Table], pa.Table]) -> DataFrame:
@@ -148,7 +159,8 @@ def repeated_windows(docs: DataFrame, text: str, window: int, gram: int,
     marks = (keyed.mapInArrow(deal, "bucket int, anchors binary").groupBy("bucket")
              .applyInArrow(_settle, "owner long, code long")
              .groupBy("owner").agg(F.collect_set("code").alias("codes")))
-    marked = keyed.join(marks, "owner").select("owner", "text", "codes")
+    # Rows of equal text are settled by one of them.
+    marked = keyed.join(marks, "owner").dropDuplicates(["owner"]).select("owner", "text", "codes")
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,22 +173,25 @@ def repeated_windows(docs: DataFrame, text: str, window: int, gram: int,
                 state = np.concatenate(known) & 3
                 own, low, high, place = owners[row + a.text[at]], a.low[at], a.high[at], a.place[at]
                 shift = first[a.text[at]]
-                ship = state != REPEATED
-                regions = [symbols[x:y + window].tobytes() if s else None
-                           for x, y, s in zip(low.tolist(), high.tolist(), ship.tolist())]
+                place, low, high = place - shift, low - shift, high - shift
+                known_by = join_ranges(*(x[state != COMPARE] for x in (own, low, high)))
+                ship = np.flatnonzero(state != REPEATED)
+                none = np.zeros(len(known_by[0]), np.int64)
+                regions = [symbols[x:y + window].tobytes()
+                           for x, y in zip((low + shift)[ship].tolist(), (high + shift)[ship].tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(own), pa.array(low - shift), pa.array(high - shift), pa.array(place - shift),
-                     pa.array((a.token[at] % np.uint64(many)).astype(np.int32)),
-                     pa.array(state == COMPARE), pa.array(regions, pa.binary())],
+                    [pa.array(np.concatenate([x, y[ship]])) for x, y in
+                     ((known_by[0], own), (known_by[1], low), (known_by[2], high), (none, place))]
+                    + [pa.array(np.concatenate([none, a.token[at[ship]] % np.uint64(many)]).astype(np.int32)),
+                       pa.array(np.concatenate([none, state[ship] == COMPARE]).astype(bool)),
+                       pa.array([None] * len(none) + regions, pa.binary())],
                     ["owner", "low", "high", "place", "bucket", "open", "symbols"])
 
-    # Copies of a text say the same; an example may be needed only once.
     regions = marked.mapInArrow(
-        settle, "owner long, low long, high long, place long, bucket int, open boolean, symbols binary") \
-        .dropDuplicates(["owner", "low"]).checkpoint()
+        settle, "owner long, low long, high long, place long, bucket int, open boolean, symbols binary").checkpoint()
     compared = (regions.filter("symbols is not null").groupBy("bucket")
                 .applyInArrow(compare, "owner long, low long, high long"))
-    return (regions.filter("not open").select("owner", "low", "high").unionByName(compared)
+    return (regions.filter("symbols is null").select("owner", "low", "high").unionByName(compared)
             .groupBy("owner").agg(F.collect_list(F.struct("low", "high")).alias("windows")))
 
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quipu.llm.batches import add_columns
-from quipu.llm.repeats import covered, repeated_windows, text_key
+from quipu.llm.repeats import covered, join_ranges, repeated_windows, text_key
 from quipu.llm.words import mix, passes, utf8
 
 WINDOW = 200
@@ -151,7 +151,7 @@ def compare(part: pa.Table) -> pa.Table:
     found[:, ~is_open[order]] = False
     reach, column = np.nonzero(found)
     start = place[order[column]] - reach
-    return pa.table({"owner": owner[order[column]], "low": start, "high": start})
+    return pa.table(dict(zip(("owner", "low", "high"), join_ranges(owner[order[column]], start, start))))
 
 
 def _read(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
