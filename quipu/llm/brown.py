@@ -11,8 +11,9 @@ even where two words never met.
 * **Exchange clustering.**  Each type moves to the class that makes the training
   text most likely, given the classes of the rest, until few move.
 * **Scores.**  Transitions need only the types, which are broadcast.  How frequent a
-  word is within its class needs its count; words meet their counts by hash,
-  packed per document, and send back sums.
+  word is within its class needs its count.  A fixed number of common words is
+  broadcast with counts; the others meet theirs by hash, packed per document, and
+  send back sums.
 
 Words are runs without white space, capitals lowered; each text has one end,
 which counts as a word.
@@ -36,6 +37,7 @@ from quipu.llm.words import SPACED, find_words, mix, passes, utf8
 from quipu.session import ensure_checkpoint_dir
 
 FREQUENT = 1500   # words that are types of their own
+COMMON = 1 << 16  # words whose counts are broadcast
 ENDINGS = 512     # types of all other words
 CLASSES = 48
 ROUNDS = 12
@@ -177,9 +179,19 @@ class Model:
     label: np.ndarray        # class of each type
     transitions: np.ndarray  # log10 chance of a class after another
     within: np.ndarray       # log10 of what the counts of a class's words add up to
+    common: np.ndarray       # sorted hashes of common words
+    counts: np.ndarray       # and how often they occur
     total: int
     distinct: int
 
+    def count(self, hashes: np.ndarray) -> np.ndarray:
+        """Counts of the common words among these, 0 for the others."""
+        if not len(self.common):
+            return np.zeros(len(hashes), np.int64)
+        at = np.searchsorted(self.common, hashes)
+        at[at == len(self.common)] = 0
+        return np.where(self.common[at] == hashes, self.counts[at], 0)
+
 
 def train(docs: DataFrame, text: str = "text") -> tuple[Model, DataFrame]:
     """Fit the model; also return the counted words, which scoring needs."""
@@ -187,8 +199,10 @@ def train(docs: DataFrame, text: str = "text") -> tuple[Model, DataFrame]:
     counted = count_words(docs, text).checkpoint()
     total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     top = (counted.select(F.explode("top").alias("t")).select("t.*")
-           .orderBy(F.desc("n"), "word").limit(FREQUENT).collect())
-    types = Types(np.sort(np.array([r[0] for r in top], np.int64).astype(np.uint64)))
+           .orderBy(F.desc("n"), "word").limit(COMMON).toArrow())
+    common, counts = top.column("word").to_numpy().astype(np.uint64), top.column("n").to_numpy()
+    types = Types(np.sort(common[np.argsort(-counts, kind="stable")[:FREQUENT]]))
+    by_hash = np.argsort(common)
     table = neighbours(docs, text, types)
     label = exchange(table)
     member = np.zeros((types.size, CLASSES))
@@ -201,7 +215,7 @@ def train(docs: DataFrame, text: str = "text") -> tuple[Model, DataFrame]:
     rare = np.concatenate([np.zeros(len(types.frequent)), table.sum(axis=0)[len(types.frequent):]])
     share = np.bincount(label, rare, CLASSES) / max(rare.sum(), 1)
     within = np.log10(joint.sum(axis=0) + (distinct + 1) * share + 1)
-    return Model(types, label, transitions, within, int(total), int(distinct)), counted
+    return Model(types, label, transitions, within, common[by_hash], counts[by_hash], int(total), int(distinct)), counted
 
 
 def score(docs: DataFrame, model: Model, counted: DataFrame, text: str = "text") -> DataFrame:
@@ -216,36 +230,48 @@ def score(docs: DataFrame, model: Model, counted: DataFrame, text: str = "text")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     known = docs.select(F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("_owner"), text)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All that a text's score needs but the counts of rare words."""
         m = shared.value
+        start = m.label[m.types.of(np.array([END]), np.zeros(1, np.int64))]
         for batch in batches:
             owners = batch.column(0).to_numpy()
             for row, hashes, endings, first in _words(batch.column(1)):
-                label = m.label[m.types.of(hashes, endings)]
-                start = m.label[m.types.of(np.array([END]), np.zeros(1, np.int64))]
+                label, count = m.label[m.types.of(hashes, endings)], m.count(hashes)
                 before = np.concatenate([start, label[:-1]])
-                parts = np.concatenate([[0.0], np.cumsum(m.transitions[before, label] - m.within[label])])
+                sums = [np.concatenate([[0], np.cumsum(x)])[first] for x in
+                        (m.transitions[before, label] - m.within[label], np.log10(count + 1), count > 0)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(owners[row:row + len(first) - 1]), *(pa.array(np.diff(x)) for x in (first, *sums))],
+                    ["_owner", "n", "part", "common_logs", "common_seen"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rare words of the texts, each once for a text with how often it is there."""
+        m = shared.value
+        for batch in batches:
+            owners = batch.column(0).to_numpy()
+            for row, hashes, _, first in _words(batch.column(1)):
                 sizes = np.diff(first)
-                own = owners[row:row + len(sizes)]
-                # Each word once for a text, with how often it is there.
                 text_of = np.repeat(np.arange(len(sizes)), sizes)
+                rare = m.count(hashes) == 0
+                hashes, text_of = hashes[rare], text_of[rare]
+                if not len(hashes):
+                    continue
                 order = np.lexsort([hashes, text_of])
                 hashes, text_of = hashes[order], text_of[order]
                 new = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (text_of[1:] != text_of[:-1])]))
-                often = np.diff(np.append(new, len(hashes)))
                 packed = np.empty(len(new), [("word", "<u8"), ("text", "<i4"), ("n", "<i4")])
-                packed["word"], packed["text"], packed["n"] = hashes[new], text_of[new], often
+                packed["word"], packed["text"] = hashes[new], text_of[new]
+                packed["n"] = np.diff(np.append(new, len(hashes)))
                 bucket = (mix(packed["word"]) % np.uint64(many)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 cut = np.searchsorted(bucket[order], np.arange(many + 1)).tolist()
                 packed = packed[order]
                 full = [k for k in range(many) if cut[k] < cut[k + 1]]
-                # Bucket -1 carries what needs no counts.
-                sums = np.empty(len(own), [("part", "<f8"), ("n", "<i8")])
-                sums["part"], sums["n"] = parts[first[1:]] - parts[first[:-1]], sizes
+                own = owners[row:row + len(sizes)].astype("<i8").tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([-1, *full], pa.int32()), pa.array([own.astype("<i8").tobytes()] * (len(full) + 1), pa.binary()),
-                     pa.array([sums.tobytes(), *(packed[cut[k]:cut[k + 1]].tobytes() for k in full)], pa.binary())],
+                    [pa.array(full, pa.int32()), pa.array([own] * len(full), pa.binary()),
+                     pa.array([packed[cut[k]:cut[k + 1]].tobytes() for k in full], pa.binary())],
                     ["bucket", "owners", "found"])
 
     def look_up(key, left: pa.Table, right: pa.Table) -> pa.Table:
@@ -266,28 +292,24 @@ def score(docs: DataFrame, model: Model, counted: DataFrame, text: str = "text")
         if not owner:
             return pa.table({"_owner": pa.array([], pa.int64()), "logs": pa.array([], pa.float64()), "seen": pa.array([], pa.int64())})
         owner, logs, seen = map(np.concatenate, (owner, logs, seen))
+        there = seen + logs > 0  # texts without known words here add nothing
+        owner, logs, seen = owner[there], logs[there], seen[there]
         # Copies of a text come with equal sums.
         ids, at = np.unique(owner, return_index=True)
         return pa.table({"_owner": ids, "logs": logs[at], "seen": seen[at].astype(np.int64)})
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for owners, sums in zip(batch.column(0), batch.column(1)):
-                sums = np.frombuffer(sums.as_py(), [("part", "<f8"), ("n", "<i8")])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(owners.as_py(), "<i8")), pa.array(sums["part"].copy()), pa.array(sums["n"].copy())],
-                    ["_owner", "part", "n"])
-
-    dealt = known.mapInArrow(deal, "bucket int, owners binary, found binary").checkpoint()
-    logs = (dealt.filter("bucket >= 0").groupBy("bucket").cogroup(counted.select("bucket", "words", "counts").groupBy("bucket"))
+    logs = (known.mapInArrow(deal, "bucket int, owners binary, found binary").groupBy("bucket")
+            .cogroup(counted.select("bucket", "words", "counts").groupBy("bucket"))
             .applyInArrow(look_up, "_owner long, logs double, seen long")
             .groupBy("_owner").agg(F.sum("logs").alias("logs"), F.sum("seen").alias("seen")))
-    parts = (dealt.filter("bucket = -1").select("owners", "found").mapInArrow(unpack, "_owner long, part double, n long")
-             .dropDuplicates(["_owner"]))
+    parts = (known.mapInArrow(add_up, "_owner long, n long, part double, common_logs double, common_seen long")
+             .dropDuplicates(["_owner"]).join(logs, "_owner", "left")
+             .withColumns({"logs": F.col("common_logs") + F.coalesce("logs", F.lit(0.0)),
+                           "seen": F.col("common_seen") + F.coalesce("seen", F.lit(0))}))
     new = ["n_tokens", "n_known", "base_score", "score"]
     kept = [c for c in docs.columns if c.lower() not in (text.lower(), *new)]
     return (docs.select(*[F.col(f"`{c}`") for c in kept], F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("_owner"))
-            .join(parts, "_owner").join(logs, "_owner").select(
+            .join(parts, "_owner").select(
                 *[F.col(f"`{c}`") for c in kept], F.col("n").alias("n_tokens"), F.col("seen").alias("n_known"),
                 (F.col("logs") - F.col("n") * float(np.log10(model.total + model.distinct + 1))).alias("base_score"),
                 (F.col("logs") + F.col("part")).alias("score")))
