@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ def format_count(c: Column | str) -> Column:
 def format_millions(c: Column | str, currency: str = "S/") -> Column:
     """Money in millions with one decimal: 1234500000 -> 'S/ 1,234.5M'."""
     c = F.col(c) if isinstance(c, str) else c
-    millions = (c.cast("decimal(38,2)") / F.lit(1000000)).cast("decimal(38,8)")
+    # A product of decimals keeps every digit, so the label rounds only once.
+    millions = c.cast("decimal(24,2)") * F.lit(Decimal("0.000001"))
     return F.concat(F.lit(currency + " "), F.format_number(millions, 1), F.lit("M"))
 
 

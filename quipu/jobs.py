@@ -136,7 +136,9 @@ def create_mart(spark, data_dir):
 
 
 def reload_mart(spark, data_dir):
-    """Full reload and publication of the mart; returns the load metrics."""
+    """Full reload of the current source rows and publication of the mart;
+    returns the load metrics."""
+    forget(spark, data_dir)
     root = mart_root(spark, data_dir)
     return run_load(spark, source_rows(spark, data_dir), root,
                     quarantine_path=os.path.join(root, "quarantine"),
@@ -331,25 +333,34 @@ def _rows_schema(spark, data_dir):
     return tables.project_rows(spark, data_dir).schema
 
 
+def _rows_source(spark, data_dir):
+    """Folder and file pattern to stream the rows from, be the table one file
+    or a folder of part files."""
+    folder = tables.project_rows(spark, data_dir).inputFiles()[0].rpartition("/")[0]
+    if folder.endswith("/project_rows.parquet"):
+        return folder, "*.parquet"
+    return data_dir, "project_rows.parquet"
+
+
 def stream_running_totals(spark, data_dir):
     from quipu.streaming.rows import run_running_totals
     out, ckpt = _stream_folders(spark, data_dir, "running-totals")
-    return run_running_totals(spark, data_dir, _rows_schema(spark, data_dir), out, ckpt,
-                              file_pattern="project_rows.parquet")
+    folder, pattern = _rows_source(spark, data_dir)
+    return run_running_totals(spark, folder, _rows_schema(spark, data_dir), out, ckpt, file_pattern=pattern)
 
 
 def stream_dedup_rows(spark, data_dir):
     from quipu.streaming.rows import run_dedup
     out, ckpt = _stream_folders(spark, data_dir, "dedup")
-    return run_dedup(spark, data_dir, _rows_schema(spark, data_dir), out, ckpt,
-                     file_pattern="project_rows.parquet")
+    folder, pattern = _rows_source(spark, data_dir)
+    return run_dedup(spark, folder, _rows_schema(spark, data_dir), out, ckpt, file_pattern=pattern)
 
 
 def stream_late_rows(spark, data_dir):
     from quipu.streaming.rows import run_late_rows
     out, ckpt = _stream_folders(spark, data_dir, "late-rows")
-    return run_late_rows(spark, data_dir, _rows_schema(spark, data_dir), out, ckpt,
-                         file_pattern="project_rows.parquet")
+    folder, pattern = _rows_source(spark, data_dir)
+    return run_late_rows(spark, folder, _rows_schema(spark, data_dir), out, ckpt, file_pattern=pattern)
 
 
 # -------------------------------------------------------------------- JDBC

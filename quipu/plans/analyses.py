@@ -9,6 +9,8 @@ over bounded tables (sectors, departments, years), never over facts.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -323,7 +325,7 @@ def pareto_projects(view: DataFrame, share: float = 0.8, buckets_per_octave: int
     before = down.rowsBetween(Window.unboundedPreceding, -1)
     hist = (hist.withColumn("d_total", F.sum("b_sum").over(dept_w).cast(TOTAL))
             .withColumn("d_facts", F.sum("b_n").over(dept_w))
-            .withColumn("target", (F.col("d_total") * F.lit(share)).cast("decimal(38,4)"))
+            .withColumn("target", (F.col("d_total") * F.lit(Decimal(str(share)))).cast("decimal(38,4)"))
             .withColumn("s_before", F.coalesce(F.sum("b_sum").over(before), F.lit(0)).cast(TOTAL))
             .withColumn("n_before", F.coalesce(F.sum("b_n").over(before), F.lit(0))))
     crossing = (hist.filter((F.col("s_before") < F.col("target"))
@@ -342,7 +344,9 @@ def pareto_projects(view: DataFrame, share: float = 0.8, buckets_per_octave: int
               .withColumn("n_prev", F.col("n_before")
                           + F.coalesce(F.sum("a_n").over(prior), F.lit(0))))
     # Facts of this amount still needed once the larger ones are counted.
-    need = F.ceil((F.col("target") - F.col("s_prev")) / F.col("amt"))
+    # Whole ten-thousandths divide without rounding.
+    need = F.expr("(cast((target - s_prev) * 10000 as decimal(38,0)) + cast(amt * 10000 as decimal(38,0)) - 1)"
+                  " div cast(amt * 10000 as decimal(38,0))")
     hit = (inside.filter((F.col("s_prev") < F.col("target"))
                          & (F.col("s_prev") + F.col("amt") * F.col("a_n") >= F.col("target")))
            .select("department", (F.col("n_prev") + need).cast("bigint").alias("k")))
