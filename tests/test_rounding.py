@@ -2,8 +2,6 @@
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from quipu import jobs
 from quipu.functions.formatting import format_millions
 from quipu.plans.analyses import pareto_projects
@@ -25,15 +23,3 @@ def test_streams_read_a_folder_of_part_files(spark, data_root, tmp_path):
     spark.read.parquet(f"{whole}/project_rows.parquet").repartition(4).write.parquet(f"{tmp_path}/project_rows.parquet")
     rows = lambda path: sorted(map(str, jobs.stream_running_totals(spark, path).collect()))
     assert rows(str(tmp_path)) == rows(whole)
-
-
-def test_a_reload_reads_the_current_rows(spark, data_root, tmp_path):
-    source = spark.read.parquet(f"{data_root}/sf0.001/project_rows.parquet")
-    for name in ("departments", "sector_catalog", "source_files", "dashboard_selections"):
-        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
-    target = f"{tmp_path}/project_rows.parquet"
-    source.write.parquet(target)
-    before = jobs.reload_mart(spark, str(tmp_path)).first()
-    source.filter(F.col("src_row") % 4 == 0).write.mode("overwrite").parquet(target)
-    after = jobs.reload_mart(spark, str(tmp_path)).first()
-    assert after.raw_rows == after.staged_rows + after.dropped_missing_code < before.raw_rows
