@@ -5,13 +5,12 @@ similarity of at least ``threshold``.  Put all shingles into one global order,
 frequent ones last.  Sets that overlap that much share at least one of the first
 few shingles in this order, their *prefix*.  So the join works on prefixes:
 
-1. Documents with equal sets form one class, and classes with equal prefixes and
-   sizes one group.  Only groups take part in the join.
-2. Prefixes are dealt out by shingle.  Each shingle gives the list of groups that
-   have it; equal lists are counted once, with their number of shingles.
-3. The number of prefix shingles that two groups share bounds their overlap from
-   above; pairs that can't reach the threshold go.  Lists expand to the classes
-   of their groups, and what is left is verified on the whole sets.
+1. Documents with equal sets form one class.  Only classes take part in the join.
+2. Prefixes are dealt out by shingle.  Each shingle gives the group of classes that
+   have it; equal groups are counted once, with their number of shingles.
+3. The number of prefix shingles that two classes share bounds their overlap from
+   above; pairs that can't reach the threshold go, the rest is verified on the
+   whole sets.
 
 Documents are reported by component, so a list of m similar documents must not
 become m * m pairs.  A first round only pairs each class with the one class that

@@ -5,8 +5,8 @@ of ``quipu.llm.repeats`` settle most places; what is left are regions around
 equal anchors whose surroundings differ.  Their suffixes, from the anchor on, are
 sorted and compared:
 
-* a run is sorted where it lies and sent front-coded: each suffix as the number
-  of bytes that it shares with the one before, and the rest;
+* suffixes are sorted in runs and front-coded: each as the number of bytes that it
+  shares with the one before, and the rest;
 * runs are merged by a loser tree that knows how much each waiting suffix shares
   with the last winner.  Of two suffixes the one that shares more comes first,
   without a look at their bytes; only a tie is decided by comparing, beyond what
@@ -122,7 +122,6 @@ def compare(part: pa.Table) -> pa.Table:
     symbols = [x.as_py() for x in part.column("symbols")]
     left = [s[:p - a] for s, a, p in zip(symbols, low.tolist(), place.tolist())]
     right = [s[p - a:] for s, a, p in zip(symbols, low.tolist(), place.tolist())]
-    # Runs as they arrived: each record batch was sorted and coded by itself.
     runs, begin = [], 0
     for batch in part.to_batches(max_chunksize=4096):
         order = sorted(range(begin, begin + len(batch)), key=lambda i: right[i])
