@@ -8,14 +8,14 @@ few shingles in this order, their *prefix*.  So the join works on prefixes:
 1. Documents with equal sets form one class.  Only classes take part in the join.
 2. Prefixes are dealt out by shingle.  Each shingle gives the group of classes that
    have it; equal groups are counted once, with their number of shingles.
-3. The number of prefix shingles that two classes share bounds their overlap from
-   above; pairs that can't reach the threshold go, the rest is verified on the
-   whole sets.
+3. The places of a common shingle in two prefixes bound the overlap from above;
+   pairs that can't reach the threshold go, the rest is verified on the whole sets.
 
 Documents are reported by component, so a list of m similar documents must not
-become m * m pairs.  A first round only pairs each class with the one class that
-it shares most with; the links found join most families at once.  A second round
-takes all remaining pairs whose classes are still apart, so no link is lost.
+become m * m pairs.  A first round only pairs each class with the head of one
+list.  Heads are typical classes, with few rare shingles, so the links found join
+most families at once.  A second round takes all remaining pairs whose classes
+are still apart, so no link is lost.
 
 Defined results: a document with fewer words than a shingle has one shingle of
 all its words; without words it has none and links with nothing.  A null key is
@@ -41,6 +41,9 @@ from quipu.session import ensure_checkpoint_dir
 FREQUENT = 1 << 19
 BUCKETS = 4  # for each shuffle partition
 SLOTS = 1 << 22
+PAIRS = 1 << 19  # compared at once
+
+_SHINGLE = np.uint64((1 << 48) - 1)
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -91,17 +94,29 @@ def _frequent(sets: DataFrame) -> np.ndarray:
     return rows.column("shingle").to_numpy()[::-1].astype(np.uint64)
 
 
-def _prefix(shingles: np.ndarray, size: int, frequent: np.ndarray, by_value: np.ndarray) -> np.ndarray:
-    if len(frequent):
-        at = np.searchsorted(frequent[by_value], shingles)
-        at[at == len(frequent)] = 0
-        rank = np.where(frequent[by_value[at]] == shingles, by_value[at] + 1, 0)
-        shingles = shingles[np.argsort(rank, kind="stable")]
-    return shingles[:size]
+def _prefix(shingles: np.ndarray, size: int, frequent: np.ndarray, by_value: np.ndarray) -> tuple[np.ndarray, int]:
+    """The first shingles in the global order, and the share (0 to 255) of frequent ones among them."""
+    if not len(frequent):
+        return shingles[:size], 0
+    at = np.searchsorted(frequent[by_value], shingles)
+    at[at == len(frequent)] = 0
+    rank = np.where(frequent[by_value[at]] == shingles, by_value[at] + 1, 0)
+    first = np.argsort(rank, kind="stable")[:size]
+    return shingles[first], int((rank[first] > 0).mean() * 255)
+
+
+# A prefix shingle on its way to its list.  The word holds the shingle's 48 bits
+# and, above them, how typical its class is.  Places from 65,535 on count as that.
+_ENTRY = np.dtype([("word", "<u8"), ("node", "<i8"), ("size", "<i4"), ("place", "<u2")])
+_LIST = "members array<long>, sizes array<int>, places array<int>, n long"
 
 
 def _lists(classes: DataFrame, threshold: int) -> DataFrame:
-    """Lists of groups with a common prefix shingle: (members, n), n shingles having just this list."""
+    """Lists of classes with a common prefix shingle, the most typical class first.
+
+    ``places`` tells where the shingle stands in each class's prefix and ``n``
+    how many shingles have just this list; of their places the first counts.
+    """
     spark = classes.sparkSession
     buckets = BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = spark.sparkContext.broadcast(_frequent(classes))
@@ -110,58 +125,113 @@ def _lists(classes: DataFrame, threshold: int) -> DataFrame:
         frequent = order.value
         by_value = np.argsort(frequent)
         for batch in batches:
-            tokens, owners = [], []
+            found = []
             rows = {node: (size, packed) for node, size, packed in zip(*(c.to_pylist() for c in batch.columns)) if size}
             for node, (size, packed) in rows.items():
-                prefix = _prefix(_unpack(packed), size - _needed(size, threshold) + 1, frequent, by_value)
-                tokens.append(prefix)
-                owners.append(np.full(len(prefix), node, np.int64))
-            if not tokens:
+                prefix, typical = _prefix(_unpack(packed), size - _needed(size, threshold) + 1, frequent, by_value)
+                entries = np.empty(len(prefix), _ENTRY)
+                entries["word"] = prefix | np.uint64(typical << 48)
+                entries["node"], entries["size"] = node, size
+                entries["place"] = np.minimum(np.arange(len(prefix)), 0xFFFF)
+                found.append(entries)
+            if not found:
                 continue
-            token, owner = np.concatenate(tokens), np.concatenate(owners)
-            bucket = (token % np.uint64(buckets)).astype(np.int64)
+            entries = np.concatenate(found)
+            bucket = (entries["word"] & _SHINGLE) % np.uint64(buckets)
             by_bucket = np.argsort(bucket, kind="stable")
-            token, owner = token[by_bucket].astype("<u8"), owner[by_bucket].astype("<i8")
-            cut = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1)).tolist()
+            entries = entries[by_bucket]
+            cut = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1).astype(np.uint64)).tolist()
             full = [k for k in range(buckets) if cut[k] < cut[k + 1]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(full, pa.int32()),
-                 pa.array([token[cut[k]:cut[k + 1]].tobytes() for k in full], pa.binary()),
-                 pa.array([owner[cut[k]:cut[k + 1]].tobytes() for k in full], pa.binary())],
-                ["bucket", "tokens", "owners"])
+                [pa.array(full, pa.int32()), pa.array([entries[cut[k]:cut[k + 1]].tobytes() for k in full], pa.binary())],
+                ["bucket", "entries"])
 
     def gather(part: pa.Table) -> pa.Table:
-        token = np.frombuffer(b"".join(part.column("tokens").to_pylist()), "<u8")
-        owner = np.frombuffer(b"".join(part.column("owners").to_pylist()), "<i8")
-        by_token = np.lexsort([owner, token])
-        token, owner = token[by_token], owner[by_token]
-        new = np.concatenate([[True], (token[1:] != token[:-1]) | (owner[1:] != owner[:-1])])
-        token, owner = token[new], owner[new]
+        entries = np.frombuffer(b"".join(part.column("entries").to_pylist()), _ENTRY)
+        token, typical = entries["word"] & _SHINGLE, (entries["word"] >> np.uint64(48)).astype(np.int64)
+        order = np.lexsort([entries["node"], -typical, token])
+        entries, token = entries[order], token[order]
+        # Copies of a class in other batches bring the same entries.
+        new = np.concatenate([[True], (token[1:] != token[:-1]) | (entries["node"][1:] != entries["node"][:-1])])
+        entries, token = entries[new], token[new]
         cut = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1], [True]]))
-        found: dict[bytes, int] = {}
-        for a, b in zip(cut[:-1].tolist(), cut[1:].tolist()):
-            if b - a > 1:
-                members = owner[a:b].tobytes()
-                found[members] = found.get(members, 0) + 1
-        return pa.table({"members": pa.array([np.frombuffer(m, "<i8") for m in found], pa.list_(pa.int64())),
-                         "n": pa.array(list(found.values()), pa.int64())})
-
-    return (classes.select("node", "size", "shingles").mapInArrow(deal, "bucket int, tokens binary, owners binary")
-            .groupBy("bucket").applyInArrow(gather, "members array<long>, n long"))
-
-
-def _possible(pairs: DataFrame, sizes: DataFrame, threshold: int) -> DataFrame:
-    """Pairs (a, b, n) that can still link, n being the prefix shingles they share."""
-    def rest(size):
-        return F.ceil(size * threshold / 100) - 1  # shingles after the prefix
-
-    a, b = (sizes.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}")) for x in "ab")
-    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    return (pairs.join(a, "a").join(b, "b")
-            .filter((small * 100 >= large * threshold)
-                    & ((F.col("n") + F.greatest(rest(F.col("size_a")), rest(F.col("size_b")))) * (100 + threshold)
-                       >= (F.col("size_a") + F.col("size_b")) * threshold))
-            .select("a", "b", "n"))
+        shared = np.flatnonzero(np.diff(cut) > 1)
+        found: dict[bytes, list] = {}
+        for a, b in zip(cut[shared].tolist(), cut[shared + 1].tolist()):
+            members, places = entries["node"][a:b], entries["place"][a:b].astype(np.int32)
+            known = found.setdefault(members.tobytes(), [members, entries["size"][a:b], places, 0])
+            known[2] = np.minimum(known[2], places)
+            known[3] += 1
+        columns = [*zip(*found.values())] or [[]] * 4
+        kinds = (pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.int64())
+        return pa.table({name: pa.array(column, kind) for name, column, kind in
+                         zip(("members", "sizes", "places", "n"), columns, kinds)})
+
+    return (classes.select("node", "size", "shingles").mapInArrow(deal, "bucket int, entries binary")
+            .groupBy("bucket").applyInArrow(gather, _LIST))
+
+
+def _largest(size, place, threshold: int):
+    """Size of the largest set that can link with one whose first common shingle stands at this place."""
+    return (size - place) * (100 + threshold) // threshold - size
+
+
+def _heads(lists: DataFrame, threshold: int) -> DataFrame:
+    """(a, b): each class with the one head of its lists that it shares most prefix shingles with."""
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, n = [], [], []
+            for members, sizes, places, times in zip(*batch.columns):
+                node, size, place = (np.asarray(x.values) for x in (members, sizes, places))
+                most = _largest(size.astype(np.int64), place, threshold)
+                fits = (size <= most[0]) & (size[0] <= most)
+                fits[0] = False
+                a.append(node[fits])
+                b.append(np.full(len(a[-1]), node[0]))
+                n.append(np.full(len(a[-1]), times.as_py()))
+            if a:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (a, b, n)], ["a", "b", "n"])
+
+    return (lists.mapInArrow(pair, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+            .groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
+
+
+def _apart(lists: DataFrame, joined: DataFrame, threshold: int) -> DataFrame:
+    """(a, b): all pairs of a list that are in different components and can link."""
+    members = (lists.withColumn("list", F.monotonically_increasing_id())
+               .select("list", F.explode(F.arrays_zip("members", "sizes", "places")).alias("m"))
+               .select("list", F.col("m.members").alias("node"), F.col("m.sizes").alias("size"), F.col("m.places").alias("place"))
+               .join(joined, "node").groupBy("list")
+               .agg(*[F.collect_list(F.struct("size", "node", "place", "component")).alias("m"),
+                      F.min("component").alias("low"), F.max("component").alias("high")])
+               .filter("low <> high"))
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for m in batch.column(0):
+                size, node, place, component = (np.asarray(x) for x in m.values.flatten())
+                order = np.argsort(size, kind="stable")
+                size, node, place, component = size[order].astype(np.int64), node[order], place[order], component[order]
+                most = _largest(size, place, threshold)
+                # Members of the greatest component only meet the others.
+                names, which, counts = np.unique(component, return_inverse=True, return_counts=True)
+                others = np.flatnonzero(which != np.argmax(counts))
+                low = np.searchsorted(size, -(-threshold * size[others] // 100))
+                many = np.maximum(np.searchsorted(size, most[others], "right") - low, 0)
+                total = np.cumsum(many)
+                start = 0
+                while start < len(others):
+                    # Some hundred thousand pairs at a time, or those of one member.
+                    end = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + PAIRS, "right")))
+                    k = many[start:end]
+                    x = np.repeat(others[start:end], k)
+                    y = np.repeat(low[start:end] - np.cumsum(k) + k, k) + np.arange(k.sum())
+                    fits = (size[x] <= most[y]) & (component[x] != component[y])
+                    x, y = node[x[fits]], node[y[fits]]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+                    start = end
+
+    return members.select("m").mapInArrow(pair, "a long, b long").distinct()
 
 
 def _needed_sets(classes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -234,26 +304,9 @@ def components(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int
     sizes = nodes.filter("size > 0").select("node", "size").distinct()
 
     lists = _lists(classes, threshold).checkpoint()
-    # First round: each class with the class that it shares most prefix shingles with.
-    with_head = lists.select(F.element_at("members", 1).alias("b"), F.explode("members").alias("a"), "n").filter("a <> b")
-    shared = _possible(with_head.groupBy("a", "b").agg(F.sum("n").alias("n")).withColumn("n", F.lit(1 << 40)), sizes, threshold)
-    best = (with_head.groupBy("a", "b").agg(F.sum("n").alias("n")).join(shared.select("a", "b"), ["a", "b"])
-            .groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b")))
-    links = _verify(best, classes, threshold).checkpoint()
+    links = _verify(_heads(lists, threshold), classes, threshold).checkpoint()
     joined = connected_components(sizes.select("node"), links, "node").checkpoint()
-
-    # Second round: all pairs of a list that are still apart.
-    numbered = lists.withColumn("list", F.monotonically_increasing_id())
-    apart = (numbered.select("list", "n", F.explode("members").alias("node")).join(joined.join(sizes, "node"), "node")
-             .groupBy("list").agg(F.first("n").alias("n"), F.collect_list(F.struct("component", "node", "size")).alias("m"),
-                                  F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low <> high").select("n", "m"))
-    pairs = (apart.select("n", "m", F.explode("m").alias("x"))
-             .select("n", "x", F.explode(F.filter("m", lambda y: (y["component"] != F.col("x.component"))
-                                                 & ((y["size"] > F.col("x.size")) | (y["size"] == F.col("x.size")) & (y["node"] > F.col("x.node")))
-                                                 & (F.col("x.size") * 100 >= y["size"] * threshold))).alias("y"))
-             .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.sum("n").alias("n")))
-    more = _verify(_possible(pairs, sizes, threshold), classes, threshold)
+    more = _verify(_apart(lists, joined, threshold), classes, threshold)
     labels = connected_components(sizes.select("node"), links.unionByName(more), "node")
     named = nodes.join(labels, "node", "left")
     least = named.groupBy("component").agg(F.min("key").alias("least"))
