@@ -68,7 +68,7 @@ def load_mart(spark: SparkSession, rows: DataFrame, root: str,
         built_rows = _table_rows(built)
         if report is None:
             report = integrity_report(built, built_rows)
-        bad = report.filter(F.col("violations") > 0).limit(20).collect()
+        bad = report.filter(F.col("violations") > 0).collect()
         if bad:
             raise ValidationError("mart not published: " + ", ".join(
                 f"{r['table_name']}.{r['column_name']} {r['rule']}={r['violations']}" for r in bad))

@@ -12,10 +12,8 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from quipu.functions.dates import parse_dayfirst
@@ -92,52 +90,40 @@ def run_dedup(spark: SparkSession, folder: str, schema: StructType, out: str,
 
 
 # -------------------------------------------------------------- late rows
-LATE_STATE = "last_row long, max_day long, rows long, late long, max_lag long"
-LATE_OUT = "src_file long, rows long, late long, max_lag_days int"
-
-
-def _late_rows_state(key, batches, state):
-    """Per workbook: rows seen, rows registered before an earlier row's date,
-    and the largest shortfall.  Rows arrive in src_row order; copies of a row
-    already seen are skipped."""
-    if state.exists:
-        last_row, max_day, n_rows, n_late, max_lag = state.get
-    else:
-        last_row, max_day, n_rows, n_late, max_lag = -1, None, 0, 0, None
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf[pdf["src_row"] > last_row].drop_duplicates("src_row").sort_values("src_row")
-    if len(pdf):
-        day = pdf["day"].astype("float64")
-        # Invalid dates neither count nor raise the maximum: carry it over them.
-        running = day.cummax().ffill()
-        before = running.shift(1)
-        if max_day is not None:
-            before = before.fillna(float(max_day)).clip(lower=float(max_day))
-        late = day < before
-        n_rows += len(pdf)
-        n_late += int(late.sum())
-        if late.any():
-            lag = float((before - day)[late].max())
-            max_lag = int(lag) if max_lag is None else max(max_lag, int(lag))
-        top = running.max()
-        if pd.notna(top):
-            max_day = int(top) if max_day is None else max(max_day, int(top))
-        last_row = int(pdf["src_row"].max())
-    state.update((last_row, max_day, n_rows, n_late, max_lag))
-    yield pd.DataFrame({"src_file": [key[0]], "rows": [n_rows], "late": [n_late],
-                        "max_lag_days": [max_lag]}).astype({"max_lag_days": "Int32"})
-
-
-def late_rows(rows: DataFrame) -> DataFrame:
-    days = F.datediff(parse_dayfirst("registered_on"), F.lit("1970-01-01").cast("date"))
-    keyed = rows.select("src_file", "src_row", days.cast("bigint").alias("day"))
-    return keyed.groupBy("src_file").applyInPandasWithState(
-        _late_rows_state, outputStructType=LATE_OUT, stateStructType=LATE_STATE,
-        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
+BLOCK_ROWS = 1 << 16  # positions of a workbook that one task looks at together
+
+
+def row_days(rows: DataFrame) -> DataFrame:
+    """Position and registration day of each row; null for an invalid date."""
+    return rows.select("src_file", "src_row", parse_dayfirst("registered_on").alias("day"))
+
+
+def late_rows(days: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Per workbook: its rows, those registered before an earlier row's date,
+    and the largest shortfall in days.  Copies of a row count once.
+
+    The latest date so far is found inside blocks of positions, each starting
+    from the latest date of the blocks before it, so a long workbook is spread
+    over many tasks."""
+    once = days.groupBy("src_file", "src_row").agg(F.max("day").alias("day")) \
+        .withColumn("block", F.floor(F.col("src_row") / block_rows))
+    earlier = Window.partitionBy("src_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (once.groupBy("src_file", "block").agg(F.max("day").alias("day"))
+              .select("src_file", "block", F.max("day").over(earlier).alias("before_block")))
+    inside = Window.partitionBy("src_file", "block").orderBy("src_row").rowsBetween(Window.unboundedPreceding, -1)
+    lag = F.datediff(F.greatest("before_block", "before"), "day")  # greatest() skips nulls
+    return (once.withColumn("before", F.max("day").over(inside))
+            .join(blocks.withColumnRenamed("src_file", "file"),
+                  F.col("src_file").eqNullSafe(F.col("file")) & once["block"].eqNullSafe(blocks["block"]))
+            .withColumn("lag", F.when(lag > 0, lag))
+            .groupBy("src_file").agg(F.count(F.lit(1)).alias("rows"), F.count("lag").alias("late"),
+                                     F.max("lag").alias("max_lag_days")))
 
 
 def run_late_rows(spark: SparkSession, folder: str, schema: StructType, out: str,
                   checkpoint: str, file_pattern: str = "*.parquet") -> DataFrame:
-    stream = late_rows(row_stream(spark, folder, schema, file_pattern))
-    _run(stream.writeStream.outputMode("update").foreachBatch(_batch_folders(out)), checkpoint)
-    return latest_per_key(spark, out, ["src_file"])
+    """Store the days of arriving rows, then compare them in workbook order,
+    whatever the order in which they came."""
+    stream = row_days(row_stream(spark, folder, schema, file_pattern))
+    _run(stream.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    return late_rows(spark.read.schema(stream.schema).parquet(out))

@@ -6,7 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from quipu.streaming.rows import run_dedup, run_late_rows, run_running_totals
+from quipu.streaming.rows import late_rows, row_days, run_dedup, run_late_rows, run_running_totals
 from tests import expected as E
 
 
@@ -97,6 +97,20 @@ def test_late_rows_match_brute_force(spark, raw):
     assert got == expected
 
 
+def test_late_rows_in_any_order_of_delivery(spark):
+    # Made-up rows: the second half of the workbook comes first.
+    days = ["05/03/2020", "01/03/2020", "not a date", "09/03/2020", "02/03/2020", "09/03/2020"]
+    rows = [(1, i, day) for i, day in enumerate(days)]
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder, out, ckpt = (os.path.join(base, x) for x in ("in", "out", "ckpt"))
+    for part in (rows[3:], rows[:3] + rows[:1]):
+        df = spark.createDataFrame(part, "src_file long, src_row long, registered_on string")
+        df.write.mode("append").parquet(folder)
+        got = run_late_rows(spark, folder, df.schema, out, ckpt)
+    assert [tuple(r) for r in got.collect()] == [(1, 6, 2, 7)]
+    assert [tuple(r) for r in late_rows(row_days(df.sparkSession.read.parquet(folder)), 2).collect()] == [(1, 6, 2, 7)]
+
+
 def _drop_last_commit(checkpoint):
     """Simulate a run that died after writing a batch but before committing
     it: remove the newest commit entry of the checkpoint."""
