@@ -109,7 +109,8 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
         distinct, which = np.unique(words, return_inverse=True)
         total = np.zeros(len(distinct), np.int64)
         np.add.at(total, which, counts)
-        top = np.argsort(-total, kind="stable")[:FREQUENT]
+        # Words are dealt out evenly, so each bucket has about its share of the common ones.
+        top = np.argsort(-total, kind="stable")[:COMMON // many + 8]
         return pa.table({"bucket": part.column("bucket").slice(0, 1), "words": pa.array([distinct.tobytes()], pa.binary()),
                          "counts": pa.array([total.tobytes()], pa.binary()), "n": [int(total.sum())],
                          "distinct": [len(distinct)],
