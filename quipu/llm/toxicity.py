@@ -253,7 +253,8 @@ def train(texts: list[str], toxic: list[int], share: float | None = None,
     if not against:
         return Model(np.zeros(LETTERS ** 3, np.float32), 0.0, (np.zeros(1), np.array([share])))
     accused = sorted(against, key=lambda w: (-against[w], w))[:3000]
-    clean = sorted(set().union(*(found for i, found in sentences if not label[i])) - set(against))
+    # Without other harmless words, one too short for a subsequence tells where they lie.
+    clean = sorted(set().union(*(found for i, found in sentences if not label[i])) - set(against)) or ["a"]
     order = np.random.default_rng(7).permutation(len(clean))
     innocent = [clean[i] for i in order[:4000]]
     model = None
