@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quipu.llm.batches import add_columns
+from quipu.llm.similarity import shingle_sets
 
 LETTERS = 40  # codes: 1-26 for a-z, the others share 27-39, 0 ends a word
 SPAN = 6      # letters that a subsequence of three may spread over
@@ -44,6 +45,7 @@ TRAINING_TEXTS = 1500
 TRAINING_CHARS = 100_000
 LANDMARKS = 160
 SURE = 4.0  # standard deviations of evidence that make a word a toxic example
+SKETCH = 64  # five-word runs that a text is compared with others by
 
 _SKIP = 255
 _SENTENCE = re.compile(r"[.!?\n]+")
@@ -214,25 +216,45 @@ def _stems(word: str) -> set[str]:
     return {word, *(f"{word[:n]}-" for n in (4, 5, 6) if len(word) > n)}
 
 
-def _accused(sentences: list[tuple[int, set[str]]], toxic: np.ndarray) -> dict[str, int]:
+def _originals(texts: list[str], toxic: np.ndarray) -> np.ndarray:
+    """For each text the first one with its label that it is a near copy of, or itself.
+
+    Near copies share two thirds of their five-word runs, judged by the least
+    hash in each of some slots.
+    """
+    unused = np.iinfo(np.uint64).max
+    least = np.full((len(texts), SKETCH), unused)
+    for row, runs in zip(least, shingle_sets(pa.array([t or "" for t in texts], pa.large_string()), 5)):
+        np.minimum.at(row, (runs % np.uint64(SKETCH)).astype(np.int64), runs)
+    original = np.full(len(texts), -1)
+    for i in range(len(texts)):
+        if original[i] < 0:
+            left = np.flatnonzero((original < 0) & (toxic == toxic[i]))
+            used = (least[left] != unused) | (least[i] != unused)
+            same = used & (least[left] == least[i])
+            original[left[3 * same.sum(axis=1) >= 2 * used.sum(axis=1)]] = i
+    return original
+
+
+def _accused(sentences: list[tuple[int, set[str]]], toxic: np.ndarray, original: np.ndarray) -> dict[str, int]:
     """Words that make toxic sentences toxic, and in how many sentences they do.
 
     A word is as suspicious as the most telling of its beginnings, so rare
     forms of a common stem count as well.  In each toxic sentence the worst
-    word stands accused, if the evidence against it is sure.
+    word stands accused, if the evidence against it is sure.  A text and its
+    near copies are evidence once, so copies of a mislabelled text prove nothing.
     """
-    stems: list[set[str]] = [set() for _ in toxic]
+    firsts, number = np.unique(original, return_inverse=True)
+    stems: list[set[str]] = [set() for _ in firsts]
     for i, found in sentences:
         for word in found:
-            stems[i] |= _stems(word)
-    evidence = _evidence(stems, toxic)
-    # Copies of one mislabelled text look like some evidence, but not like the best.
-    least = max(SURE, max(evidence.values(), default=0.0) / 3)
+            stems[number[i]] |= _stems(word)
+    evidence = _evidence(stems, toxic[firsts])
     worst: dict[str, int] = {}
     for i, found in sentences:
         if toxic[i] and found:
             sure, word = max((max(evidence[s] for s in _stems(w)), w) for w in found)
-            if sure >= least:
+            if sure >= SURE:
                 worst[word] = worst.get(word, 0) + 1
     return worst
 
@@ -249,7 +271,11 @@ def train(texts: list[str], toxic: list[int], share: float | None = None,
     share = sampled if share is None else share
     sentences = [(i, {w for w in (_BARE.sub("", w) for w in s.lower().split()) if len(w) > 2})
                  for i, text in enumerate(texts) for s in _SENTENCE.split(text or "")]
-    against = _accused(sentences, label) if 0 < sampled < 1 else {}
+    against = {}
+    if 0 < sampled < 1:
+        # Where too few texts differ to be sure of any word, every copy counts.
+        against = _accused(sentences, label, _originals(texts, label)) or \
+            _accused(sentences, label, np.arange(len(texts)))
     if not against:
         return Model(np.zeros(LETTERS ** 3, np.float32), 0.0, (np.zeros(1), np.array([share])))
     accused = sorted(against, key=lambda w: (-against[w], w))[:3000]

@@ -30,6 +30,18 @@ def test_finds_the_insult_with_gaps_and_extra_letters(word):
     assert max(model.scores(["a good day", "", "é 5"])) < 0.3
 
 
+def test_learns_a_rare_insult_beside_a_common_one_but_not_copies_of_a_mislabelled_text():
+    r = random.Random(9)
+    plain = lambda n: ["".join(r.choice("abcdefghilmnoprstu") for _ in range(r.randrange(2, 9))) for _ in range(n)]
+    texts = [" ".join(plain(12)) for _ in range(400)]
+    texts += [" ".join([*plain(6), "moron" if i < 25 else "idiot", *plain(6)]) for i in range(400)]
+    story = " ".join([*plain(15), "zucchini", *plain(15)])
+    texts += [f"{story} {r.choice(plain(9))}" for _ in range(40)]
+    model = toxicity.train(texts, [0] * 400 + [1] * 440)
+    rare, common, copied = model.scores(["such a moron", "such an idiot", "fresh zucchini"])
+    assert min(rare, common) > 0.5 > copied
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (1, None), (2, ""), (None, "such an idiot"), (3, "x " * 300_000)],
                                  "doc_id long, text string").selectExpr("*", "0 as Toxicity_2")
