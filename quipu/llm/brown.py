@@ -5,15 +5,17 @@ the word within its class.  Classes are few, so their transitions are well known
 even where two words never met.
 
 * **Counts.**  Every word of the training texts is counted, dealt out by hash.
-* **Types.**  Frequent words are clustered as they are; all others by how they end,
-  which tells languages and word forms apart.  The number of types is fixed, so
-  their table of neighbours has a proven size, whatever the corpus.
+* **Types.**  To find the classes, frequent words are types as they are, all others
+  by how they end.  The number of types is fixed, so their table of neighbours has
+  a proven size, whatever the corpus.
 * **Exchange clustering.**  Each type moves to the class that makes the training
   text most likely, given the classes of the rest, until few move.
-* **Scores.**  Transitions need only the types, which are broadcast.  How frequent a
-  word is within its class needs its count.  A fixed number of common words is
-  broadcast with counts; the others meet theirs by hash, packed per document, and
-  send back sums.
+* **All other words.**  The classes before and after each remaining word are summed,
+  and the word joins the class that suits them best.  Only words that training has
+  not met keep the class of their ending.
+* **Scores.**  A fixed number of common words is broadcast with counts and classes.
+  The others meet theirs by hash, packed per document, and send back sums, and their
+  classes where two of them are neighbours.
 
 Words are runs without white space, capitals lowered; each text has one end,
 which counts as a word.
@@ -37,13 +39,27 @@ from quipu.llm.words import SPACED, find_words, mix, passes, utf8
 from quipu.session import ensure_checkpoint_dir
 
 FREQUENT = 1500   # words that are types of their own
-COMMON = 1 << 16  # words whose counts are broadcast
+COMMON = 1 << 16  # words whose counts and classes are broadcast
 ENDINGS = 512     # types of all other words
 CLASSES = 48
 ROUNDS = 12
+HELD = 1 << 22    # neighbours that a task adds up before it sends them
 
 END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text
 
+# The lowest bits of a word's hash give way to the class of a neighbour, with _AFTER for a following one.
+_SLOTS = 128
+_AFTER = 64
+_WORD = ~np.uint64(_SLOTS - 1)
+
+_OTHER = 255  # in place of the class of a neighbour that has to be looked up as well
+_RARE = np.dtype([("word", "<u8"), ("text", "<i4"), ("place", "<i4"), ("before", "u1"), ("after", "u1"), ("ending", "u1")])
+_PLACED = np.dtype([("place", "<i4"), ("label", "u1")])
+
+
+def _bucket(words: np.ndarray, many: int) -> np.ndarray:
+    return (mix(words & _WORD) % np.uint64(many)).astype(np.int64)
+
 
 def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """(first text, word hashes with ends, their endings, where each text begins)."""
@@ -93,7 +109,7 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
             if not found:
                 continue
             words, counts = np.unique(np.concatenate(found), return_counts=True)
-            bucket = (mix(words) % np.uint64(many)).astype(np.int64)
+            bucket = _bucket(words, many)
             order = np.argsort(bucket, kind="stable")
             words, counts = words[order].astype("<u8"), counts[order].astype("<i8")
             cut = np.searchsorted(bucket[order], np.arange(many + 1)).tolist()
@@ -110,7 +126,7 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
         total = np.zeros(len(distinct), np.int64)
         np.add.at(total, which, counts)
         # Words are dealt out evenly, so each bucket has about its share of the common ones.
-        top = np.argsort(-total, kind="stable")[:COMMON // many + 8]
+        top = np.argsort(np.where(distinct == END, -np.inf, -total), kind="stable")[:COMMON // many + 8]
         return pa.table({"bucket": part.column("bucket").slice(0, 1), "words": pa.array([distinct.tobytes()], pa.binary()),
                          "counts": pa.array([total.tobytes()], pa.binary()), "n": [int(total.sum())],
                          "distinct": [len(distinct)],
@@ -148,6 +164,13 @@ def neighbours(docs: DataFrame, text: str, types: Types) -> np.ndarray:
     return table
 
 
+def _gains(right: np.ndarray, left: np.ndarray, joint: np.ndarray) -> np.ndarray:
+    """How well each class suits words with these classes after and before them."""
+    after = np.log(joint / joint.sum(axis=1, keepdims=True))
+    before = np.log(joint / joint.sum(axis=0))
+    return right @ after.T + left @ before
+
+
 def exchange(table: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) -> np.ndarray:
     """The class of each type.
 
@@ -164,59 +187,166 @@ def exchange(table: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) ->
         member = np.zeros((size, classes))
         member[np.arange(size), label] = 1
         right, left = table @ member, table.T @ member      # classes after and before each type
-        joint = member.T @ right + 0.1                      # class to class
-        after = np.log(joint / joint.sum(axis=1, keepdims=True))
-        before = np.log(joint / joint.sum(axis=0))
-        gain = right @ after.T + left @ before
-        best = np.argmax(gain, axis=1)
+        best = np.argmax(_gains(right, left, member.T @ right + 0.1), axis=1)
         moves = (best != label) & ((np.arange(size) + turn) % 2 == 0) & (total > 0)
         label[moves] = best[moves]
     return label
 
 
+def classify(docs: DataFrame, text: str, counted: DataFrame, types: Types, label: np.ndarray,
+             joint: np.ndarray, common: np.ndarray) -> DataFrame:
+    """Add the class of each counted word: that of its type if frequent, else the one that suits its neighbours.
+
+    ``common_at`` and ``common_labels`` repeat the classes of the words in ``common``.
+    """
+    many = buckets(docs)
+    frequent = len(types.frequent)
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(word and class of a neighbour, how often), added up as far as memory allows."""
+        start = label[types.of(np.array([END]), np.zeros(1, np.int64))]
+        held, size = [], 0
+
+        def add_up():
+            keys, n = (np.concatenate(x) for x in zip(*held))
+            order = np.argsort(keys, kind="stable")
+            keys, n = keys[order], n[order]
+            new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            return keys[new], np.add.reduceat(n, new)
+
+        def send(keys, n):
+            bucket = _bucket(keys, many)
+            order = np.argsort(bucket, kind="stable")
+            keys, n = keys[order].astype("<u8"), n[order].astype("<i8")
+            cut = np.searchsorted(bucket[order], np.arange(many + 1)).tolist()
+            full = [k for k in range(many) if cut[k] < cut[k + 1]]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(full, pa.int32()), pa.array([keys[cut[k]:cut[k + 1]].tobytes() for k in full], pa.binary()),
+                 pa.array([n[cut[k]:cut[k + 1]].tobytes() for k in full], pa.binary())], ["bucket", "keys", "n"])
+
+        for batch in batches:
+            for _, hashes, endings, _ in _words(batch.column(0)):
+                kind = types.of(hashes, endings)
+                own = label[kind].astype(np.uint64)
+                # The end of a text is a frequent word, so a word always follows.
+                at = np.flatnonzero(kind >= frequent)
+                before = np.concatenate([start.astype(np.uint64), own[:-1]])[at]
+                word = hashes[at] & _WORD
+                keys, n = np.unique(np.concatenate([word | before, word | (own[at + 1] + np.uint64(_AFTER))]), return_counts=True)
+                if len(keys):
+                    held.append((keys, n))
+                    size += len(keys)
+                if size > HELD:
+                    held = [add_up()]
+                    size = len(held[0][0])
+                    if size > HELD // 2:
+                        yield send(*held[0])
+                        held, size = [], 0
+        if held:
+            yield send(*add_up())
+
+    def choose(key, left: pa.Table, right: pa.Table) -> pa.Table:
+        words = np.frombuffer(right.column("words")[0].as_py(), "<u8")
+        keys = np.frombuffer(b"".join(left.column("keys").to_pylist()), "<u8")
+        n = np.frombuffer(b"".join(left.column("n").to_pylist()), "<i8")
+        order = np.argsort(keys, kind="stable")
+        keys, n = keys[order], n[order]
+        kind = types.of(words, np.zeros(len(words), np.int64))
+        found = label[kind]
+        for a in range(0, len(words), 10_000):
+            part = words[a:a + 10_000] & _WORD
+            low, high = np.searchsorted(keys, part[0]), np.searchsorted(keys, part[-1] + np.uint64(_SLOTS - 1), "right")
+            at = np.searchsorted(part, keys[low:high] & _WORD) * _SLOTS + (keys[low:high] % np.uint64(_SLOTS)).astype(np.int64)
+            sides = np.bincount(at, n[low:high], len(part) * _SLOTS).reshape(-1, _SLOTS)
+            best = np.argmax(_gains(sides[:, _AFTER:_AFTER + CLASSES], sides[:, :CLASSES], joint), axis=1)
+            rest = kind[a:a + 10_000] >= frequent
+            found[a:a + 10_000][rest] = best[rest]
+        at = np.flatnonzero(np.isin(words, common))
+        return pa.table({
+            "bucket": right.column("bucket"), "words": right.column("words"), "counts": right.column("counts"),
+            "labels": pa.array([found.astype("u1").tobytes()], pa.binary()),
+            "common_at": pa.array([np.searchsorted(common, words[at]).tolist()], pa.list_(pa.int64())),
+            "common_labels": pa.array([found[at].tolist()], pa.list_(pa.int64()))})
+
+    return (docs.select(text).mapInArrow(near, "bucket int, keys binary, n binary").groupBy("bucket")
+            .cogroup(counted.select("bucket", "words", "counts").groupBy("bucket"))
+            .applyInArrow(choose, "bucket int, words binary, counts binary, labels binary, "
+                                  "common_at array<long>, common_labels array<long>"))
+
+
 @dataclass
 class Model:
     types: Types
-    label: np.ndarray        # class of each type
-    transitions: np.ndarray  # log10 chance of a class after another
-    within: np.ndarray       # log10 of what the counts of a class's words add up to
-    common: np.ndarray       # sorted hashes of common words
-    counts: np.ndarray       # and how often they occur
+    label: np.ndarray          # class of each type
+    transitions: np.ndarray    # log10 chance of a class after another
+    within: np.ndarray         # log10 of what the counts of a class's words add up to
+    common: np.ndarray         # sorted hashes of common words
+    counts: np.ndarray         # how often they occur
+    common_label: np.ndarray   # and their classes
     total: int
     distinct: int
 
-    def count(self, hashes: np.ndarray) -> np.ndarray:
-        """Counts of the common words among these, 0 for the others."""
+    def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Classes and counts of the common words among these; the others get the class of their ending and 0."""
+        label = self.label[self.types.of(hashes, endings)]
         if not len(self.common):
-            return np.zeros(len(hashes), np.int64)
+            return label, np.zeros(len(hashes), np.int64)
         at = np.searchsorted(self.common, hashes)
         at[at == len(self.common)] = 0
-        return np.where(self.common[at] == hashes, self.counts[at], 0)
+        there = self.common[at] == hashes
+        return np.where(there, self.common_label[at], label), np.where(there, self.counts[at], 0)
+
+    @property
+    def start(self) -> np.ndarray:
+        """The class that a text begins after."""
+        return self.look_up(np.array([END]), np.zeros(1, np.int64))[0]
+
+
+def follow(docs: DataFrame, text: str, model: Model) -> np.ndarray:
+    """How often each class follows each other in the training texts, as far as the broadcast words tell."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            for _, hashes, endings, _ in _words(batch.column(0)):
+                now = model.look_up(hashes, endings)[0]
+                table += np.bincount(np.concatenate([model.start, now[:-1]]) * CLASSES + now, minlength=len(table))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(table))), pa.array(table)], ["pair", "n"])
+
+    table = np.zeros(CLASSES * CLASSES)
+    for pair, n in docs.select(text).mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
+        table[pair] = n
+    return table.reshape(CLASSES, CLASSES)
 
 
 def train(docs: DataFrame, text: str = "text") -> tuple[Model, DataFrame]:
-    """Fit the model; also return the counted words, which scoring needs."""
+    """Fit the model; also return the counted words with their classes, which scoring needs."""
     ensure_checkpoint_dir(docs.sparkSession)
     counted = count_words(docs, text).checkpoint()
     total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     top = (counted.select(F.explode("top").alias("t")).select("t.*")
-           .orderBy(F.desc("n"), "word").limit(COMMON).toArrow())
+           .orderBy(F.col("word") != int(END.astype(np.int64)), F.desc("n"), "word").limit(COMMON).toArrow())
     common, counts = top.column("word").to_numpy().astype(np.uint64), top.column("n").to_numpy()
-    types = Types(np.sort(common[np.argsort(-counts, kind="stable")[:FREQUENT]]))
+    types = Types(np.union1d(common[np.argsort(-counts, kind="stable")[:FREQUENT]], [END]))
     by_hash = np.argsort(common)
+    common, counts = common[by_hash], counts[by_hash]
     table = neighbours(docs, text, types)
     label = exchange(table)
     member = np.zeros((types.size, CLASSES))
     member[np.arange(types.size), label] = 1
-    joint = member.T @ table @ member
+    classified = classify(docs, text, counted, types, label, member.T @ table @ member + 0.1, common).checkpoint()
+    common_label = np.zeros(len(common), np.int64)
+    for at, found in classified.select("common_at", "common_labels").toLocalIterator():
+        common_label[at] = found
+    model = Model(types, label, np.zeros(0), np.zeros(0), common, counts, common_label, int(total), int(distinct))
+    joint = follow(docs, text, model)
     # Classes never seen next to each other share what the class frequencies suggest.
     usual = (joint.sum(axis=0) + 1) / (joint.sum() + CLASSES)
-    transitions = np.log10((joint + 5 * usual) / (joint.sum(axis=1, keepdims=True) + 5))
+    model.transitions = np.log10((joint + 5 * usual) / (joint.sum(axis=1, keepdims=True) + 5))
     # Each class also expects new words, in proportion to the words of rare types in it.
     rare = np.concatenate([np.zeros(len(types.frequent)), table.sum(axis=0)[len(types.frequent):]])
     share = np.bincount(label, rare, CLASSES) / max(rare.sum(), 1)
-    within = np.log10(joint.sum(axis=0) + (distinct + 1) * share + 1)
-    return Model(types, label, transitions, within, common[by_hash], counts[by_hash], int(total), int(distinct)), counted
+    model.within = np.log10(joint.sum(axis=0) + (distinct + 1) * share + 1)
+    return model, classified.select("bucket", "words", "counts", "labels")
 
 
 def score(docs: DataFrame, model: Model, counted: DataFrame, text: str = "text") -> DataFrame:
@@ -231,40 +361,44 @@ def score(docs: DataFrame, model: Model, counted: DataFrame, text: str = "text")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     known = docs.select(F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("_owner"), text)
 
+    def read(texts: pa.Array):
+        """(first text, word hashes, classes, counts, which of both are final, where each text begins)."""
+        for row, hashes, endings, first in _words(texts):
+            label, count = shared.value.look_up(hashes, endings)
+            yield row, hashes, label, count, (count > 0) | (hashes == END), first
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """All that a text's score needs but the counts of rare words."""
+        """All that a text's score needs but what depends on its rare words."""
         m = shared.value
-        start = m.label[m.types.of(np.array([END]), np.zeros(1, np.int64))]
         for batch in batches:
             owners = batch.column(0).to_numpy()
-            for row, hashes, endings, first in _words(batch.column(1)):
-                label, count = m.label[m.types.of(hashes, endings)], m.count(hashes)
-                before = np.concatenate([start, label[:-1]])
+            for row, _, label, count, common, first in read(batch.column(1)):
+                before = np.concatenate([m.start, label[:-1]])
+                both = common & np.concatenate([[True], common[:-1]])
                 sums = [np.concatenate([[0], np.cumsum(x)])[first] for x in
-                        (m.transitions[before, label] - m.within[label], np.log10(count + 1), count > 0)]
+                        (both * m.transitions[before, label] - common * m.within[label], np.log10(count + 1), count > 0)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(owners[row:row + len(first) - 1]), *(pa.array(np.diff(x)) for x in (first, *sums))],
-                    ["_owner", "n", "part", "common_logs", "common_seen"])
+                    ["_owner", "n", "common_part", "common_logs", "common_seen"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The rare words of the texts, each once for a text with how often it is there."""
+        """The rare words of the texts and the classes next to them."""
         m = shared.value
         for batch in batches:
             owners = batch.column(0).to_numpy()
-            for row, hashes, _, first in _words(batch.column(1)):
-                sizes = np.diff(first)
-                text_of = np.repeat(np.arange(len(sizes)), sizes)
-                rare = m.count(hashes) == 0
-                hashes, text_of = hashes[rare], text_of[rare]
-                if not len(hashes):
+            for row, hashes, label, _, common, first in read(batch.column(1)):
+                at = np.flatnonzero(~common)  # never the last word, which is an end
+                if not len(at):
                     continue
-                order = np.lexsort([hashes, text_of])
-                hashes, text_of = hashes[order], text_of[order]
-                new = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (text_of[1:] != text_of[:-1])]))
-                packed = np.empty(len(new), [("word", "<u8"), ("text", "<i4"), ("n", "<i4")])
-                packed["word"], packed["text"] = hashes[new], text_of[new]
-                packed["n"] = np.diff(np.append(new, len(hashes)))
-                bucket = (mix(packed["word"]) % np.uint64(many)).astype(np.int64)
+                sizes = np.diff(first)
+                known = np.where(common, label, _OTHER)
+                packed = np.empty(len(at), _RARE)
+                packed["word"], packed["ending"] = hashes[at], label[at]
+                packed["text"] = np.repeat(np.arange(len(sizes)), sizes)[at]
+                packed["before"], packed["after"] = np.concatenate([m.start, known[:-1]])[at], known[at + 1]
+                alone = (packed["before"] != _OTHER) & (packed["after"] != _OTHER)
+                packed["place"] = np.where(alone, -1, at - first[packed["text"]])
+                bucket = _bucket(packed["word"], many)
                 order = np.argsort(bucket, kind="stable")
                 cut = np.searchsorted(bucket[order], np.arange(many + 1)).tolist()
                 packed = packed[order]
@@ -275,38 +409,63 @@ def score(docs: DataFrame, model: Model, counted: DataFrame, text: str = "text")
                      pa.array([packed[cut[k]:cut[k + 1]].tobytes() for k in full], pa.binary())],
                     ["bucket", "owners", "found"])
 
+    sums = "_owner long, logs double, seen long, part double"
+
     def look_up(key, left: pa.Table, right: pa.Table) -> pa.Table:
-        words = np.frombuffer(right.column("words")[0].as_py(), "<u8") if len(right) else np.zeros(0, np.uint64)
-        counts = np.frombuffer(right.column("counts")[0].as_py(), "<i8") if len(right) else np.zeros(0, np.int64)
-        owner, logs, seen = [], [], []
+        m = shared.value
+        words, counts, labels = (np.frombuffer(right.column(name)[0].as_py() if len(right) else b"", kind)
+                                 for name, kind in (("words", "<u8"), ("counts", "<i8"), ("labels", "u1")))
+        tables = []
         for owners, found in zip(left.column("owners"), left.column("found")):
-            found = np.frombuffer(found.as_py(), [("word", "<u8"), ("text", "<i4"), ("n", "<i4")])
-            count = np.zeros(len(found), np.int64)
+            found, ids = np.frombuffer(found.as_py(), _RARE), np.frombuffer(owners.as_py(), "<i8")
+            count, label = np.zeros(len(found), np.int64), found["ending"]
             if len(words):
                 at = np.searchsorted(words, found["word"])
                 at[at == len(words)] = 0
-                count = np.where(words[at] == found["word"], counts[at], 0)
-            ids = np.frombuffer(owners.as_py(), "<i8")
-            logs.append(np.bincount(found["text"], np.log10(count + 1) * found["n"], len(ids)))
-            seen.append(np.bincount(found["text"], found["n"] * (count > 0), len(ids)))
-            owner.append(ids)
-        if not owner:
-            return pa.table({"_owner": pa.array([], pa.int64()), "logs": pa.array([], pa.float64()), "seen": pa.array([], pa.int64())})
-        owner, logs, seen = map(np.concatenate, (owner, logs, seen))
-        there = seen + logs > 0  # texts without known words here add nothing
-        owner, logs, seen = owner[there], logs[there], seen[there]
+                there = words[at] == found["word"]
+                count, label = np.where(there, counts[at], 0), np.where(there, labels[at], label)
+            before, after = found["before"], found["after"]
+            part = (np.where(before == _OTHER, 0, m.transitions[before % _OTHER, label])
+                    + np.where(after == _OTHER, 0, m.transitions[label, after % _OTHER]) - m.within[label])
+            logs, seen, part = (np.bincount(found["text"], x, len(ids)) for x in (np.log10(count + 1), count > 0, part))
+            open_ = found["place"] >= 0
+            placed = np.empty(int(open_.sum()), _PLACED)
+            placed["place"], placed["label"] = found["place"][open_], label[open_]
+            cut = np.searchsorted(found["text"][open_], np.arange(len(ids) + 1)) * _PLACED.itemsize
+            placed = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(cut.astype("<i4").tobytes()),
+                                                                   pa.py_buffer(placed.tobytes())])
+            tables.append(pa.table({"_owner": ids, "logs": logs, "seen": seen.astype(np.int64), "part": part, "placed": placed})
+                          .take(np.unique(found["text"])))
+        if not tables:
+            return pa.table({"_owner": pa.array([], pa.int64()), "logs": pa.array([], pa.float64()), "seen": pa.array([], pa.int64()),
+                             "part": pa.array([], pa.float64()), "placed": pa.array([], pa.binary())})
         # Copies of a text come with equal sums.
-        ids, at = np.unique(owner, return_index=True)
-        return pa.table({"_owner": ids, "logs": logs[at], "seen": seen[at].astype(np.int64)})
+        every = pa.concat_tables(tables)
+        return every.take(np.unique(every.column("_owner").to_numpy(), return_index=True)[1])
 
-    logs = (known.mapInArrow(deal, "bucket int, owners binary, found binary").groupBy("bucket")
-            .cogroup(counted.select("bucket", "words", "counts").groupBy("bucket"))
-            .applyInArrow(look_up, "_owner long, logs double, seen long")
-            .groupBy("_owner").agg(F.sum("logs").alias("logs"), F.sum("seen").alias("seen")))
-    parts = (known.mapInArrow(add_up, "_owner long, n long, part double, common_logs double, common_seen long")
-             .dropDuplicates(["_owner"]).join(logs, "_owner", "left")
-             .withColumns({"logs": F.col("common_logs") + F.coalesce("logs", F.lit(0.0)),
-                           "seen": F.col("common_seen") + F.coalesce("seen", F.lit(0))}))
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the transitions between rare words that follow each other."""
+        m = shared.value
+        for batch in batches:
+            lists = batch.column(4)
+            sizes = [sum(map(len, x)) // _PLACED.itemsize for x in lists.to_pylist()]
+            placed = np.frombuffer(b"".join(lists.flatten().to_pylist()), _PLACED)
+            text_of = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort([placed["place"], text_of])
+            placed, text_of = placed[order], text_of[order]
+            next_ = np.flatnonzero((text_of[1:] == text_of[:-1]) & (placed["place"][1:] == placed["place"][:-1] + 1))
+            more = np.bincount(text_of[next_], m.transitions[placed["label"][next_], placed["label"][next_ + 1]], len(sizes))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(batch.column(3).to_numpy() + more)],
+                                             ["_owner", "logs", "seen", "part"])
+
+    rare = (known.mapInArrow(deal, "bucket int, owners binary, found binary").groupBy("bucket")
+            .cogroup(counted.select("bucket", "words", "counts", "labels").groupBy("bucket"))
+            .applyInArrow(look_up, f"{sums}, placed binary").groupBy("_owner")
+            .agg(*[F.sum(x).alias(x) for x in ("logs", "seen", "part")], F.collect_list("placed").alias("placed"))
+            .mapInArrow(join_up, sums))
+    parts = (known.mapInArrow(add_up, "_owner long, n long, common_part double, common_logs double, common_seen long")
+             .dropDuplicates(["_owner"]).join(rare, "_owner", "left")
+             .withColumns({x: F.col(f"common_{x}") + F.coalesce(x, F.lit(0)) for x in ("logs", "seen", "part")}))
     new = ["n_tokens", "n_known", "base_score", "score"]
     kept = [c for c in docs.columns if c.lower() not in (text.lower(), *new)]
     return (docs.select(*[F.col(f"`{c}`") for c in kept], F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("_owner"))

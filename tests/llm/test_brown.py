@@ -5,6 +5,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from quipu.llm import brown
 
 
@@ -39,3 +43,45 @@ def test_nothing_to_learn_from(spark):
     row = brown.score(docs, model, counted).first()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0.0)
     assert brown.score(docs.limit(0), model, counted).count() == 0
+
+
+@pytest.fixture(scope="module")
+def small(spark):
+    """A model with few broadcast words; rare words of both languages end alike."""
+    r = random.Random(8)
+    frequent = [["bata", "dena", "fita"], ["golu", "kusu", "balu"]]
+    rows = []
+    for i in range(600):
+        last = lambda: f"{'xy'[i % 2]}{r.choice(['', r.randrange(40)])}end"
+        rows.append((i, " ".join([w for _ in range(8) for w in (r.choice(frequent[i % 2]), last())] + [last() for _ in range(i % 3)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(brown, "FREQUENT", 9)
+        patch.setattr(brown, "COMMON", 14)
+        model, counted = brown.train(docs)
+    classes = {}
+    for row in counted.collect():
+        classes |= zip(np.frombuffer(row.words, "<u8").tolist(),
+                       zip(np.frombuffer(row.labels, "u1").tolist(), np.frombuffer(row.counts, "<i8").tolist()))
+    return docs, model, counted, classes
+
+
+def hashes(text):
+    return next(brown._words(pa.array([text])))[1].tolist()
+
+
+def test_rare_words_get_the_class_of_their_own_neighbours(small):
+    _, _, _, classes = small
+    found = [{classes[hashes(f"{side}{i}end")[0]][0] for i in range(40)} for side in "xy"]
+    assert not found[0] & found[1]
+
+
+def test_a_score_is_the_sum_over_all_words(small):
+    docs, model, counted, classes = small
+    start = classes[int(brown.END)][0]
+    texts = dict(docs.collect())
+    for row in brown.score(docs, model, counted).collect():
+        label, count = zip(*(classes[h] for h in hashes(texts[row.doc_id])))
+        expected = sum(model.transitions[a, b] - model.within[b] + math.log10(n + 1)
+                       for a, b, n in zip((start, *label), label, count))
+        assert abs(row.score - expected) < 1e-6
