@@ -197,7 +197,8 @@ def classify(docs: DataFrame, text: str, counted: DataFrame, types: Types, label
              joint: np.ndarray, common: np.ndarray) -> DataFrame:
     """Add the class of each counted word: that of its type if frequent, else the one that suits its neighbours.
 
-    ``common_at`` and ``common_labels`` repeat the classes of the words in ``common``.
+    ``common_at`` and ``common_labels`` repeat the classes of the words in ``common``;
+    ``sums`` has what the counts of each class's words add up to, with one added to each.
     """
     many = buckets(docs)
     frequent = len(types.frequent)
@@ -247,6 +248,7 @@ def classify(docs: DataFrame, text: str, counted: DataFrame, types: Types, label
 
     def choose(key, left: pa.Table, right: pa.Table) -> pa.Table:
         words = np.frombuffer(right.column("words")[0].as_py(), "<u8")
+        counts = np.frombuffer(right.column("counts")[0].as_py(), "<i8")
         keys = np.frombuffer(b"".join(left.column("keys").to_pylist()), "<u8")
         n = np.frombuffer(b"".join(left.column("n").to_pylist()), "<i8")
         order = np.argsort(keys, kind="stable")
@@ -266,12 +268,13 @@ def classify(docs: DataFrame, text: str, counted: DataFrame, types: Types, label
             "bucket": right.column("bucket"), "words": right.column("words"), "counts": right.column("counts"),
             "labels": pa.array([found.astype("u1").tobytes()], pa.binary()),
             "common_at": pa.array([np.searchsorted(common, words[at]).tolist()], pa.list_(pa.int64())),
-            "common_labels": pa.array([found[at].tolist()], pa.list_(pa.int64()))})
+            "common_labels": pa.array([found[at].tolist()], pa.list_(pa.int64())),
+            "sums": pa.array([np.bincount(found, counts + 1, CLASSES).astype(np.int64).tolist()], pa.list_(pa.int64()))})
 
     return (docs.select(text).mapInArrow(near, "bucket int, keys binary, n binary").groupBy("bucket")
             .cogroup(counted.select("bucket", "words", "counts").groupBy("bucket"))
             .applyInArrow(choose, "bucket int, words binary, counts binary, labels binary, "
-                                  "common_at array<long>, common_labels array<long>"))
+                                  "common_at array<long>, common_labels array<long>, sums array<long>"))
 
 
 @dataclass
@@ -335,17 +338,15 @@ def train(docs: DataFrame, text: str = "text") -> tuple[Model, DataFrame]:
     member[np.arange(types.size), label] = 1
     classified = classify(docs, text, counted, types, label, member.T @ table @ member + 0.1, common).checkpoint()
     common_label = np.zeros(len(common), np.int64)
-    for at, found in classified.select("common_at", "common_labels").toLocalIterator():
+    sums = np.ones(CLASSES)  # each class also expects one unknown word
+    for at, found, more in classified.select("common_at", "common_labels", "sums").toLocalIterator():
         common_label[at] = found
-    model = Model(types, label, np.zeros(0), np.zeros(0), common, counts, common_label, int(total), int(distinct))
+        sums += more
+    model = Model(types, label, np.zeros(0), np.log10(sums), common, counts, common_label, int(total), int(distinct))
     joint = follow(docs, text, model)
     # Classes never seen next to each other share what the class frequencies suggest.
     usual = (joint.sum(axis=0) + 1) / (joint.sum() + CLASSES)
     model.transitions = np.log10((joint + 5 * usual) / (joint.sum(axis=1, keepdims=True) + 5))
-    # Each class also expects new words, in proportion to the words of rare types in it.
-    rare = np.concatenate([np.zeros(len(types.frequent)), table.sum(axis=0)[len(types.frequent):]])
-    share = np.bincount(label, rare, CLASSES) / max(rare.sum(), 1)
-    model.within = np.log10(joint.sum(axis=0) + (distinct + 1) * share + 1)
     return model, classified.select("bucket", "words", "counts", "labels")
 
 

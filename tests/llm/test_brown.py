@@ -85,3 +85,11 @@ def test_a_score_is_the_sum_over_all_words(small):
         expected = sum(model.transitions[a, b] - model.within[b] + math.log10(n + 1)
                        for a, b, n in zip((start, *label), label, count))
         assert abs(row.score - expected) < 1e-6
+
+
+def test_chances_add_up_to_one_in_every_class(small):
+    _, model, _, classes = small
+    chance = 10 ** -model.within  # of an unknown word
+    for label, count in classes.values():
+        chance[label] += (count + 1) * 10 ** -model.within[label]
+    assert np.allclose(chance, 1) and np.allclose((10 ** model.transitions).sum(axis=1), 1)
