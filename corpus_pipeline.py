@@ -22,15 +22,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies.
+    """Keep the document with the least id of each group of near copies.
 
-    Documents without words are no copies of each other.  Of documents without
-    an id, those of equal text count as copies.
+    Every row is a document of its own, whether its id is missing or not unique.
+    Documents without words are no copies of each other.  Rows are numbered as
+    they are read, so ``docs`` must come straight from a stored table.
     """
-    groups = similarity.components(docs)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(
-        docs.filter("doc_id is null").dropDuplicates(["text"])).select(docs.columns)
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    first = (similarity.components(rows, key="_row").join(rows.select("_row", "doc_id"), "_row")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+             .select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -24,3 +24,14 @@ def test_drops_copies_and_benchmark_passages_and_keeps_the_rest(spark, tmp_path)
     assert set(found) == {*range(12), 23, 24, 25}
     assert all(found[i] == texts[i] for i in range(12))
     assert "someone@example.com" not in found[25] and found[25].endswith(" today")
+
+
+def test_near_copies_are_found_row_by_row_whatever_the_ids(spark, tmp_path):
+    r = random.Random(6)
+    a, b, c = (" ".join(f"word{r.randrange(5000)}" for _ in range(60)) for _ in range(3))
+    rows = [(1, a), (1, b), (2, f"{a} more"), (None, c), (None, f"{c} more"), (None, ""), (None, ""), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    kept = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path)).collect()
+    assert {(1, a), (1, b)} == {tuple(x) for x in kept if x.doc_id}
+    texts = [x.text for x in kept if x.doc_id is None]
+    assert len(texts) == 4 and texts.count("") == 2 and None in texts
