@@ -13,11 +13,14 @@ SLICE_BYTES = 4_000_000
 
 
 def slices(batch: pa.RecordBatch, text: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch whose texts have at most ``limit`` bytes.
+    """Consecutive parts of a batch whose texts, or lists of numbers, have at most ``limit`` bytes.
 
     A single longer text is a part of its own.
     """
-    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
+    column = batch.column(text)
+    sizes = pc.multiply(pc.list_value_length(column), column.type.value_type.bit_width // 8) \
+        if pa.types.is_list(column.type) else pc.binary_length(column)
+    sizes = pc.fill_null(sizes, 0).to_pylist()
     start, held = 0, 0
     for row, size in enumerate(sizes):
         if row > start and held + size > limit:

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipu.llm import bpe, brown, classifier, decontaminate, fmindex, privacy, quality, similarity, suffixes, toxicity
+from quipu.llm import (bpe, brown, classifier, decontaminate, fmindex, pieces, privacy, quality, similarity, suffixes,
+                       toxicity)
 from quipu.session import ensure_checkpoint_dir
 
 
@@ -31,6 +32,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of every document, with an end id, and the text they decode to, as counts and digests."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    ids = pieces.encode(docs, model_file).drop("text")
+    return pieces.decode(ids, model_file, text="decoded").select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that lie in a passage of a benchmark item, and the items."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
@@ -87,11 +99,13 @@ def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
+    def count(kind):
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long")
+
     strict = F.filter("spans", lambda s: s["seed"])
     return found.select(
         "doc_id",
-        *[F.size(F.filter(strict, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-          for k, name in enumerate(privacy.KINDS)],
+        *[count(kind).alias(f"n_{name}") for kind, name in enumerate(privacy.KINDS)],
         F.sha2(listed(strict), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
