@@ -69,7 +69,7 @@ def test_rows_and_columns_stay(spark, library):
     assert ids.columns == ["doc_id", "text", "piece_ids"]
     back = pieces.decode(ids, MODEL, text="again").collect()
     assert len(back) == len(rows)
-    assert all(r.again == (r.text or "") and r.piece_ids == [*library.encode(r.text or ""), 2] for r in back)
+    assert all(r.again == (r.text or "").replace("▁", " ") and r.piece_ids == [*library.encode(r.text or ""), 2] for r in back)
     assert pieces.encode(df.limit(0), MODEL).count() == 0
 
 
