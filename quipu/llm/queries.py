@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipu.llm import (bpe, brown, classifier, decontaminate, fmindex, pieces, privacy, quality, similarity, suffixes,
-                       toxicity)
+                       toxicity, whitening)
 from quipu.session import ensure_checkpoint_dir
 
 
@@ -134,3 +134,13 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return brown.score(docs, model, counted).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).alias("train_tokens"),
         "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest components of every embedding, whitened, over entries in steps of 1/64.
+
+    A deviation beyond the range of a long is null.
+    """
+    vectors = _read(spark, data_dir, "embeddings").select(
+        "vec_id", F.transform(whitening.to_grid("embedding", 1 / 64), lambda x: x + 1_000_000).alias("x"))
+    return whitening.whiten(vectors, "vec_id", "x").withColumn("deviation", F.expr("try_cast(deviation AS long)"))
