@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipu.llm import (bpe, brown, classifier, decontaminate, fmindex, pieces, privacy, quality, similarity, suffixes,
+from quipu.llm import (bpe, brown, classifier, decontaminate, fmindex, pieces, privacy, quality, search, similarity, suffixes,
                        toxicity, whitening)
 from quipu.session import ensure_checkpoint_dir
 
@@ -144,3 +144,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = _read(spark, data_dir, "embeddings").select(
         "vec_id", F.transform(whitening.to_grid("embedding", 1 / 64), lambda x: x + 1_000_000).alias("x"))
     return whitening.whiten(vectors, "vec_id", "x").withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit the words of each benchmark item best."""
+    return search.search(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
