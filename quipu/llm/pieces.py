@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame
 from quipu.llm.batches import add_columns
 
 SPACE = "▁"  # stands for a space in pieces
-KNOWN_WORDS = 1 << 20
-KNOWN_PAIRS = 1 << 21
+KNOWN_WORDS = 1 << 19
+KNOWN_PAIRS = 1 << 20
 NEVER = 1 << 60  # later than every merge
 _NONE = -1       # a prefix that ends in no piece
 

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from quipu.session import scratch_path
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 1024
 # Variances below this part of the largest one are rounding errors.
 LEAST_VARIANCE = 1e-12
 
