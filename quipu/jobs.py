@@ -2,32 +2,35 @@
 registry tables (``project_rows.parquet``, ``departments.parquet``, ...) and
 returns a DataFrame.
 
-The star schema of a folder is built once per Spark application and kept
-persisted, as a dashboard server keeps its data in memory: the analyses
-that follow reuse the staged rows, the dimensions and the star view instead
-of re-reading and re-cleaning the source.
+The dashboard, the analyses and the jobs named for a table of the mart read the
+published mart of the folder.  It is loaded when none of the present source is
+published yet; after that, reading starts no load.  Jobs on the quality of the
+source work on its staged rows, which stay persisted for the application.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from quipu.plans import analyses, dashboard, quality
-from quipu.plans.load import integrity_report, load_mart as run_load
+from quipu.plans import analyses, changes, dashboard, quality
+from quipu.plans.load import integrity_report, load_mart as run_load, metric_rows
 from quipu.plans.mart import StarSchema
+from quipu.plans.refresh import refresh
 from quipu.plans.schema import MART_TABLES
 from quipu.session import ensure_checkpoint_dir
 from quipu.sources import mart_store, tables
 
+# Changes whenever the rules of the load do, so that readers don't take a mart of older rules.
+RULES = "4"
+
 # Per-application caches, keyed by (application id, data folder): the
-# persisted build, the metrics of the load that published the mart, and the
-# integrity report.
+# persisted build and the integrity report.
 _BUILDS: dict[tuple[str, str], StarSchema] = {}
-_LOADED: dict[tuple[str, str], DataFrame] = {}
 _REPORTS: dict[tuple[str, str], DataFrame] = {}
 
 
@@ -61,24 +64,55 @@ def forget(spark: SparkSession, data_dir: str) -> None:
     star = _BUILDS.pop(key, None)
     if star is not None:
         star.release()
-    for cache in (_LOADED, _REPORTS):
-        df = cache.pop(key, None)
-        if df is not None:
-            df.unpersist()
-
-
-def view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_schema(spark, data_dir).star_view
+    report = _REPORTS.pop(key, None)
+    if report is not None:
+        report.unpersist()
 
 
 def mart_root(spark: SparkSession, data_dir: str) -> str:
     """Folder of the published mart for ``data_dir``: under ``quipu.mart.dir``
     when set, else under the session's shared checkpoint folder."""
     base = spark.conf.get("quipu.mart.dir", None) or ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(base, "quipu-mart", tag)
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return os.path.join(base, "quipu-mart", hashlib.sha1(place.encode()).hexdigest()[:12])
+
+
+def _stamp(spark: SparkSession, data_dir: str) -> str:
+    return f"{RULES}-{mart_store.source_stamp(spark, tables.table_path(data_dir, tables.PROJECT_ROWS))}"
+
+
+def published(spark: SparkSession, data_dir: str) -> Row:
+    """Commit record of the mart of the present source, which is loaded if there is none."""
+    root = mart_root(spark, data_dir)
+    record = mart_store.latest_commit(spark, root)
+    if record is None or record["source"] != _stamp(spark, data_dir):
+        reload_mart(spark, data_dir)
+        record = mart_store.latest_commit(spark, root)
+    return record
+
+
+def published_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the published mart, or one that is stored beside the eleven."""
+    version = published(spark, data_dir)["version"]
+    root = mart_root(spark, data_dir)
+    if name in MART_TABLES:
+        return mart_store.read_table(spark, root, version, name)
+    return spark.read.parquet(mart_store.version_path(root, version, name))
+
+
+def published_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    version = published(spark, data_dir)["version"]
+    return {t: mart_store.read_table(spark, mart_root(spark, data_dir), version, t) for t in MART_TABLES}
+
+
+def view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published fact with its attributes."""
+    return placed_view(spark, data_dir).drop("src_file", "src_row")
+
+
+def placed_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published fact with its attributes and its source row."""
+    return published_table(spark, data_dir, "star_view")
 
 
 # ---------------------------------------------------------------- staging
@@ -97,23 +131,11 @@ def name_types(spark, data_dir):
 
 
 # ------------------------------------------------------------- the mart
-def _published(spark: SparkSession, data_dir: str) -> str:
-    """Root of the mart of ``data_dir``, loaded and published once per
-    application (a full reload the first time it is asked for)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    if key not in _LOADED:
-        _LOADED[key] = reload_mart(spark, data_dir).persist()
-        _LOADED[key].count()
-    return mart_root(spark, data_dir)
-
-
 def _dim(name):
     def job(spark, data_dir):
-        root = _published(spark, data_dir)
-        version = mart_store.current_version(spark, root)
-        return mart_store.read_table(spark, root, version, name)
+        return published_table(spark, data_dir, name)
     job.__name__ = name
-    job.__doc__ = f"The published {name} table of the mart (loaded on first use)."
+    job.__doc__ = f"The published {name} table of the mart."
     return job
 
 
@@ -131,6 +153,23 @@ audit_log = _dim("audit_log")
 star_view = view
 
 
+# ------------------------------------------------------ recorded changes
+def refresh_mart(spark, data_dir):
+    """The loaded mart brought up to date with all recorded changes; returns the remaining facts."""
+    version, root = published(spark, data_dir)["version"], mart_root(spark, data_dir)
+    return refresh(spark, root, version, tables.registry_changes(spark, data_dir), os.path.join(root, "refreshed"))
+
+
+def project_history(spark, data_dir):
+    """Every state of each staged row with the time span in which it held."""
+    return changes.history(star_schema(spark, data_dir).staged, tables.registry_changes(spark, data_dir))
+
+
+def overrun_timeline(spark, data_dir):
+    """Facts, amounts and overrun of each sector at the end of each month of recorded changes."""
+    return changes.timeline(placed_view(spark, data_dir), tables.registry_changes(spark, data_dir))
+
+
 def create_mart(spark, data_dir):
     return mart_store.create_mart(spark, mart_root(spark, data_dir))
 
@@ -139,11 +178,10 @@ def reload_mart(spark, data_dir):
     """Full reload of the current source rows and publication of the mart;
     returns the load metrics."""
     forget(spark, data_dir)
-    root = mart_root(spark, data_dir)
-    return run_load(spark, source_rows(spark, data_dir), root,
-                    quarantine_path=os.path.join(root, "quarantine"),
-                    star=star_schema(spark, data_dir),
-                    report=mart_integrity_report(spark, data_dir))
+    stamp = _stamp(spark, data_dir)
+    return run_load(spark, source_rows(spark, data_dir), mart_root(spark, data_dir),
+                    star=star_schema(spark, data_dir), report=mart_integrity_report(spark, data_dir),
+                    source=stamp)
 
 
 load_mart = reload_mart
@@ -160,8 +198,8 @@ def mart_integrity_report(spark, data_dir):
 
 
 def category_distribution(spark, data_dir):
-    star = star_schema(spark, data_dir)
-    return quality.category_distribution(star.fact_investment, star.dimensions())
+    mart = published_tables(spark, data_dir)
+    return quality.category_distribution(mart["fact_investment"], mart)
 
 
 def check_limits(spark, data_dir):
@@ -169,9 +207,8 @@ def check_limits(spark, data_dir):
 
 
 def quarantine_rejected_rows(spark, data_dir):
-    """The quarantine table written by the last load."""
-    root = _published(spark, data_dir)
-    return spark.read.parquet(os.path.join(root, "quarantine"))
+    """The rows that the last load did not make facts of."""
+    return published_table(spark, data_dir, "quarantine")
 
 
 # -------------------------------------------------------------- quality
@@ -214,11 +251,21 @@ def dashboard_filter_options(spark, data_dir):
 
 
 def dashboard_kpis(spark, data_dir):
-    return dashboard.kpis(view(spark, data_dir), tables.dashboard_selections(spark, data_dir))
+    return dashboard.kpis(published_table(spark, data_dir, "dashboard_cells"), tables.dashboard_selections(spark, data_dir))
+
+
+def dashboard_request(spark, data_dir, sectors=("VIAS Y CONECTIVIDAD", "AGUA Y SANEAMIENTO", "SALUD PUBLICA"),
+                      gov_levels=("GOBIERNO LOCAL", "GOBIERNO REGIONAL"), statuses=("ACTIVO",), entities=(),
+                      start_date=dt.date(2010, 1, 1), end_date=dt.date(2020, 12, 31)):
+    """KPIs and charts of one request, answered from the sums stored with the mart.
+
+    A list that is empty or None doesn't filter, nor do dates unless both are given."""
+    return dashboard.answer(published_table(spark, data_dir, "dashboard_cells"), sectors=sectors, gov_levels=gov_levels,
+                            statuses=statuses, entities=entities, start_date=start_date, end_date=end_date)
 
 
 def dashboard_charts(spark, data_dir):
-    return dashboard.charts(view(spark, data_dir), tables.dashboard_selections(spark, data_dir))
+    return dashboard.charts(published_table(spark, data_dir, "dashboard_cells"), tables.dashboard_selections(spark, data_dir))
 
 
 # -------------------------------------------------------------- analyses
@@ -282,7 +329,7 @@ def monthly_registrations(spark, data_dir):
 
 def top_overrun_projects(spark, data_dir):
     return analyses.top_overrun_projects(view(spark, data_dir),
-                                         star_schema(spark, data_dir).dim_project)
+                                         published_table(spark, data_dir, "dim_project"))
 
 
 def executing_unit_summary(spark, data_dir):
@@ -321,6 +368,10 @@ def pareto_projects(spark, data_dir):
     return analyses.pareto_projects(view(spark, data_dir))
 
 
+def reserve_adequacy(spark, data_dir):
+    return analyses.reserve_adequacy(view(spark, data_dir), tables.preinvestment_studies(spark, data_dir))
+
+
 # -------------------------------------------------------------- streaming
 def _stream_folders(spark, data_dir, name):
     """Fresh output and checkpoint folders for one run of a stream job."""
@@ -333,13 +384,23 @@ def _rows_schema(spark, data_dir):
     return tables.project_rows(spark, data_dir).schema
 
 
+def _files_of(table, data_dir, name):
+    """Folder and file pattern to stream a table from, be it one file or a folder of part files."""
+    folder = table.inputFiles()[0].rpartition("/")[0]
+    return (folder, "*.parquet") if folder.endswith(f"/{name}.parquet") else (data_dir, f"{name}.parquet")
+
+
 def _rows_source(spark, data_dir):
-    """Folder and file pattern to stream the rows from, be the table one file
-    or a folder of part files."""
-    folder = tables.project_rows(spark, data_dir).inputFiles()[0].rpartition("/")[0]
-    if folder.endswith("/project_rows.parquet"):
-        return folder, "*.parquet"
-    return data_dir, "project_rows.parquet"
+    return _files_of(tables.project_rows(spark, data_dir), data_dir, tables.PROJECT_ROWS)
+
+
+def stream_registry_changes(spark, data_dir):
+    """Changes per day and department as they arrive; late ones go to a table of their own."""
+    from quipu.streaming.changes import run_daily_counts
+    out, checkpoint = _stream_folders(spark, data_dir, "registry-changes")
+    arrived = tables.registry_changes(spark, data_dir)
+    folder, pattern = _files_of(arrived, data_dir, tables.REGISTRY_CHANGES)
+    return run_daily_counts(spark, folder, arrived.schema, tables.source_files(spark, data_dir), out, checkpoint, pattern)
 
 
 def stream_running_totals(spark, data_dir):
@@ -367,19 +428,19 @@ def stream_late_rows(spark, data_dir):
 def _derby(spark, data_dir):
     from quipu.session import scratch_path
     from quipu.sources.jdbc import derby_url
-    return derby_url(os.path.join(scratch_path(spark, "mart-db"), "mart"))
+    return derby_url(os.path.join(scratch_path(spark, "mart-db").removeprefix("file:"), "mart"))
 
 
 def export_mart_jdbc(spark, data_dir):
     from quipu.sources.jdbc import export_mart
     url, props = _derby(spark, data_dir)
-    return export_mart(spark, star_schema(spark, data_dir).tables(), url, props)
+    return export_mart(spark, published_tables(spark, data_dir), url, props)
 
 
 def read_mart_jdbc(spark, data_dir):
     from quipu.sources.jdbc import export_mart, read_fact
     url, props = _derby(spark, data_dir)
-    export_mart(spark, star_schema(spark, data_dir).tables(), url, props)
+    export_mart(spark, published_tables(spark, data_dir), url, props)
     return read_fact(spark, url, props)
 
 
@@ -432,13 +493,12 @@ def top_departments_by_amount(spark, data_dir):
 
 
 def dashboard_panels(spark, data_dir):
-    return dashboard.panels(view(spark, data_dir), tables.dashboard_selections(spark, data_dir))
+    return dashboard.panels(published_table(spark, data_dir, "dashboard_cells"), tables.dashboard_selections(spark, data_dir))
 
 
 def load_metrics(spark, data_dir):
     """Row counts of the last load (raw, dropped, staged and per table)."""
-    _published(spark, data_dir)
-    return _LOADED[(spark.sparkContext.applicationId, os.path.abspath(data_dir))]
+    return metric_rows(spark, published(spark, data_dir)["metrics"])
 
 
 def _integrity_rule(rule):

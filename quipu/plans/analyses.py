@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quipu.functions.numbers import TOTAL, total
 from quipu.operators.dimensions import broadcast_if_small
+from quipu.operators.quantiles import least_reached
 from quipu.operators.ranking import pct_of, share_of_total
 from quipu.plans.rules import GOV_LEVELS
 
@@ -356,3 +357,25 @@ def pareto_projects(view: DataFrame, share: float = 0.8, buckets_per_octave: int
     top = F.when(F.col("d_total") == 0, F.lit(0)).otherwise(F.col("k")).cast("bigint")
     return out.select("department", F.col("facts").cast("bigint").alias("facts"),
                       top.alias("top_facts"), pct_of(top, "facts").alias("top_pct"))
+
+
+def reserve_adequacy(view: DataFrame, studies: DataFrame, enough: float = 0.8) -> DataFrame:
+    """Overruns against the reserves that studies planned, by depth of study and kind of work.
+
+    An overrun is a percentage of the approved amount.  ``reserve_needed`` is the
+    least one that covers the part ``enough`` of a group's facts.  Amounts are
+    divided as whole cents, so equal shares are equal numbers."""
+    cents = lambda c: (F.col(c) * 100).cast("bigint").cast("double")
+    facts = view.filter("approved_amount > 0").select(
+        "project_code", "intervention_type", (100 * cents("cost_variance") / cents("approved_amount")).alias("overrun"))
+    facts = facts.join(studies.select("project_code", "study_level", "contingency_pct"), "project_code", "left")
+    planned = F.col("contingency_pct").isNotNull()
+    keys = ["study_level", "intervention_type"]
+    sums = facts.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("facts"), F.count_if(F.col("overrun") > 0).alias("overrun_facts"),
+        (F.lit(100.0) * F.count_if(planned & (F.col("overrun") <= F.col("contingency_pct")))
+         / F.nullif(F.count_if(planned), F.lit(0))).alias("covered_pct"))
+    needed = least_reached(facts, keys, "overrun", enough).withColumnsRenamed({k: f"_{k}" for k in keys})
+    return sums.join(F.broadcast(needed), F.col("study_level").eqNullSafe(F.col("_study_level"))
+                     & F.col("intervention_type").eqNullSafe(F.col("_intervention_type"))) \
+        .select(*keys, "facts", "overrun_facts", "covered_pct", F.col("overrun").alias("reserve_needed"))

@@ -39,6 +39,17 @@ def filter_options(view: DataFrame) -> DataFrame:
     return members.unionByName(dates)
 
 
+def summarise(view: DataFrame) -> DataFrame:
+    """Sums of the facts by everything that a request filters or groups by.
+
+    Its rows grow with the days, members and places, not with the facts, and
+    every panel can be answered from them.
+    """
+    return view.groupBy(*FILTERS, "intervention_type", "department", "registered_on").agg(
+        F.count(F.lit(1)).alias("facts"), F.sum("approved_amount").alias("approved_amount"),
+        F.sum("updated_cost").alias("updated_cost"), F.sum("beneficiaries").alias("beneficiaries"))
+
+
 def selection_predicate(view_cols: dict[str, Column], sel: dict[str, Column]) -> Column:
     """True when a view row passes a request: each non-empty list contains the
     row's value (exact), and the date range applies only if both ends are set."""
@@ -54,7 +65,11 @@ def selection_predicate(view_cols: dict[str, Column], sel: dict[str, Column]) ->
 
 
 def matched_rows(view: DataFrame, selections: DataFrame) -> DataFrame:
-    """(selection_id, view row) for every view row each request matches."""
+    """(selection_id, sums) for every group of view rows that each request matches.
+
+    ``view`` holds facts, which are summed first, or the rows of ``summarise``."""
+    if "facts" not in view.columns:
+        view = summarise(view)
     sel = broadcast_if_small(selections.select(
         "selection_id", *_LISTS.values(), "start_date", "end_date"), max_rows=10_000)
     cond = selection_predicate({c: view[c] for c in (*FILTERS, "registered_on")},
@@ -64,7 +79,7 @@ def matched_rows(view: DataFrame, selections: DataFrame) -> DataFrame:
 
 def kpis(view: DataFrame, selections: DataFrame) -> DataFrame:
     sums = matched_rows(view, selections).groupBy("selection_id").agg(
-        F.count(F.lit(1)).alias("facts"), F.sum("approved_amount").cast(TOTAL).alias("approved"),
+        F.sum("facts").alias("facts"), F.sum("approved_amount").cast(TOTAL).alias("approved"),
         F.sum("updated_cost").cast(TOTAL).alias("cost"),
         F.sum("beneficiaries").cast("bigint").alias("beneficiaries"))
     out = selections.select("selection_id").join(sums, "selection_id", "left")
@@ -91,14 +106,14 @@ def charts(view: DataFrame, selections: DataFrame, top: int = 10) -> DataFrame:
     m = matched_rows(view, selections)
     keys = F.explode(F.array(
         F.struct(F.lit("level").alias("g"), F.col("gov_level").alias("member")),
-        F.struct(F.lit("year").alias("g"), F.col("year").cast("string").alias("member")),
+        F.struct(F.lit("year").alias("g"), F.year("registered_on").cast("string").alias("member")),
         F.struct(F.lit("sector").alias("g"), F.col("sector").alias("member")),
         F.struct(F.lit("type").alias("g"), F.col("intervention_type").alias("member")),
         F.struct(F.lit("dept").alias("g"), F.col("department").alias("member"))))
-    agg = (m.select("selection_id", keys.alias("k"), "approved_amount", "updated_cost",
+    agg = (m.select("selection_id", keys.alias("k"), "facts", "approved_amount", "updated_cost",
                     "beneficiaries")
            .groupBy("selection_id", "k.g", "k.member")
-           .agg(F.count(F.lit(1)).alias("n"), F.sum("approved_amount").alias("approved"),
+           .agg(F.sum("facts").alias("n"), F.sum("approved_amount").alias("approved"),
                 F.sum("updated_cost").alias("cost"), F.sum("beneficiaries").alias("benef")))
     d = lambda c: F.col(c).cast("double")
     agg = agg.withColumn("_level_total", F.sum(F.when(F.col("g") == "level", F.col("approved")))
@@ -195,6 +210,18 @@ SELECTION_SCHEMA = ("selection_id bigint, sectors array<string>, gov_levels arra
                     "statuses array<string>, entities array<string>, start_date date, end_date date")
 
 
+def answer(view: DataFrame, **filters) -> DataFrame:
+    """One interactive request as one table: the KPIs with their labels, then the charts."""
+    k, c = request(view, **filters)
+    labels = {"facts": "facts_label", "approved": "approved_label", "cost": "cost_label",
+              "beneficiaries": "beneficiaries_label", "variation_pct": "variation_label"}
+    cards = k.select(F.explode(F.array(*[
+        F.struct(F.lit("kpi").alias("panel"), F.lit(name).alias("member"), F.lit(None).cast("int").alias("rank"),
+                 F.col(name).cast("double").alias("value"), F.lit(None).cast("double").alias("value2"),
+                 F.col(label).alias("label")) for name, label in labels.items()])).alias("card")).select("card.*")
+    return cards.unionByName(c.drop("selection_id").withColumn("label", F.lit(None).cast("string")))
+
+
 def request(view: DataFrame, sectors=None, gov_levels=None, statuses=None, entities=None,
             start_date=None, end_date=None, selection_id: int = 0) -> tuple[DataFrame, DataFrame]:
     """One interactive request given as filter values: (kpis, charts)."""

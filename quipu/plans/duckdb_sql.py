@@ -782,7 +782,39 @@ DASHBOARD_PANELS_SQL = f"""
       UNION ALL SELECT * FROM ({DASHBOARD_CHARTS_SQL})"""
 
 
+DASHBOARD_REQUEST_SQL = f"""
+      WITH dashboard_selections AS (
+        SELECT 0::BIGINT AS selection_id, ['VIAS Y CONECTIVIDAD', 'AGUA Y SANEAMIENTO', 'SALUD PUBLICA'] AS sectors,
+          ['GOBIERNO LOCAL', 'GOBIERNO REGIONAL'] AS gov_levels, ['ACTIVO'] AS statuses, NULL::VARCHAR[] AS entities,
+          DATE '2010-01-01' AS start_date, DATE '2020-12-31' AS end_date),
+      k AS (SELECT * FROM ({DASHBOARD_KPIS_SQL}))
+      SELECT 'kpi' AS panel, m.member, NULL::INT AS rank, m.value, NULL::DOUBLE AS value2, m.label
+      FROM (SELECT unnest([
+        {{'member': 'facts', 'value': facts::DOUBLE, 'label': facts_label}},
+        {{'member': 'approved', 'value': approved::DOUBLE, 'label': approved_label}},
+        {{'member': 'cost', 'value': cost::DOUBLE, 'label': cost_label}},
+        {{'member': 'beneficiaries', 'value': beneficiaries::DOUBLE, 'label': beneficiaries_label}},
+        {{'member': 'variation_pct', 'value': variation_pct, 'label': variation_label}}]) AS m FROM k)
+      UNION ALL SELECT panel, member, rank, value, value2, NULL FROM ({DASHBOARD_CHARTS_SQL})"""
+
+RESERVE_ADEQUACY_SQL = _with_view("""
+      , overruns AS (
+        SELECT study_level, intervention_type, contingency_pct,
+          (100 * cost_variance)::BIGINT * 100.0::DOUBLE / (100 * approved_amount)::BIGINT AS overrun
+        FROM star LEFT JOIN preinvestment_studies USING (project_code) WHERE approved_amount > 0),
+      ranked AS (
+        SELECT *, count(*) OVER (PARTITION BY study_level, intervention_type ORDER BY overrun) AS reached,
+          count(*) OVER (PARTITION BY study_level, intervention_type) AS n
+        FROM overruns)
+      SELECT study_level, intervention_type, count(*) AS facts, count(*) FILTER (overrun > 0) AS overrun_facts,
+        100.0 * count(*) FILTER (overrun <= contingency_pct) / nullif(count(contingency_pct), 0) AS covered_pct,
+        min(overrun) FILTER (5 * reached >= 4 * n) AS reserve_needed
+      FROM ranked GROUP BY ALL""")
+
+
 STATEMENTS: dict[str, str] = {
+    "dashboard_request": DASHBOARD_REQUEST_SQL,
+    "reserve_adequacy": RESERVE_ADEQUACY_SQL,
     "dim_from_distinct": DIM_FROM_DISTINCT_SQL,
     "dashboard_panels": DASHBOARD_PANELS_SQL,
     "approx_top_entities": APPROX_TOP_ENTITIES_SQL,

@@ -2,19 +2,22 @@
 
 The built tables are validated first, the new version is written, its row
 counts are verified from the written files, and it is committed only when
-all of that passes.  Ids restart at 1 on every load, so two loads of the same
+all of that passes.  The view of all facts and the sums that the dashboard
+needs are stored with it.  Ids restart at 1 on every load, so two loads of the same
 input publish identical tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quipu.operators.checks import (foreign_key_violations, not_null_counts,
                                     table_checks, union_all, unique_violations)
+from quipu.plans.dashboard import summarise
 from quipu.plans.mart import DEFAULT_RUN_TIME, DEFAULT_USER, StarSchema
 from quipu.plans.quality import quarantine_rejected_rows
 from quipu.plans.schema import (DIMENSION_KEYS, DIMENSION_TABLES, FACT_FOREIGN_KEYS,
@@ -46,18 +49,19 @@ def integrity_report(tables: dict[str, DataFrame],
 
 def load_mart(spark: SparkSession, rows: DataFrame, root: str,
               run_time: dt.datetime = DEFAULT_RUN_TIME, user: str = DEFAULT_USER,
-              quarantine_path: str | None = None, star: StarSchema | None = None,
-              report: DataFrame | None = None) -> DataFrame:
+              star: StarSchema | None = None, report: DataFrame | None = None,
+              source: str | None = None) -> DataFrame:
     """Reload the mart under ``root`` from consolidated rows.
 
     Validate, write, verify, publish: the declared rules are checked on the
     persisted tables that are about to be written (``ValidationError``, and
-    nothing written, when one fails); the new version is written; the row
-    counts read back from the written files must equal the built ones; only
-    then is the version committed.  Returns (metric, rows): raw_rows,
-    dropped_missing_code, staged_rows, dropped_undated and the row count of
-    every table.  ``star`` may pass a persisted build of the same rows, and
-    ``report`` its integrity report; both are then reused.
+    nothing written, when one fails); the new version is written, and its rows
+    are counted on the way; the counts read back from the written files must
+    equal them; only then is the version committed.  Returns (metric, rows):
+    raw_rows, dropped_missing_code, staged_rows, dropped_undated and the row
+    count of every table; the commit keeps them too.  ``star`` may pass a
+    persisted build of the same rows, ``report`` its integrity report, and
+    ``source`` a stamp by which readers know what was loaded.
     """
     mart_store.create_mart(spark, root)
     owned = star is None
@@ -65,32 +69,48 @@ def load_mart(spark: SparkSession, rows: DataFrame, root: str,
         star = StarSchema.from_rows(spark, rows, run_time=run_time, user=user)
     try:
         built = star.tables()
-        built_rows = _table_rows(built)
         if report is None:
-            report = integrity_report(built, built_rows)
+            report = integrity_report(built, {t: star.dimension_rows(t) for t in DIMENSION_TABLES})
         bad = report.filter(F.col("violations") > 0).collect()
         if bad:
             raise ValidationError("mart not published: " + ", ".join(
                 f"{r['table_name']}.{r['column_name']} {r['rule']}={r['violations']}" for r in bad))
         version = mart_store.new_version()
-        mart_store.write_version(spark, root, version, built)
-        counts = _table_rows({t: mart_store.read_table(spark, root, version, t)
-                              for t in MART_TABLES})
-        if counts != built_rows:
-            raise ValidationError(f"mart not published: written rows {counts} != built {built_rows}")
-        if quarantine_path:
-            quarantine_rejected_rows(rows).write.mode("overwrite").parquet(quarantine_path)
-        raw = rows.agg(F.count(F.lit(1)).alias("raw"),
-                       F.count(F.when(F.col("project_code").isNull(), 1)).alias("missing")).first()
-        staged_n = star.staged.count()
-        mart_store.commit(spark, root, version, counts)
+        place = partial(mart_store.version_path, root, version)
+        counts = mart_store.write_version(spark, root, version, built | {
+            "fact_investment": by_date(built["fact_investment"], "registered_date_id")})
+        counts["star_view"] = mart_store.write_counted(by_date(star.placed_view, "registered_on"), place("star_view"))
+        cells = summarise(spark.read.parquet(place("star_view")))
+        cells.write.mode("overwrite").parquet(place("dashboard_cells"))
+        raw = Observation()
+        counts["quarantine"] = mart_store.write_counted(quarantine_rejected_rows(rows.observe(
+            raw, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("project_code").isNull()).alias("missing"))),
+            place("quarantine"))
+        written = _table_rows({t: spark.read.parquet(place(t)) for t in counts})
+        metrics = {"raw_rows": raw.get["rows"], "dropped_missing_code": raw.get["missing"]}
+        metrics["staged_rows"] = metrics["raw_rows"] - metrics["dropped_missing_code"]
+        metrics["dropped_undated"] = metrics["staged_rows"] - counts["fact_investment"]
+        if written != counts or counts["quarantine"] != metrics["dropped_missing_code"] + metrics["dropped_undated"] \
+                or counts["star_view"] != counts["fact_investment"]:
+            raise ValidationError(f"mart not published: rows in files {written}, rows written {counts}, load {metrics}")
+        metrics |= {t: counts[t] for t in MART_TABLES}
+        mart_store.commit(spark, root, version, counts, metrics, source)
     finally:
         if owned:
             star.release()
-    metrics = [("raw_rows", raw["raw"]), ("dropped_missing_code", raw["missing"]),
-               ("staged_rows", staged_n), ("dropped_undated", staged_n - counts["fact_investment"])]
-    metrics += [(t, counts[t]) for t in MART_TABLES]
-    return spark.createDataFrame(metrics, "metric string, rows bigint")
+    return metric_rows(spark, metrics)
+
+
+def metric_rows(spark: SparkSession, metrics: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame([(m, int(n)) for m, n in metrics.items()], "metric string, rows bigint")
+
+
+def by_date(df: DataFrame, date: str) -> DataFrame:
+    """Facts in files by registration date, so that a range of dates reads few of them.
+
+    The fact id divides a day that holds many facts.
+    """
+    return df.repartitionByRange(date, "fact_id").sortWithinPartitions(date, "fact_id")
 
 
 def _table_rows(tables: dict[str, DataFrame]) -> dict[str, int]:

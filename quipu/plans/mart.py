@@ -183,8 +183,9 @@ class StarSchema:
     @cached_property
     def numbered(self) -> DataFrame:
         """Dated staged rows with ``fact_id`` in (src_file, src_row) order;
-        persisted, as the fact, the audit log and the view all read it."""
-        return self._keep(ids_in_source_order(self.dated, "fact_id"))
+        persisted, as the fact, the audit log and the view all read it.  The
+        long project names stay behind: only the project dimension has them."""
+        return self._keep(ids_in_source_order(self.dated.drop("project_name"), "fact_id"))
 
     @cached_property
     def fact_investment(self) -> DataFrame:
@@ -224,9 +225,14 @@ class StarSchema:
         return out
 
     # ------------------------------------------------------------ star view
-    @cached_property
+    @property
     def star_view(self) -> DataFrame:
-        """Every fact with its dimension attributes.
+        """Every fact with its dimension attributes."""
+        return self.placed_view.drop("src_file", "src_row")
+
+    @cached_property
+    def placed_view(self) -> DataFrame:
+        """Every fact with its dimension attributes and its source row.
 
         The fact and the view come from the same numbered rows, and the text
         dimensions map each row's own cleaned value to an id and back, so the
@@ -247,8 +253,8 @@ class StarSchema:
             F.month("registered_on").alias("month"),
             F.date_format("registered_on", "MMMM").alias("month_name"), "approved_on",
             "approved_amount", "updated_cost", "beneficiaries",
-            cost_variance("updated_cost", "approved_amount").alias("cost_variance"))
-        return self._keep(view)
+            cost_variance("updated_cost", "approved_amount").alias("cost_variance"), "src_file", "src_row")
+        return view
 
 
 def star_view_from_tables(tables: dict[str, DataFrame]) -> DataFrame:

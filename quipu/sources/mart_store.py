@@ -1,10 +1,15 @@
-"""Stored mart: eleven Parquet tables published together.
+"""Stored mart: eleven Parquet tables published together, with what readers ask of them most.
 
 Layout under the mart folder::
 
     versions/<version>/<table>/   Parquet files of one load
     commits/                      one JSON record per published version
 
+Beside the eleven tables, a version holds ``star_view`` (every fact with its
+attributes), ``dashboard_cells`` (its sums by everything a dashboard filters or
+groups by) and ``quarantine`` (rows that are no facts).  The commit record keeps
+the row counts, the counts of the load and a stamp of the source that was read.
+
 A load writes a complete new version, validates it, and only then appends
 its commit record; readers use the latest committed version.  A load that
 stops or fails leaves an uncommitted folder that no reader sees, so the
@@ -19,13 +24,14 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quipu.plans.schema import MART_SCHEMAS, MART_TABLES
 
-_COMMIT_SCHEMA = "version string, committed_at timestamp_ntz, tables array<string>, rows array<bigint>"
+_COMMIT_SCHEMA = ("version string, committed_at timestamp_ntz, tables array<string>, rows array<bigint>, "
+                  "metrics map<string,bigint>, source string")
 
 
 def _commits_path(root: str) -> str:
@@ -50,13 +56,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Latest committed version, or None for an empty catalogue."""
+def source_stamp(spark: SparkSession, path: str) -> str:
+    """Size, number of files and time of change of a source: differs once its data differ."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return f"{summary.getLength()}-{summary.getFileCount()}-{fs.getFileStatus(hpath).getModificationTime()}"
+
+
+def latest_commit(spark: SparkSession, root: str) -> Row | None:
+    """Record of the latest published version, or None for an empty catalogue."""
     if not path_exists(spark, _commits_path(root)):
         return None
     commits = spark.read.schema(_COMMIT_SCHEMA).json(_commits_path(root))
-    row = commits.agg(F.max("version").alias("v")).first()
-    return row["v"] if row else None
+    return commits.orderBy(F.desc("version")).first()
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Latest committed version, or None for an empty catalogue."""
+    record = latest_commit(spark, root)
+    return record["version"] if record else None
+
+
+def table_rows(spark: SparkSession, root: str, version: str) -> dict[str, int]:
+    """Row counts of the tables of a published version, from its commit record."""
+    commits = spark.read.schema(_COMMIT_SCHEMA).json(_commits_path(root))
+    record = commits.filter(F.col("version") == version).first()
+    return dict(zip(record["tables"], record["rows"]))
 
 
 def read_table(spark: SparkSession, root: str, version: str, table: str) -> DataFrame:
@@ -72,19 +99,25 @@ def open_mart(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
     return {t: read_table(spark, root, version, t) for t in MART_TABLES}
 
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write a table; its rows are counted by the tasks that write them."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(seen.get["rows"])
+
+
 def write_version(spark: SparkSession, root: str, version: str,
-                  tables: dict[str, DataFrame]) -> None:
-    """Write every table of one version (dimensions first, in load order)."""
-    for table in MART_TABLES:
-        df = tables[table]
-        df.write.mode("overwrite").parquet(version_path(root, version, table))
+                  tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Write every table of one version (dimensions first, in load order); the rows of each."""
+    return {table: write_counted(tables[table], version_path(root, version, table)) for table in MART_TABLES}
 
 
-def commit(spark: SparkSession, root: str, version: str, rows: dict[str, int]) -> None:
+def commit(spark: SparkSession, root: str, version: str, rows: dict[str, int],
+           metrics: dict[str, int] | None = None, source: str | None = None) -> None:
     """Publish ``version``: one small commit record makes all tables current."""
     record = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-          list(MART_TABLES), [int(rows[t]) for t in MART_TABLES])], _COMMIT_SCHEMA)
+        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), list(MART_TABLES),
+          [int(rows[t]) for t in MART_TABLES], metrics or {}, source)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(_commits_path(root))
 
 

@@ -15,6 +15,8 @@ SOURCE_FILES = "source_files"
 DEPARTMENTS = "departments"
 SECTOR_CATALOG = "sector_catalog"
 DASHBOARD_SELECTIONS = "dashboard_selections"
+REGISTRY_CHANGES = "registry_changes"
+PREINVESTMENT_STUDIES = "preinvestment_studies"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -49,3 +51,13 @@ def sector_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 def dashboard_selections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Saved dashboard requests (filter lists and a date range)."""
     return read_table(spark, base_dir, DASHBOARD_SELECTIONS)
+
+
+def registry_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes of workbook rows recorded after the workbooks were exported."""
+    return read_table(spark, base_dir, REGISTRY_CHANGES)
+
+
+def preinvestment_studies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What was known about each studied project before its registration."""
+    return read_table(spark, base_dir, PREINVESTMENT_STUDIES)

@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("project_rows", "departments", "sector_catalog", "dashboard_selections", "source_files")
+TABLES = ("project_rows", "departments", "sector_catalog", "dashboard_selections", "source_files",
+          "preinvestment_studies", "registry_changes")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -93,3 +93,21 @@ def test_pareto_matches_sorting(spark):
                 if run >= total * Decimal("0.8"):
                     break
         assert got[dept] == (len(amounts), k), dept
+
+
+def test_least_value_reached_by_a_part_of_each_group(spark):
+    import math
+    import random
+
+    from quipu.operators.quantiles import least_reached
+    pick = random.Random(5)
+    rows = [(g, v) for g, size in (("a", 1), ("b", 5), (None, 37), ("c", 400))
+            for v in [round(pick.gauss(0, 3), pick.choice([0, 1, 6])) for _ in range(size)]]
+    rows += [("c", 0.5)] * 900 + [("b", None), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for part in (0.2, 0.8, 1.0):
+        expected = {}
+        for g in {g for g, v in rows if v is not None}:
+            values = sorted(v for h, v in rows if h == g and v is not None)
+            expected[g] = values[math.ceil(round(part * len(values), 6)) - 1]
+        assert {r.g: r.v for r in least_reached(df, ["g"], "v", part).collect()} == expected
