@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipu.operators.checks import (foreign_key_violations, not_null_counts,
@@ -55,9 +55,9 @@ def load_mart(spark: SparkSession, rows: DataFrame, root: str,
 
     Validate, write, verify, publish: the declared rules are checked on the
     persisted tables that are about to be written (``ValidationError``, and
-    nothing written, when one fails); the new version is written, and its rows
-    are counted on the way; the counts read back from the written files must
-    equal them; only then is the version committed.  Returns (metric, rows):
+    nothing written, when one fails); the new version is written; the rows in its
+    files must add up to those of the source, and the dimensions must be complete;
+    only then is the version committed.  Returns (metric, rows):
     raw_rows, dropped_missing_code, staged_rows, dropped_undated and the row
     count of every table; the commit keeps them too.  ``star`` may pass a
     persisted build of the same rows, ``report`` its integrity report, and
@@ -82,17 +82,16 @@ def load_mart(spark: SparkSession, rows: DataFrame, root: str,
         counts["star_view"] = mart_store.write_counted(by_date(star.placed_view, "registered_on"), place("star_view"))
         cells = summarise(spark.read.parquet(place("star_view")))
         cells.write.mode("overwrite").parquet(place("dashboard_cells"))
-        raw = Observation()
-        counts["quarantine"] = mart_store.write_counted(quarantine_rejected_rows(rows.observe(
-            raw, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("project_code").isNull()).alias("missing"))),
-            place("quarantine"))
-        written = _table_rows({t: spark.read.parquet(place(t)) for t in counts})
-        metrics = {"raw_rows": raw.get["rows"], "dropped_missing_code": raw.get["missing"]}
-        metrics["staged_rows"] = metrics["raw_rows"] - metrics["dropped_missing_code"]
-        metrics["dropped_undated"] = metrics["staged_rows"] - counts["fact_investment"]
-        if written != counts or counts["quarantine"] != metrics["dropped_missing_code"] + metrics["dropped_undated"] \
-                or counts["star_view"] != counts["fact_investment"]:
-            raise ValidationError(f"mart not published: rows in files {written}, rows written {counts}, load {metrics}")
+        rejected = quarantine_rejected_rows(rows)
+        counts["quarantine"] = mart_store.write_counted(rejected, place("quarantine"))
+        missing = spark.read.schema(rejected.schema).parquet(place("quarantine")).filter("project_code IS NULL").count()
+        raw = rows.count()
+        metrics = {"raw_rows": raw, "dropped_missing_code": missing, "staged_rows": raw - missing,
+                   "dropped_undated": counts["quarantine"] - missing}
+        facts = raw - counts["quarantine"]
+        if {counts["fact_investment"], counts["star_view"], counts["audit_log"]} != {facts} \
+                or any(counts[t] != star.dimension_rows(t) for t in DIMENSION_TABLES):
+            raise ValidationError(f"mart not published: {facts} facts expected, rows written {counts}")
         metrics |= {t: counts[t] for t in MART_TABLES}
         mart_store.commit(spark, root, version, counts, metrics, source)
     finally:
@@ -111,10 +110,3 @@ def by_date(df: DataFrame, date: str) -> DataFrame:
     The fact id divides a day that holds many facts.
     """
     return df.repartitionByRange(date, "fact_id").sortWithinPartitions(date, "fact_id")
-
-
-def _table_rows(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Row counts of all tables in one job (one union of per-table counts)."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("t"), "rows")
-             for t, df in tables.items()]
-    return {r["t"]: int(r["rows"]) for r in union_all(parts).collect()}

@@ -24,7 +24,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,10 +100,9 @@ def open_mart(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
 
 
 def write_counted(df: DataFrame, path: str) -> int:
-    """Write a table; its rows are counted by the tasks that write them."""
-    seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(seen.get["rows"])
+    """Write a table; its rows are read off the footers of the written files."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).count()
 
 
 def write_version(spark: SparkSession, root: str, version: str,

@@ -119,3 +119,41 @@ def test_single_request_matches_saved_request(spark, odd_dir):
     row = k.first()
     assert row["facts"] == expected.count()
     assert c.filter("panel = 'level'").count() == 1
+
+
+def test_checks_report_seeded_faults(spark, odd_dir):
+    """Made-up faults: a repeated code, a fact of no sector, a text that is too long."""
+    from quipu.plans.load import integrity_report
+    from quipu.plans.quality import check_limits
+    mart = jobs.published_tables(spark, odd_dir)
+    place = mart["dim_location"].limit(1)
+    mart["dim_location"] = mart["dim_location"].unionByName(place.withColumn("location_id", F.lit(10**6).cast("bigint")))
+    mart["fact_investment"] = mart["fact_investment"].withColumn(
+        "sector_id", F.when(F.col("fact_id") <= 2, F.lit(10**6)).otherwise(F.col("sector_id")).cast("bigint"))
+    found = {(r.table_name, r.column_name, r.rule): r.violations
+             for r in integrity_report(mart).filter("violations > 0").collect()}
+    assert found == {("dim_location", "geo_code", "unique"): 1, ("fact_investment", "sector_id", "foreign_key"): 2}
+    staged = jobs.clean_source(spark, odd_dir).limit(3).withColumn("status", F.repeat(F.lit("x"), 51))
+    before = {tuple(r) for r in check_limits(staged.withColumn("status", F.lit("x"))).collect()}
+    assert {tuple(r) for r in check_limits(staged).collect()} != before
+
+
+def test_reading_loads_only_after_the_source_changed(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = tables.project_rows(spark, source)
+    rows.limit(200).write.parquet(f"{folder}/project_rows.parquet")
+    facts = jobs.build_fact(spark, folder).count()
+    version = jobs.published(spark, folder)["version"]
+    jobs.dim_sector(spark, folder).count()
+    jobs.sector_share(spark, folder).count()
+    assert jobs.published(spark, folder)["version"] == version
+    rows.write.mode("append").parquet(f"{folder}/project_rows.parquet")
+    assert jobs.build_fact(spark, folder).count() > facts
+    assert {r.metric: r.rows for r in jobs.load_metrics(spark, folder).collect()}["raw_rows"] == 200 + rows.count()
+
+
+def test_analyses_read_only_their_columns(spark, odd_dir):
+    plan = jobs.sector_share(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert {s.split(">")[0] for s in plan.split("ReadSchema: struct<")[1:]} == {"sector:string,approved_amount:decimal(18,2)"}
+    assert "row_number() windowspecdefinition(src_file" not in plan
