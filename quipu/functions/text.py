@@ -74,40 +74,72 @@ def first_word_folded(c: Column | str) -> Column:
     """The first word of ``fold_text(c)``, computed by folding only the first
     word: every delimiter (white space, or a character that folds to it) is
     first translated to a plain space, so plain string functions find the
-    word without a regex or folding a name of thousands of characters."""
+    word without a regex or folding a name of thousands of characters.  What
+    one character of the word unfolds to may hold a space again."""
     delims = fold_delimiters()
     spaced = F.translate(_col(c), delims, " " * len(delims))
-    return fold_text(F.substring_index(F.ltrim(spaced), " ", 1))
+    return F.substring_index(F.ltrim(fold_text(F.substring_index(F.ltrim(spaced), " ", 1))), " ", 1)
+
+
+# Characters up to here have a compatibility form, apart from Hangul syllables,
+# whose parts are no letters that any rule looks for.
+_LAST_FOLDED = 0x30000
+_HANGUL = range(0xAC00, 0xD7A4)
 
 
 @functools.lru_cache(maxsize=1)
-def _fold_tables() -> tuple[str, str]:
-    """Translation table derived from the Unicode database: every BMP character
-    whose compatibility decomposition, without combining marks, is a single
-    other character maps to it; combining marks map to nothing (deleted)."""
-    source, target, marks = [], [], []
-    for cp in range(0x10000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
-        ch = chr(cp)
-        if unicodedata.combining(ch):
-            marks.append(ch)
+def _folded() -> dict[str, str]:
+    """What each character becomes, from the Unicode database: its compatibility
+    decomposition without combining marks, where that is another text."""
+    found = {}
+    for code in range(_LAST_FOLDED):
+        if 0xD800 <= code <= 0xDFFF or code in _HANGUL:
             continue
-        folded = "".join(x for x in unicodedata.normalize("NFKD", ch)
-                         if not unicodedata.combining(x))
-        if folded != ch and len(folded) == 1:
-            source.append(ch)
-            target.append(folded)
-    return "".join(source) + "".join(marks), "".join(target)
+        folded = "".join(x for x in unicodedata.normalize("NFKD", chr(code)) if not unicodedata.combining(x))
+        if folded != chr(code):
+            found[chr(code)] = folded
+    return found
+
+
+@functools.lru_cache(maxsize=1)
+def _fold_tables() -> tuple[str, str]:
+    """Translation table of the characters that become one other character or nothing."""
+    single = sorted(((c, t) for c, t in _folded().items() if len(t) <= 1), key=lambda x: not x[1])
+    return "".join(c for c, _ in single), "".join(t for _, t in single)
+
+
+_ENTRY = "\x01"
+
+
+@functools.lru_cache(maxsize=1)
+def _unfolding() -> tuple[str, str]:
+    """Characters that become several, such as an ellipsis: a pattern of the few ranges
+    where they lie, which tells most texts apart at once, and one text of entries, each
+    a mark, the character and what it becomes."""
+    several = {c: t for c, t in _folded().items() if len(t) > 1}
+    codes = [ord(c) for c in several]
+    starts = [c for c, before in zip(codes, [-1000, *codes]) if c - before > 100]
+    ends = [c for c, after in zip(codes, [*codes[1:], 1 << 30]) if after - c > 100]
+    ranges = "".join(f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in zip(starts, ends))
+    return f"[{ranges}]", _ENTRY + _ENTRY.join(c + t for c, t in several.items())
 
 
 def fold_text(c: Column | str) -> Column:
-    """Upper-case, decompose and drop combining marks ('ñ' -> 'N', 'é' -> 'E'),
-    for matching only.  Precomposed and decomposed accents both fold.  A
-    character whose decomposition is several characters (ligatures such as
-    'ﬁ') keeps its form; ``fold_text_exact`` expands those too."""
+    """Upper-case, decompose and drop combining marks ('ñ' -> 'N', 'é' -> 'E', '…' -> '...'),
+    for matching only.  Precomposed and decomposed accents both fold.  Only texts
+    that hold a character which becomes several are taken apart.  Hangul syllables
+    keep their form; ``fold_text_exact`` decomposes those too."""
     source, target = _fold_tables()
-    return F.translate(F.upper(_col(c)), source, target)
+    pattern, entries = _unfolding()
+    upper, table = F.upper(_col(c)), F.lit(entries)
+
+    def unfold(x: Column) -> Column:
+        entry = F.concat(F.lit(_ENTRY), x)
+        after = F.substr(table, F.instr(table, entry) + F.length(entry))
+        return F.when(table.contains(entry), F.substring_index(after, _ENTRY, 1)).otherwise(x)
+
+    apart = F.array_join(F.transform(F.regexp_extract_all(upper, F.lit("(?s)(.)")), unfold), "")
+    return F.translate(F.when(upper.rlike(pattern), apart).otherwise(upper), source, target)
 
 
 def _fold_python(text: str | None) -> str | None:

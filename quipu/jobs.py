@@ -26,7 +26,7 @@ from quipu.session import ensure_checkpoint_dir
 from quipu.sources import mart_store, tables
 
 # Changes whenever the rules of the load do, so that readers don't take a mart of older rules.
-RULES = "4"
+RULES = "5"
 
 # Per-application caches, keyed by (application id, data folder): the
 # persisted build and the integrity report.

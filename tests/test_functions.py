@@ -35,23 +35,35 @@ def test_trim_matches_python_strip(spark):
     assert got == [E.trim(t) for t in TEXTS]
 
 
-def test_exact_fold_matches_python(spark):
-    got = [r[0] for r in _rows(spark, TEXTS).select(fold_text_exact("s")).collect()]
-    assert got == [E.fold(t) for t in TEXTS]
-
-
-def test_translate_fold_on_accented_latin(spark):
-    words = ["ñandú", "Árbol", "CAÑAVERAL", "Perú", "Ôé", "ç"]
-    got = [r[0] for r in _rows(spark, words).select(fold_text("s")).collect()]
-    assert got == [E.fold(w) for w in words]
+# Worked out by hand: text, folded text, level if it names a body, type if it names a project.
+NAMES = [
+    ("  Mejoramiento, del servicio ", "MEJORAMIENTO, DEL SERVICIO", "OTROS", "MEJORAMIENTO"),
+    ("\tInstalación: de redes ", "INSTALACION: DE REDES", "OTROS", "INSTALACION"),
+    (".Programa; social", ".PROGRAMA; SOCIAL", "OTROS", "PROGRAMA"),
+    ("\u3000CREACIÓN de pistas", "CREACION DE PISTAS", "OTROS", "CREACION"),
+    ("'Ampliacion del local", "'AMPLIACION DEL LOCAL", "OTROS", "OTROS"),
+    ("MEJORAMIENTO,AMPLIACION de vías", "MEJORAMIENTO,AMPLIACION DE VIAS", "OTROS", "OTROS"),
+    ("Mejoramiento… del canal", "MEJORAMIENTO... DEL CANAL", "OTROS", "MEJORAMIENTO"),
+    ("…Rehabilitación del puente", "...REHABILITACION DEL PUENTE", "OTROS", "REHABILITACION"),
+    ("Ampliacio\u0301n ½ km", "AMPLIACION 1\u20442 KM", "OTROS", "AMPLIACION"),
+    ("Estudio de preinversión", "ESTUDIO DE PREINVERSION", "OTROS", "OTROS"),
+    ("   ", "", "OTROS", "OTROS"), ("", "", "OTROS", "OTROS"), (None, None, "OTROS", "OTROS"),
+    ("Municipalidad Distrital de Ñahuimpuquio", "MUNICIPALIDAD DISTRITAL DE NAHUIMPUQUIO", "GOBIERNO LOCAL", "OTROS"),
+    ("GOBIERNO REGIONAL DE CUSCO", "GOBIERNO REGIONAL DE CUSCO", "GOBIERNO REGIONAL", "OTROS"),
+    ("Región Lima Metropolitana", "REGION LIMA METROPOLITANA", "GOBIERNO REGIONAL", "OTROS"),
+    ("Ministerio de Salud", "MINISTERIO DE SALUD", "GOBIERNO NACIONAL", "OTROS"),
+    ("Presidencia del Consejo", "PRESIDENCIA DEL CONSEJO", "GOBIERNO NACIONAL", "OTROS"),
+    ("O\ufb01cina de la SUNAT", "OFICINA DE LA SUNAT", "GOBIERNO NACIONAL", "OTROS"),
+    ("Junta vecinal", "JUNTA VECINAL", "OTROS", "OTROS"), ("jne", "JNE", "GOBIERNO NACIONAL", "OTROS"),
+]
 
 
-def test_classifiers_match_rules(spark):
-    df = _rows(spark, TEXTS).select("s", GOV_LEVEL_RULES.column("s").alias("level"),
-                                    INTERVENTION_RULES.column("s").alias("type"))
-    for r in df.collect():
-        assert r["level"] == E.gov_level(r["s"]), r["s"]
-        assert r["type"] == E.intervention_type(r["s"]), r["s"]
+def test_folds_and_classes_of_names(spark):
+    s = trim_text("s")
+    found = _rows(spark, [n[0] for n in NAMES]).select(
+        "s", fold_text(s), GOV_LEVEL_RULES.column("s"), INTERVENTION_RULES.column("s"), fold_text_exact(s)).collect()
+    for row, name in zip(found, NAMES):
+        assert tuple(row) == (*name, name[1])
 
 
 def test_day_first_parse(spark):
