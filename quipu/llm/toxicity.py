@@ -224,8 +224,10 @@ def _originals(texts: list[str], toxic: np.ndarray) -> np.ndarray:
     """
     unused = np.iinfo(np.uint64).max
     least = np.full((len(texts), SKETCH), unused)
-    for row, runs in zip(least, shingle_sets(pa.array([t or "" for t in texts], pa.large_string()), 5)):
-        np.minimum.at(row, (runs % np.uint64(SKETCH)).astype(np.int64), runs)
+    for start in range(0, len(texts), 100):  # so that few texts' runs are in memory
+        some = pa.array([t or "" for t in texts[start:start + 100]], pa.large_string())
+        for row, runs in zip(least[start:], shingle_sets(some, 5)):
+            np.minimum.at(row, (runs % np.uint64(SKETCH)).astype(np.int64), runs)
     original = np.full(len(texts), -1)
     for i in range(len(texts)):
         if original[i] < 0:
@@ -269,8 +271,11 @@ def train(texts: list[str], toxic: list[int], share: float | None = None,
     label = np.array(toxic, np.int64)
     sampled = float(label.mean()) if len(label) else 0.0
     share = sampled if share is None else share
-    sentences = [(i, {w for w in (_BARE.sub("", w) for w in s.lower().split()) if len(w) > 2})
-                 for i, text in enumerate(texts) for s in _SENTENCE.split(text or "")]
+    # Only toxic texts are judged sentence by sentence; each word is in memory once.
+    once: dict[str, str] = {}
+    sentences = [(i, {once.setdefault(w, w) for w in (_BARE.sub("", w) for w in s.lower().split()) if len(w) > 2})
+                 for i, text in enumerate(texts)
+                 for s in (_SENTENCE.split(text or "") if label[i] else [text or ""])]
     against = {}
     if 0 < sampled < 1:
         # Where too few texts differ to be sure of any word, every copy counts.

@@ -43,3 +43,13 @@ def test_surroundings_reveal_unseen_identifiers(spark):
     assert masked[100] == masked[3] == "please call me <phone> today"
     assert masked[102] is None
     assert privacy.find(privacy.extract(df.limit(0))).count() == 0
+
+
+def test_query_counts_each_kind_by_itself(spark, tmp_path):
+    """Made-up contact data: the counts of the four kinds differ, and a null text has none."""
+    from quipu.llm import queries
+    rows = [(1, "a@b.example c@d.example, e@f.example"), (2, "10.0.0.1 and 10.0.0.2, x@y.example"),
+            (3, "call +1 555 010 9999; card 4111 1111 1111 1111"), (4, None), (5, "nothing")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.private_data(spark, str(tmp_path)).select("doc_id", "n_email", "n_ip", "n_card", "n_phone")
+    assert sorted(map(tuple, found.collect())) == [(1, 3, 0, 0, 0), (2, 1, 2, 0, 0), (3, 0, 0, 1, 1), (4, 0, 0, 0, 0), (5, 0, 0, 0, 0)]
