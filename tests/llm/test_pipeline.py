@@ -35,3 +35,18 @@ def test_near_copies_are_found_row_by_row_whatever_the_ids(spark, tmp_path):
     assert {(1, a), (1, b)} == {tuple(x) for x in kept if x.doc_id}
     texts = [x.text for x in kept if x.doc_id is None]
     assert len(texts) == 4 and texts.count("") == 2 and None in texts
+
+
+def test_extra_columns_keep_their_values_whatever_their_names(spark, tmp_path):
+    """Made-up columns with the names that operators give to theirs."""
+    docs = spark.createDataFrame(
+        [(1, "ask a@b.example today", 21, "m", 5, "s"), (2, None, None, None, None, None)],
+        "doc_id long, text string, n_chars long, mentions string, n_hit long, spans string")
+    spark.createDataFrame([("q", "some other passage")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage in (corpus_pipeline.drop_contaminated, corpus_pipeline.mask_private_data):
+        docs = stage(spark, docs, str(tmp_path))
+    rows = {r.doc_id: r for r in docs.collect()}
+    assert docs.columns == ["doc_id", "text", "n_chars", "mentions", "n_hit", "spans"]
+    assert tuple(rows[1])[3:] == ("m", 5, "s") and "a@b" not in rows[1].text and rows[1].n_chars == len(rows[1].text)
+    assert tuple(rows[2]) == (2, None, None, None, None, None)
+    assert corpus_pipeline.mask_private_data(spark, docs.limit(0), str(tmp_path)).count() == 0
