@@ -15,6 +15,15 @@ from quipu.llm.queries import tokenizer_file
 from quipu.session import scratch_path
 
 
+def _pack(docs: DataFrame) -> DataFrame:
+    """The text, and all other columns as one, so that none meets a column that an operator adds."""
+    return docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest"))
+
+
+def _unpack(packed: DataFrame, columns: list[str]) -> DataFrame:
+    return packed.select(*[F.col("text") if c == "text" else F.col(f"rest.`{c}`") for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that are more likely harmless than toxic."""
     model = toxicity.train_on(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
@@ -36,19 +45,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that share no passage with a benchmark item."""
+    """Keep documents that share no passage with a benchmark item; a null text shares none."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return decontaminate.find_items(docs, items).filter("n_hit = 0").select(docs.columns)
+    return _unpack(decontaminate.find_items(_pack(docs), items).filter("n_hit = 0"), docs.columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put the kind of personal data in the place of each occurrence."""
-    masked = privacy.mask(privacy.find(privacy.extract(docs)))
+    """Put the kind of personal data in the place of each occurrence; a null text stays null."""
+    masked = _unpack(privacy.mask(privacy.find(privacy.extract(_pack(docs)))), docs.columns)
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Turn the texts into tokens, packed as little-endian unsigned 32-bit integers."""
+    """Turn the texts into tokens, packed as little-endian unsigned 32-bit integers; a null text has none."""
     return bpe.encode(docs, tokenizer_file()).select(
         "doc_id", "lang", "source", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
 
