@@ -229,6 +229,12 @@ def geo_code_conflicts(spark, data_dir):
     return quality.geo_code_conflicts(star.staged, star.dim_location)
 
 
+def repair_locations(spark, data_dir):
+    """Facts with a mistyped geo code or booked in a wrong department, with the right ones."""
+    star = star_schema(spark, data_dir)
+    return quality.repair_locations(star.numbered, star.dim_location, tables.departments(spark, data_dir))
+
+
 def entity_name_variants(spark, data_dir):
     return quality.entity_name_variants(star_schema(spark, data_dir).staged)
 

@@ -812,7 +812,30 @@ RESERVE_ADEQUACY_SQL = _with_view("""
       FROM ranked GROUP BY ALL""")
 
 
+REPAIR_LOCATIONS_SQL = _with_view(f""", known AS (
+        SELECT {_fold(_trim('department'))} AS folded, min(dept_code) AS dept_code,
+          arg_min(department, dept_code) AS department FROM departments GROUP BY 1),
+      fact AS (
+        SELECT row_number() OVER (ORDER BY src_file, src_row) AS fact_id, geo_code, department AS own,
+          {_fold('department')} AS folded, {_fold('province')} AS province, {_fold('district')} AS district
+        FROM staged WHERE registered_on IS NOT NULL),
+      placed AS (
+        SELECT fact.*, known.department, l.department AS mart_department,
+          coalesce(geo_code // 10000 = dept_code, false) AS sound
+        FROM fact JOIN known USING (folded) LEFT JOIN location l USING (geo_code)),
+      ranked AS (
+        SELECT folded, province, district, geo_code,
+          row_number() OVER (PARTITION BY folded, province, district ORDER BY count(*) DESC, geo_code) AS place
+        FROM placed WHERE sound GROUP BY folded, province, district, geo_code)
+      SELECT fact_id, p.geo_code, CASE WHEN sound THEN p.geo_code
+          WHEN province NOT IN ('NO ESPECIFICADO', 'NAN') AND district NOT IN ('NO ESPECIFICADO', 'NAN')
+          THEN r.geo_code END AS right_geo_code, mart_department, department
+      FROM placed p LEFT JOIN (FROM ranked WHERE place = 1) r USING (folded, province, district)
+      WHERE NOT sound OR mart_department IS DISTINCT FROM department""")
+
+
 STATEMENTS: dict[str, str] = {
+    "repair_locations": REPAIR_LOCATIONS_SQL,
     "dashboard_request": DASHBOARD_REQUEST_SQL,
     "reserve_adequacy": RESERVE_ADEQUACY_SQL,
     "dim_from_distinct": DIM_FROM_DISTINCT_SQL,

@@ -13,8 +13,9 @@ from pyspark.sql.types import NumericType
 
 from quipu.functions.dates import parse_dayfirst
 from quipu.functions.numbers import total
-from quipu.functions.text import fold_text_exact
+from quipu.functions.text import fold_text, fold_text_exact, trim_text
 from quipu.operators.dimensions import broadcast_if_small
+from quipu.plans.rules import UNSPECIFIED
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -181,3 +182,34 @@ def department_components(staged: DataFrame) -> DataFrame:
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(
         F.col("vertex").alias("department"), "component", "size")
+
+
+def repair_locations(facts: DataFrame, dim_location: DataFrame, departments: DataFrame) -> DataFrame:
+    """Facts that the mart books in a wrong department or under a mistyped geo code, put right.
+
+    ``facts`` are dated staged rows with their ids and own place names.  A code is
+    sound if it begins with the number of the fact's own department.  Any other code
+    gives way to the one that most sound facts of the same district carry, the least
+    of equally common ones; it is null where no sound fact names that district, or
+    where the province or district isn't known.  Facts of no listed department are
+    left out.  Sound facts are counted by place before any join, so a district with
+    many facts is one row.
+    """
+    known = (departments.groupBy(fold_text(trim_text("department")).alias("_department"))
+             .agg(F.min_by(F.struct("dept_code", F.col("department").alias("name")), "dept_code").alias("_own")))
+    places = ["_department", "_province", "_district"]
+    placed = facts.select("fact_id", "geo_code", *[fold_text(p[1:]).alias(p) for p in places]) \
+        .join(F.broadcast(known), "_department")
+    sound = F.coalesce(F.floor(F.col("geo_code") / 10000) == F.col("_own.dept_code"), F.lit(False))
+    placed = placed.withColumn("_sound", sound)
+
+    unnamed = [UNSPECIFIED, "NAN"]
+    usual = (placed.filter(F.col("_sound") & ~F.col("_province").isin(unnamed) & ~F.col("_district").isin(unnamed))
+             .groupBy(*places, "geo_code").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy(*places).agg(F.max_by("geo_code", F.struct("n", -F.col("geo_code"))).alias("_usual")))
+    booked = dim_location.select("geo_code", F.col("department").alias("mart_department"))
+    found = placed.join(broadcast_if_small(booked), "geo_code", "left") \
+        .filter(~F.col("_sound") | ~F.col("mart_department").eqNullSafe(F.col("_own.name")))
+    return found.join(broadcast_if_small(usual), places, "left").select(
+        "fact_id", "geo_code", F.when(F.col("_sound"), F.col("geo_code")).otherwise(F.col("_usual")).alias("right_geo_code"),
+        "mart_department", F.col("_own.name").alias("department"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quipu import jobs
+from quipu.plans import quality
 from tests import expected as E
 
 
@@ -126,3 +127,21 @@ def test_entity_levels_ignore_case_and_accents(spark, odd):
     by_fold = levels.withColumn("f", F.upper("entity")).groupBy("f") \
         .agg(F.countDistinct("gov_level").alias("n"))
     assert by_fold.filter("n > 1").count() == 0
+
+
+def test_repair_locations_by_hand(spark):
+    facts = spark.createDataFrame([
+        (1, 10101, "CUSCO", "CALCA", "PISAC"), (2, 10102, "Cusco", "CALCA", "PÍSAC"),  # equally common: the least
+        (3, 20101, "CUSCO", "CALCA", "PISAC"), (4, None, "CUSCO", "CALCA", "PISAC"),
+        (5, 20101, "CUSCO", "CALCA", "LAMAY"),  # no sound fact there
+        (6, 10103, "CUSCO", "CALCA", "NO ESPECIFICADO"), (7, 20101, "CUSCO", "CALCA", "NO ESPECIFICADO"),
+        (8, 20101, "PUNO", "LAMPA", "CABANILLA"), (9, 20101, "ELSEWHERE", "LAMPA", "CABANILLA"),
+    ], "fact_id long, geo_code int, department string, province string, district string")
+    booked = spark.createDataFrame([(10101, "CUSCO"), (10102, "PUNO"), (10103, "CUSCO"), (20101, "PUNO")],
+                                   "geo_code int, department string")
+    departments = spark.createDataFrame([(1, "CUSCO"), (2, "PUNO"), (3, "Cusco")], "dept_code int, department string")
+    for order in (F.col("fact_id"), F.col("fact_id").desc()):
+        found = quality.repair_locations(facts.orderBy(order), booked, departments)
+        assert sorted(map(tuple, found.collect())) == [
+            (2, 10102, 10102, "PUNO", "CUSCO"), (3, 20101, 10101, "PUNO", "CUSCO"), (4, None, 10101, None, "CUSCO"),
+            (5, 20101, None, "PUNO", "CUSCO"), (7, 20101, None, "PUNO", "CUSCO")]
