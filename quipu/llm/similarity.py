@@ -9,7 +9,8 @@ few shingles in this order, their *prefix*.  So the join works on prefixes:
 2. Prefixes are dealt out by shingle.  Each shingle gives the group of classes that
    have it; equal groups are counted once, with their number of shingles.
 3. The places of a common shingle in two prefixes bound the overlap from above;
-   pairs that can't reach the threshold go, the rest is verified on the whole sets.
+   pairs that can't reach the threshold go.  So do those whose sets differ too
+   much by their parity bits.  The rest is verified on the whole sets.
 
 Documents are reported by component, so a list of m similar documents must not
 become m * m pairs.  A first round only pairs each class with the head of one
@@ -234,8 +235,33 @@ def _apart(lists: DataFrame, joined: DataFrame, threshold: int) -> DataFrame:
     return members.select("m").mapInArrow(pair, "a long, b long").distinct()
 
 
-def _needed_sets(classes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One row for each class that is in a pair, and few others.
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of a set's shingles falls into each slot, one bit a slot.
+
+    The slots are a power of two, two to four for each shingle and 64 at least.
+    """
+    slots = max(64, 1 << int(2 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    at = (shingles & np.uint64(slots - 1)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=slots) & 1).astype(bool), bitorder="little").tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """A lower bound of the number of shingles that only one of two sets has, from their parity bits.
+
+    Common shingles cancel out, and each other shingle changes one slot.  The
+    longer bits are folded to the shorter ones' slots first.
+    """
+    if len(x) < len(y):
+        x, y = y, x
+    bits, size = int.from_bytes(x, "little"), 8 * len(x)
+    while size > 8 * len(y):
+        size //= 2
+        bits = (bits >> size) ^ (bits & ((1 << size) - 1))
+    return (bits ^ int.from_bytes(y, "little")).bit_count()
+
+
+def _sets_of(classes: DataFrame, pairs: DataFrame, parity: bool) -> DataFrame:
+    """One row for each class that is in a pair, and few others: its shingles or only their parity bits.
 
     The pairs' classes mark slots of a table of fixed size; sets without a mark
     go before the shuffle.
@@ -249,23 +275,43 @@ def _needed_sets(classes: DataFrame, pairs: DataFrame) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            yield batch.filter(pa.array(wanted[batch.column(0).to_numpy() & (SLOTS - 1)]))
+            kept = batch.filter(pa.array(wanted[batch.column(0).to_numpy() & (SLOTS - 1)]))
+            if parity:
+                bits = [parity_bits(_unpack(x.as_py())) for x in kept.column(2)]
+                kept = kept.set_column(2, "shingles", pa.array(bits, pa.binary()))
+            yield kept
 
-    return (classes.select("node", "shingles").mapInArrow(keep, "node long, shingles binary")
+    return (classes.select("node", "size", "shingles").mapInArrow(keep, "node long, size long, shingles binary")
             .dropDuplicates(["node"]))
 
 
+def _with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs with the sizes (m, n) and the contents (x, y) of both their sets."""
+    return (pairs.select("a", "b").join(sets.withColumnsRenamed({"node": "a", "size": "m", "shingles": "x"}), "a")
+            .join(sets.withColumnsRenamed({"node": "b", "size": "n", "shingles": "y"}), "b")
+            .select("a", "b", "m", "n", "x", "y"))
+
+
 def _verify(pairs: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
-    """The pairs whose whole sets reach the threshold, as edges (src, dst)."""
+    """The pairs whose whole sets reach the threshold, as edges (src, dst).
+
+    Parity bits take a twentieth of a set's room.  They rule out most pairs that
+    only share a passage, so that whole sets travel for few others than links.
+    """
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = (100 - threshold) * (batch.column(2).to_numpy() + batch.column(3).to_numpy())
+            apart = [least_difference(x.as_py(), y.as_py()) for x, y in zip(batch.column(4), batch.column(5))]
+            yield batch.select([0, 1]).filter(pa.array((100 + threshold) * np.asarray(apart, np.int64) <= both))
+
     pairs = pairs.checkpoint()
-    sets = _needed_sets(classes, pairs)
-    both = (pairs.select("a", "b").join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a")
-            .join(sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b"))
+    pairs = (_with_both(pairs, _sets_of(classes, pairs, parity=True))
+             .mapInArrow(possible, "a long, b long").checkpoint())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for x, y in zip(batch.column(2), batch.column(3)):
+            for x, y in zip(batch.column(4), batch.column(5)):
                 x, y = _unpack(x.as_py()), _unpack(y.as_py())
                 merged = np.concatenate([x, y])
                 merged.sort(kind="stable")
@@ -274,7 +320,7 @@ def _verify(pairs: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["src", "dst"]) \
                 .filter(pa.array(linked, pa.bool_()))
 
-    return both.select("a", "b", "x", "y").mapInArrow(compare, "src long, dst long")
+    return _with_both(pairs, _sets_of(classes, pairs, parity=False)).mapInArrow(compare, "src long, dst long")
 
 
 def components(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5,

@@ -60,3 +60,16 @@ def test_odd_rows(spark):
     found = {tuple(x) for x in similarity.components(df).collect()}
     assert found == {(1, 0, 1), (2, 2, 2), (None, 2, 2), (3, 2, 2), (4, 0, 4)}
     assert similarity.components(df.limit(0)).count() == 0
+
+
+def test_parity_bits_bound_the_difference():
+    r = similarity.np.random.default_rng(5)
+    for size in (0, 1, 31, 32, 33, 500, 2100):
+        for common in {0, size // 2, size - size // 10, size}:
+            pool = similarity.np.unique(r.integers(0, 1 << 48, 3 * size + 9, dtype="uint64"))
+            r.shuffle(pool)
+            x, y = pool[:size], pool[size - common:2 * size - common + r.integers(0, 9)]
+            apart = len(set(x.tolist()) ^ set(y.tolist()))
+            bound = similarity.least_difference(similarity.parity_bits(x), similarity.parity_bits(y))
+            assert bound <= apart
+            assert bound >= apart // 3  # most differences fall into slots of their own
