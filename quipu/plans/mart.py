@@ -71,8 +71,8 @@ class StarSchema:
     def from_rows(cls, spark: SparkSession, rows: DataFrame, **kw) -> "StarSchema":
         return cls(spark, clean_source(rows), **kw)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    def _keep(self, df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
+        df = df.persist(level)
         self._persisted.append(df)
         return df
 
@@ -136,10 +136,15 @@ class StarSchema:
         numbered = ids_in_value_order(first, "location_id", ["src_file", "src_row"])
         return self._keep(conform(numbered, "dim_location"))
 
+    @cached_property
+    def first_project_rows(self) -> DataFrame:
+        """The first row of each project.  Numbering reads them three times, so
+        they are kept, on disk, instead of being sorted out anew each time."""
+        return self._keep(keep_first(self.staged, "project_code", ["project_name"]), StorageLevel.DISK_ONLY)
+
     @cached_property
     def dim_project(self) -> DataFrame:
-        first = keep_first(self.staged, "project_code", ["project_name"])
-        return self._keep(conform(ids_in_source_order(first, "project_id"), "dim_project"))
+        return self._keep(conform(ids_in_source_order(self.first_project_rows, "project_id"), "dim_project"))
 
     @cached_property
     def dim_gov_level(self) -> DataFrame:

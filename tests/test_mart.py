@@ -26,6 +26,16 @@ def test_view_equals_fact_joined_to_dimensions(spark, odd_dir):
     assert direct.exceptAll(joined).count() == 0 and joined.exceptAll(direct).count() == 0
 
 
+def test_first_project_rows_are_kept_for_numbering(spark, odd_dir):
+    star = StarSchema.from_rows(spark, tables.project_rows(spark, odd_dir))
+    try:
+        names = star.dim_project.select("project_code", "project_name")
+        assert star.first_project_rows.is_cached
+        assert names.exceptAll(star.first_project_rows.select(*names.columns)).count() == 0
+    finally:
+        star.release()
+
+
 def test_tables_have_declared_schemas(spark, odd_dir):
     for name, df in jobs.star_schema(spark, odd_dir).tables().items():
         assert [f.name for f in df.schema.fields] == [f.name for f in MART_SCHEMAS[name].fields]
