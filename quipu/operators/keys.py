@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 1 << 20
+# Small enough that the blocks of a large table spread evenly over the tasks
+# and each is sorted in memory.
+BLOCK_ROWS = 1 << 16
 
 
 def ids_in_source_order(df: DataFrame, id_col: str, file_col: str = "src_file",

@@ -24,6 +24,22 @@ def test_ids_in_source_order_across_blocks(spark):
     assert [by_id[i] for i in range(1, len(rows) + 1)] == order
 
 
+def test_a_long_file_is_numbered_by_several_tasks(spark):
+    rows = spark.range(1, 400_001).select(F.lit(1).alias("src_file"), F.col("id").alias("src_row"))
+    # Spark would merge small tasks, or join so small a table in one.
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        got = ids_in_source_order(rows, "id").select("id", "src_row", F.spark_partition_id().alias("task"))
+        wrong, tasks = got.agg(F.count(F.when(F.col("id") != F.col("src_row"), 1)), F.countDistinct("task")).first()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert wrong == 0 and tasks > 1
+
+
 def test_keep_first_takes_first_row_attributes(spark):
     rows = [(2, 1, 10, "b"), (1, 5, 10, "a"), (1, 2, 11, "c"), (1, 3, 10, "z"), (3, 1, 11, "d")]
     df = spark.createDataFrame(rows, "src_file long, src_row long, k long, name string")
