@@ -24,6 +24,7 @@ from array import array
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -71,6 +72,8 @@ class Pieces:
         self.raw = [b"" if i in self.controls else " ⁇ ".encode() if self.model.is_unknown(i)
                     else bytes([int(t[1:-1], 16)]) if self.model.is_byte(i)
                     else t.replace(SPACE, " ").encode() for i, t in zip(ids, texts)]
+        self.raw_table = pa.array(self.raw, pa.large_binary())
+        self.is_control = np.array([i in self.controls for i in ids])
 
     def _grow(self) -> None:
         """How each piece grows at its edges, and the automaton of the pieces that can occur.
@@ -200,6 +203,27 @@ class Pieces:
         return text[1:] if added else text
 
 
+    def decode_lists(self, lists: pa.ListArray) -> list[str]:
+        """The text of each list of ids, all looked up at once; a null list has none."""
+        ids = lists.flatten()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        _, places, found = self.raw_table.take(ids).buffers()
+        places, numbers = np.frombuffer(places, np.int64), ids.to_numpy()
+        controls = np.concatenate([[0], np.cumsum(self.is_control[numbers])])
+        texts, start = [], 0
+        for end in ends.tolist():
+            if start == end:
+                texts.append("")
+            elif controls[end - 1] > controls[start]:  # a control id before the last one
+                texts.append(self.decode(numbers[start:end].tolist()))
+            else:
+                text = found[places[start]:places[end]].to_pybytes().decode("utf-8", "quipu.one_byte")
+                added = self.adds_space and self.texts[numbers[start]].startswith(SPACE)
+                texts.append(text[1:] if added else text)
+            start = end
+        return texts
+
+
 @functools.lru_cache(maxsize=2)
 def load(model_file: str) -> Pieces:
     """The pieces of a model file, kept by the process for its later tasks."""
@@ -228,7 +252,6 @@ def decode(df: DataFrame, model_file: str, ids: str = "piece_ids", text: str = "
     """Add the text that piece ids stand for."""
     def prepare():
         pieces = load(model_file)
-        return lambda column, _: [pa.array([pieces.decode(x.values.to_pylist() if x.is_valid else [])
-                                            for x in column], pa.string())]
+        return lambda column, _: [pa.array(pieces.decode_lists(column), pa.string())]
 
     return add_columns(df, ids, f"`{text}` string", prepare)

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -40,6 +41,14 @@ def test_any_ids_decode_as_the_library_does(library, table):
         assert table.decode(ids) == library.decode(ids), ids
 
 
+def test_lists_of_ids_decode_as_the_library_does(library, table):
+    lists = [[RANDOM.choice([RANDOM.randrange(0, 259), RANDOM.randrange(0, 32000)]) for _ in range(n % 9)] for n in range(900)]
+    lists += [[2], [1, 2], [0], *([*library.encode(t), 2] for t in TEXTS)]
+    column = pa.array([None, [5], *lists, None], pa.list_(pa.int32()))
+    assert table.decode_lists(column[2:]) == [*map(library.decode, lists), ""]
+    assert table.decode_lists(column[:1]) == [""] and table.decode_lists(column[:0]) == []
+
+
 def test_each_prefix_has_the_last_piece_of_its_encoding(library, table):
     text = "▁international▁settlements"
     for size, last in enumerate(table.last_pieces(text)[1:], 1):
