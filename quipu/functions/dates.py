@@ -18,11 +18,10 @@ def parse_dayfirst(c: Column | str) -> Column:
     time of day is dropped so one day is one date.
 
     Two regex passes: day-first text is rewritten as year-month-day, then the
-    date part of a year-month-day text is taken and parsed strictly."""
+    date part of a year-month-day text is taken and cast, which is strict too."""
     from quipu.functions.text import trim_text
     t = trim_text(F.col(c) if isinstance(c, str) else c)
-    ymd = F.regexp_extract(F.regexp_replace(t, _DAY_FIRST, "$3-$2-$1"), _ISO, 1)
-    return F.when(ymd != "", F.try_to_date(ymd, "y-M-d"))
+    return F.regexp_extract(F.regexp_replace(t, _DAY_FIRST, "$3-$2-$1"), _ISO, 1).try_cast("date")
 
 
 def calendar_parts(d: Column | str, prefix: str = "") -> list[Column]:

@@ -72,13 +72,14 @@ def fold_delimiters() -> str:
 
 def first_word_folded(c: Column | str) -> Column:
     """The first word of ``fold_text(c)``, computed by folding only the first
-    word: every delimiter (white space, or a character that folds to it) is
-    first translated to a plain space, so plain string functions find the
-    word without a regex or folding a name of thousands of characters.  What
-    one character of the word unfolds to may hold a space again."""
+    word: leading delimiters (white space, or characters that fold to it) are
+    trimmed and the text is cut at its first plain space, so only this short part
+    is searched for other delimiters.  What one character of the word unfolds to
+    may hold a space again."""
     delims = fold_delimiters()
-    spaced = F.translate(_col(c), delims, " " * len(delims))
-    return F.substring_index(F.ltrim(fold_text(F.substring_index(F.ltrim(spaced), " ", 1))), " ", 1)
+    head = F.substring_index(F.ltrim(_col(c), F.lit(delims)), " ", 1)
+    word = F.substring_index(F.translate(head, delims, " " * len(delims)), " ", 1)
+    return F.substring_index(F.ltrim(fold_text(word)), " ", 1)
 
 
 # Characters up to here have a compatibility form, apart from Hangul syllables,
@@ -112,16 +113,18 @@ _ENTRY = "\x01"
 
 
 @functools.lru_cache(maxsize=1)
-def _unfolding() -> tuple[str, str]:
-    """Characters that become several, such as an ellipsis: a pattern of the few ranges
-    where they lie, which tells most texts apart at once, and one text of entries, each
-    a mark, the character and what it becomes."""
+def _unfolding() -> tuple[str, str, str]:
+    """Characters that become several, such as an ellipsis: a pattern of all that lies
+    outside the first two gaps between them, where nearly all Latin text is, a slower
+    pattern of the ranges where they lie, and one text of entries, each a mark, the
+    character and what it becomes."""
     several = {c: t for c, t in _folded().items() if len(t) > 1}
     codes = [ord(c) for c in several]
     starts = [c for c, before in zip(codes, [-1000, *codes]) if c - before > 100]
     ends = [c for c, after in zip(codes, [*codes[1:], 1 << 30]) if after - c > 100]
     ranges = "".join(f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in zip(starts, ends))
-    return f"[{ranges}]", _ENTRY + _ENTRY.join(c + t for c, t in several.items())
+    beyond = f"[^\\x{{0}}-\\x{{{starts[0] - 1:X}}}\\x{{{ends[0] + 1:X}}}-\\x{{{starts[1] - 1:X}}}]"
+    return beyond, f"[{ranges}]", _ENTRY + _ENTRY.join(c + t for c, t in several.items())
 
 
 def fold_text(c: Column | str) -> Column:
@@ -130,7 +133,7 @@ def fold_text(c: Column | str) -> Column:
     that hold a character which becomes several are taken apart.  Hangul syllables
     keep their form; ``fold_text_exact`` decomposes those too."""
     source, target = _fold_tables()
-    pattern, entries = _unfolding()
+    beyond, pattern, entries = _unfolding()
     upper, table = F.upper(_col(c)), F.lit(entries)
 
     def unfold(x: Column) -> Column:
@@ -139,7 +142,7 @@ def fold_text(c: Column | str) -> Column:
         return F.when(table.contains(entry), F.substring_index(after, _ENTRY, 1)).otherwise(x)
 
     apart = F.array_join(F.transform(F.regexp_extract_all(upper, F.lit("(?s)(.)")), unfold), "")
-    return F.translate(F.when(upper.rlike(pattern), apart).otherwise(upper), source, target)
+    return F.translate(F.when(upper.rlike(beyond) & upper.rlike(pattern), apart).otherwise(upper), source, target)
 
 
 def _fold_python(text: str | None) -> str | None:

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from quipu.functions.dates import calendar_parts, parse_dayfirst
 from quipu.functions.formatting import format_count, format_millions, format_signed_pct
-from quipu.functions.text import fold_text, fold_text_exact, trim_text
+from quipu.functions.text import first_word_folded, fold_text, fold_text_exact, trim_text
 from quipu.plans.rules import GOV_LEVEL_RULES, INTERVENTION_RULES
 from tests import expected as E
 
@@ -89,3 +89,11 @@ def test_labels(spark):
     assert [tuple(r) for r in rows] == [
         ("1,234", "S/ 1,234.5M", "+15.3%"), ("0", "S/ 0.0M", "+0.0%"),
         ("1,000,000", "S/ 1.2M", "-2.0%"), ("7", "S/ 1.4M", "-0.0%")]
+
+
+def test_first_word_ends_at_any_space(spark):
+    # Made-up names with spaces of every kind, spacing accents and a character that unfolds to a space.
+    names = {"´ Creación de pistas": "CREACION", "　 ¨\tmejoramiento vial y más": "MEJORAMIENTO",
+             "vía´norte": "VIA", "´ ´": "", "uno": "UNO", " ": "", "½ km": "1⁄2"}
+    found = _rows(spark, [*names, None]).select("s", first_word_folded("s")).collect()
+    assert {r[0]: r[1] for r in found} == {**names, None: None}
