@@ -195,8 +195,6 @@ class StarSchema:
     @cached_property
     def fact_investment(self) -> DataFrame:
         f = self.numbered
-        f = lookup(f, self.dim_project, "project_code", "project_code", "project_id",
-                   broadcast=self._broadcastable("dim_project"))
         dates = self.dim_date.select("date", "date_id")
         f = lookup(f, dates.withColumnRenamed("date_id", "registered_date_id"),
                    "registered_on", "date", "registered_date_id", broadcast=self._broadcastable("dim_date"))
@@ -210,6 +208,9 @@ class StarSchema:
         f = f.withColumn("gov_level_id", list_id("gov_level", GOV_LEVELS))
         f = f.withColumn("intervention_type_id", list_id("intervention_type", INTERVENTION_TYPES))
         f = f.withColumn("cost_variance", cost_variance("updated_cost", "approved_amount"))
+        # Many projects mean a shuffle of all facts, which by now have ids in the place of texts.
+        f = lookup(f.drop("gov_level", "intervention_type", *_TEXT_DIMS), self.dim_project,
+                   "project_code", "project_code", "project_id", broadcast=self._broadcastable("dim_project"))
         return self._keep(conform(f, "fact_investment"))
 
     @cached_property

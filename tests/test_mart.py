@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quipu import jobs
+from quipu.operators import dimensions
+from quipu.plans import mart
 from quipu.plans.load import ValidationError, load_mart
 from quipu.plans.mart import StarSchema, star_view_from_tables
 from quipu.plans.schema import MART_SCHEMAS, MART_TABLES
@@ -36,6 +38,29 @@ def test_first_project_rows_are_kept_for_numbering(spark, odd_dir):
         star.release()
 
 
+def test_facts_meet_many_projects_without_their_texts(spark, monkeypatch):
+    met = {}
+
+    def lookup(fact, dim, key, *args, **kw):
+        met[key] = set(fact.columns)
+        return dimensions.lookup(fact, dim, key, *args, **kw)
+
+    monkeypatch.setattr(mart, "lookup", lookup)
+    rows = spark.range(1, 13).selectExpr(
+        "1 AS src_file", "id AS src_row", "id div 2 AS project_code", "'Mejoramiento vial' AS project_name",
+        "10D AS approved_amount", "'ACTIVO' AS status", "'SALUD' AS sector", "'Ministerio' AS entity",
+        "'Unidad' AS executing_unit", "'1/2/2004' AS registered_on", "'2/2/2004' AS approved_on",
+        "12D AS updated_cost", "1D AS beneficiaries", "'A' AS department", "'B' AS province", "'C' AS district",
+        "101 AS geo_code")
+    star = StarSchema.from_rows(spark, rows, broadcast_max_rows=5)
+    try:
+        found = star.fact_investment.join(star.dim_project, "project_id").join(star.numbered, ["fact_id", "project_code"])
+        assert found.count() == 12
+        assert not met["project_code"] & {"sector", "entity", "status", "executing_unit", "gov_level", "intervention_type"}
+    finally:
+        star.release()
+
+
 def test_tables_have_declared_schemas(spark, odd_dir):
     for name, df in jobs.star_schema(spark, odd_dir).tables().items():
         assert [f.name for f in df.schema.fields] == [f.name for f in MART_SCHEMAS[name].fields]
