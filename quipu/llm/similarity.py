@@ -26,14 +26,14 @@ never the name of a component.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quipu.llm.batches import add_columns
+from quipu.llm.batches import add_columns, slices
 from quipu.llm.words import SPACED, find_words, ngram_hashes, passes, utf8, whole_windows
 from quipu.operators.components import connected_components
 from quipu.session import ensure_checkpoint_dir
@@ -43,6 +43,7 @@ FREQUENT = 1 << 19
 BUCKETS = 4  # for each shuffle partition
 SLOTS = 1 << 22
 PAIRS = 1 << 19  # compared at once
+GATHERED = 16 << 20  # bytes of sets that are dealt with at once
 
 _SHINGLE = np.uint64((1 << 48) - 1)
 
@@ -71,26 +72,49 @@ def _unpack(packed: bytes) -> np.ndarray:
     return (np.frombuffer(packed, "<u4", n).astype(np.uint64) << np.uint64(16)) | np.frombuffer(packed, "<u2", n, 4 * n)
 
 
+def _describe(texts: pa.Array, n: int, contents: Callable[[np.ndarray], bytes]) -> list[pa.Array]:
+    """Size, class and contents of each text's set.  A class is named by a hash of its set."""
+    found = [*shingle_sets(texts, n)]
+    return [pa.array(map(len, found), pa.int64()),
+            pa.array([int.from_bytes(hashlib.blake2b(x.tobytes(), digest_size=8).digest(), signed=True)
+                      for x in found], pa.int64()),
+            pa.array(map(contents, found), pa.binary())]
+
+
+def _classes(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """(size, node, content) with the shingles of each text of batches with one column."""
+    held, size = [], 0
+    for batch in batches:
+        for part in slices(batch, 0):
+            held.append(pa.RecordBatch.from_arrays(_describe(part.column(0), n, _pack), ["size", "node", "content"]))
+            size += held[-1].nbytes
+            if size > GATHERED:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _needed(size: int, threshold: int) -> int:
     """Least overlap of a set with any set that it can link with."""
     return -(-threshold * size // 100)
 
 
-def _frequent(sets: DataFrame) -> np.ndarray:
+def _frequent(texts: DataFrame, n: int) -> np.ndarray:
     """Shingles that occur often within batches of sets, the least frequent first.
 
     Any fixed order gives right results; this one keeps shared passages out of
     the prefixes.  Every batch reports what it holds three times or more.
     """
     def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_unpack(x) for x in batch.column(0).to_pylist()]
+        for batch in _classes(batches, n):
+            found = [_unpack(x) for x in batch.column("content").to_pylist()]
             values, counts = np.unique(np.concatenate(found), return_counts=True) if found else ([], [])
             kept = np.asarray(counts) > 2
             yield pa.RecordBatch.from_arrays([pa.array(np.asarray(values)[kept].astype(np.int64)),
                                               pa.array(np.asarray(counts)[kept].astype(np.int64))], ["shingle", "n"])
 
-    rows = (sets.select("shingles").mapInArrow(often, "shingle long, n long").groupBy("shingle")
+    rows = (texts.mapInArrow(often, "shingle long, n long").groupBy("shingle")
             .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow())
     return rows.column("shingle").to_numpy()[::-1].astype(np.uint64)
 
@@ -112,22 +136,22 @@ _ENTRY = np.dtype([("word", "<u8"), ("node", "<i8"), ("size", "<i4"), ("place",
 _LIST = "members array<long>, sizes array<int>, places array<int>, n long"
 
 
-def _lists(classes: DataFrame, threshold: int) -> DataFrame:
+def _lists(texts: DataFrame, n: int, threshold: int) -> DataFrame:
     """Lists of classes with a common prefix shingle, the most typical class first.
 
     ``places`` tells where the shingle stands in each class's prefix and ``n``
     how many shingles have just this list; of their places the first counts.
     """
-    spark = classes.sparkSession
+    spark = texts.sparkSession
     buckets = BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = spark.sparkContext.broadcast(_frequent(classes))
+    order = spark.sparkContext.broadcast(_frequent(texts, n))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = order.value
         by_value = np.argsort(frequent)
-        for batch in batches:
+        for batch in _classes(batches, n):
             found = []
-            rows = {node: (size, packed) for node, size, packed in zip(*(c.to_pylist() for c in batch.columns)) if size}
+            rows = {node: (size, packed) for size, node, packed in zip(*(c.to_pylist() for c in batch.columns)) if size}
             for node, (size, packed) in rows.items():
                 prefix, typical = _prefix(_unpack(packed), size - _needed(size, threshold) + 1, frequent, by_value)
                 entries = np.empty(len(prefix), _ENTRY)
@@ -168,7 +192,7 @@ def _lists(classes: DataFrame, threshold: int) -> DataFrame:
         return pa.table({name: pa.array(column, kind) for name, column, kind in
                          zip(("members", "sizes", "places", "n"), columns, kinds)})
 
-    return (classes.select("node", "size", "shingles").mapInArrow(deal, "bucket int, entries binary")
+    return (texts.mapInArrow(deal, "bucket int, entries binary")
             .groupBy("bucket").applyInArrow(gather, _LIST))
 
 
@@ -260,43 +284,40 @@ def least_difference(x: bytes, y: bytes) -> int:
     return (bits ^ int.from_bytes(y, "little")).bit_count()
 
 
-def _sets_of(classes: DataFrame, pairs: DataFrame, parity: bool) -> DataFrame:
-    """One row for each class that is in a pair, and few others: its shingles or only their parity bits.
+def _sets_of(rows: DataFrame, pairs: DataFrame, n: int | None = None) -> DataFrame:
+    """One row for each class that is in a pair, and few others, with its contents.
 
-    The pairs' classes mark slots of a table of fixed size; sets without a mark
-    go before the shuffle.
+    ``rows`` are classes with their contents or, if ``n`` is given, texts whose
+    shingles are wanted.  The pairs' classes mark slots of a table of fixed size;
+    sets without a mark go before the shuffle.
     """
     slots = (pairs.select(F.explode(F.array("a", "b")).alias("node"))
              .select((F.col("node").bitwiseAND(SLOTS - 1)).alias("slot")).distinct().toArrow())
     marked = np.zeros(SLOTS, bool)
     marked[slots.column(0).to_numpy()] = True
-    shared = classes.sparkSession.sparkContext.broadcast(np.packbits(marked))
+    shared = rows.sparkSession.sparkContext.broadcast(np.packbits(marked))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(shared.value).astype(bool)
-        for batch in batches:
-            kept = batch.filter(pa.array(wanted[batch.column(0).to_numpy() & (SLOTS - 1)]))
-            if parity:
-                bits = [parity_bits(_unpack(x.as_py())) for x in kept.column(2)]
-                kept = kept.set_column(2, "shingles", pa.array(bits, pa.binary()))
-            yield kept
+        for batch in batches if n is None else _classes(batches, n):
+            yield batch.filter(pa.array(wanted[batch.column("node").to_numpy() & (SLOTS - 1)]))
 
-    return (classes.select("node", "size", "shingles").mapInArrow(keep, "node long, size long, shingles binary")
-            .dropDuplicates(["node"]))
+    return rows.mapInArrow(keep, "size long, node long, content binary").dropDuplicates(["node"])
 
 
 def _with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs with the sizes (m, n) and the contents (x, y) of both their sets."""
-    return (pairs.select("a", "b").join(sets.withColumnsRenamed({"node": "a", "size": "m", "shingles": "x"}), "a")
-            .join(sets.withColumnsRenamed({"node": "b", "size": "n", "shingles": "y"}), "b")
+    return (pairs.select("a", "b").join(sets.withColumnsRenamed({"node": "a", "size": "m", "content": "x"}), "a")
+            .join(sets.withColumnsRenamed({"node": "b", "size": "n", "content": "y"}), "b")
             .select("a", "b", "m", "n", "x", "y"))
 
 
-def _verify(pairs: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
+def _verify(pairs: DataFrame, parities: DataFrame, texts: DataFrame, n: int, threshold: int) -> DataFrame:
     """The pairs whose whole sets reach the threshold, as edges (src, dst).
 
-    Parity bits take a twentieth of a set's room.  They rule out most pairs that
-    only share a passage, so that whole sets travel for few others than links.
+    ``parities`` has the parity bits of each class.  They take a twentieth of a
+    set's room and rule out most pairs that only share a passage, so that whole
+    sets travel for few others than links.
     """
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -305,7 +326,7 @@ def _verify(pairs: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
             yield batch.select([0, 1]).filter(pa.array((100 + threshold) * np.asarray(apart, np.int64) <= both))
 
     pairs = pairs.checkpoint()
-    pairs = (_with_both(pairs, _sets_of(classes, pairs, parity=True))
+    pairs = (_with_both(pairs, _sets_of(parities, pairs))
              .mapInArrow(possible, "a long, b long").checkpoint())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,7 +341,7 @@ def _verify(pairs: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["src", "dst"]) \
                 .filter(pa.array(linked, pa.bool_()))
 
-    return _with_both(pairs, _sets_of(classes, pairs, parity=False)).mapInArrow(compare, "src long, dst long")
+    return _with_both(pairs, _sets_of(texts, pairs, n)).mapInArrow(compare, "src long, dst long")
 
 
 def components(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5,
@@ -328,31 +349,26 @@ def components(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int
     """(key, n_shingles, component_id) of every document.
 
     ``key`` is an integer column; ``component_id`` is the smallest key that can
-    be reached over links, ``threshold`` the least similarity in percent.
+    be reached over links, ``threshold`` the least similarity in percent.  ``docs``
+    is read several times, so store what is costly to compute.
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
-    def prepare():
-        def step(texts: pa.Array, _) -> list[pa.Array]:
-            found = [*shingle_sets(texts, n)]
-            return [pa.array(map(len, found), pa.int64()),
-                    pa.array([int.from_bytes(hashlib.blake2b(x.tobytes(), digest_size=8).digest(), signed=True)
-                              for x in found], pa.int64()),
-                    pa.array(map(_pack, found), pa.binary())]
-
-        return step
-
-    # A class is named by a hash of its set.
-    described = add_columns(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), "text",
-                            "size long, node long, shingles binary", prepare).drop("text").checkpoint()
-    nodes = described.select("key", "size", "node").checkpoint()
-    classes = described.select("node", "size", "shingles")
+    # All sets together are about as large as the texts, so only their parity bits
+    # are stored; the sets are made from the texts again where they are needed.
+    stored = add_columns(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), "text",
+                         "size long, node long, content binary",
+                         lambda: lambda texts, _: _describe(texts, n, lambda x: parity_bits(x >> np.uint64(16)))
+                         ).drop("text").checkpoint()
+    nodes = stored.select("key", "size", "node")
+    parities = stored.select("size", "node", "content")
+    texts = docs.select(F.col(text).alias("text"))
     sizes = nodes.filter("size > 0").select("node", "size").distinct()
 
-    lists = _lists(classes, threshold).checkpoint()
-    links = _verify(_heads(lists, threshold), classes, threshold).checkpoint()
+    lists = _lists(texts, n, threshold).checkpoint()
+    links = _verify(_heads(lists, threshold), parities, texts, n, threshold).checkpoint()
     joined = connected_components(sizes.select("node"), links, "node").checkpoint()
-    more = _verify(_apart(lists, joined, threshold), classes, threshold)
+    more = _verify(_apart(lists, joined, threshold), parities, texts, n, threshold)
     labels = connected_components(sizes.select("node"), links.unionByName(more), "node")
     named = nodes.join(labels, "node", "left")
     least = named.groupBy("component").agg(F.min("key").alias("least"))

@@ -2,8 +2,10 @@
 
 import random
 import re
+from pathlib import Path
 
 from quipu.llm import similarity
+from quipu.session import ensure_checkpoint_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -62,6 +64,20 @@ def test_odd_rows(spark):
     assert similarity.components(df.limit(0)).count() == 0
 
 
+def test_whole_sets_are_not_stored(spark):
+    r = random.Random(3)
+    rows = [(i, " ".join(f"w{r.randrange(10**6)}" for _ in range(2000))) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+
+    def stored():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = stored()
+    assert similarity.components(df).filter("component_id = doc_id").count() == 300
+    assert stored() - before < sum(len(t) for _, t in rows) // 4
+
+
 def test_parity_bits_bound_the_difference():
     r = similarity.np.random.default_rng(5)
     for size in (0, 1, 31, 32, 33, 500, 2100):
