@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -197,23 +198,20 @@ class Model:
         return 0.98 * np.interp(worst, *self.curve) + 0.02 / (1 + np.exp(-np.clip(worst, -30, 30)))
 
 
-def _evidence(bags: list[set[str]], toxic: np.ndarray) -> dict[str, float]:
-    """How surely each entry occurs in more of the toxic texts, in standard deviations."""
-    seen: dict[str, list[int]] = {}
-    for label, bag in zip(toxic.tolist(), bags):
-        for entry in bag:
-            seen.setdefault(entry, [0, 0])[label] += 1
-    n = np.bincount(toxic, minlength=2)
-    counts = np.array(list(seen.values()), float).reshape(-1, 2)
+def _evidence(seen: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """How surely each entry occurs in more of the toxic texts, in standard deviations.
+
+    ``seen`` counts the texts of either kind with each entry, ``n`` all texts of either kind.
+    """
     # One more text of each kind keeps entries seen once or twice from looking sure.
-    mean = (counts.sum(axis=1) + 1) / (len(toxic) + 2)
-    gap = counts[:, 1] / n[1] - (counts[:, 0] + 1) / n[0]
-    return dict(zip(seen, (gap / np.sqrt(mean * (1 - mean) * (1 / n[0] + 1 / n[1]))).tolist()))
+    mean = (seen.sum(axis=0) + 1) / (n.sum() + 2)
+    gap = seen[1] / n[1] - (seen[0] + 1) / n[0]
+    return gap / np.sqrt(mean * (1 - mean) * (1 / n[0] + 1 / n[1]))
 
 
-def _stems(word: str) -> set[str]:
-    """The word and how it begins, with a mark to tell them apart."""
-    return {word, *(f"{word[:n]}-" for n in (4, 5, 6) if len(word) > n)}
+def _stems(word: str) -> list[str]:
+    """The word and how it begins, with a mark to tell them apart; always four, so some repeat."""
+    return [word, *(f"{word[:n]}-" if len(word) > n else word for n in (4, 5, 6))]
 
 
 def _originals(texts: list[str], toxic: np.ndarray) -> np.ndarray:
@@ -238,29 +236,52 @@ def _originals(texts: list[str], toxic: np.ndarray) -> np.ndarray:
     return original
 
 
-def _accused(sentences: list[tuple[int, set[str]]], toxic: np.ndarray, original: np.ndarray) -> dict[str, int]:
+def _accused(words: list[str], sentences: list[tuple[int, np.ndarray]], toxic: np.ndarray,
+             original: np.ndarray) -> dict[str, int]:
     """Words that make toxic sentences toxic, and in how many sentences they do.
 
-    A word is as suspicious as the most telling of its beginnings, so rare
-    forms of a common stem count as well.  In each toxic sentence the worst
-    word stands accused, if the evidence against it is sure.  A text and its
-    near copies are evidence once, so copies of a mislabelled text prove nothing.
+    Sentences hold their text and the numbers of their words.  A word is as
+    suspicious as the most telling of its beginnings, so rare forms of a common
+    stem count as well.  In each toxic sentence the worst word stands accused, if
+    the evidence against it is sure.  A text and its near copies are evidence
+    once, so copies of a mislabelled text prove nothing.
     """
-    firsts, number = np.unique(original, return_inverse=True)
-    stems: list[set[str]] = [set() for _ in firsts]
-    for i, found in sentences:
-        for word in found:
-            stems[number[i]] |= _stems(word)
-    evidence = _evidence(stems, toxic[firsts])
+    number: dict[str, int] = {}
+    stems = np.fromiter((number.setdefault(s, len(number)) for w in words for s in _stems(w)), np.int32).reshape(-1, 4)
+    seen = np.zeros((2, len(number)), np.int64)
+
+    def first(sentence: tuple[int, np.ndarray]) -> int:
+        return original[sentence[0]]
+
+    for text, copies in groupby(sorted(sentences, key=first), key=first):
+        seen[toxic[text], np.unique(stems[np.concatenate([found for _, found in copies])])] += 1
+    sure = _evidence(seen, np.bincount(toxic[np.unique(original)], minlength=2))[stems].max(axis=1, initial=-np.inf)
     worst: dict[str, int] = {}
     for i, found in sentences:
-        if toxic[i] and found:
-            sure, word = max((max(evidence[s] for s in _stems(w)), w) for w in found)
-            if sure >= SURE:
+        if toxic[i] and len(found):
+            most = sure[found].max()
+            if most >= SURE:
+                word = max(words[w] for w in found[sure[found] == most])
                 worst[word] = worst.get(word, 0) + 1
     return worst
 
 
+def _fit_words(landmarks: list[str], accused: list[str], innocent: list[str], cost: np.ndarray) -> Model:
+    """A machine that tells accused words, each with its cost, from innocent ones; it has no curve yet."""
+    marks = _vectors(landmarks)
+    values, axes = np.linalg.eigh((marks @ marks.T).astype(float))
+    good = values > 1e-3 * values.max()
+    onto = axes[:, good] / np.sqrt(values[good])  # from likeness to Nystroem features
+    letters = Letters.of([f"{w} " for w in accused + innocent])
+    has = np.diff(letters.first) > 0
+    likeness = np.zeros((len(has), len(marks)))
+    for column, mark in enumerate(marks):
+        likeness[has, column] = letters.dot(mark)
+    y = np.repeat([1.0, -1.0], [len(accused), len(innocent)])
+    w = _fit_svm(likeness @ onto, y, np.concatenate([cost * (len(innocent) / cost.sum() / 2), np.ones(len(innocent))]))
+    return Model((onto @ w[:-1]).astype(np.float32) @ marks, float(w[-1]), (np.zeros(1), np.zeros(1)))
+
+
 def train(texts: list[str], toxic: list[int], share: float | None = None,
           landmarks: int = LANDMARKS, rounds: int = 3) -> Model:
     """Fit the machine to labelled texts.
@@ -271,42 +292,33 @@ def train(texts: list[str], toxic: list[int], share: float | None = None,
     label = np.array(toxic, np.int64)
     sampled = float(label.mean()) if len(label) else 0.0
     share = sampled if share is None else share
-    # Only toxic texts are judged sentence by sentence; each word is in memory once.
-    once: dict[str, str] = {}
-    sentences = [(i, {once.setdefault(w, w) for w in (_BARE.sub("", w) for w in s.lower().split()) if len(w) > 2})
+    # Only toxic texts are judged sentence by sentence.  Words are numbered, which takes far less memory than sets.
+    number: dict[str, int] = {}
+    sentences = [(i, np.array([number.setdefault(w, len(number)) for w in
+                               {_BARE.sub("", w) for w in s.lower().split()} if len(w) > 2], np.int32))
                  for i, text in enumerate(texts)
                  for s in (_SENTENCE.split(text or "") if label[i] else [text or ""])]
+    words = list(number)
     against = {}
     if 0 < sampled < 1:
         # Where too few texts differ to be sure of any word, every copy counts.
-        against = _accused(sentences, label, _originals(texts, label)) or \
-            _accused(sentences, label, np.arange(len(texts)))
+        against = _accused(words, sentences, label, _originals(texts, label)) or \
+            _accused(words, sentences, label, np.arange(len(texts)))
     if not against:
         return Model(np.zeros(LETTERS ** 3, np.float32), 0.0, (np.zeros(1), np.array([share])))
     accused = sorted(against, key=lambda w: (-against[w], w))[:3000]
     # Without other harmless words, one too short for a subsequence tells where they lie.
-    clean = sorted(set().union(*(found for i, found in sentences if not label[i])) - set(against)) or ["a"]
+    harmless = np.unique(np.concatenate([found for i, found in sentences if not label[i]]))
+    clean = sorted({words[w] for w in harmless} - set(against)) or ["a"]
+    del number, words, sentences
     order = np.random.default_rng(7).permutation(len(clean))
     innocent = [clean[i] for i in order[:4000]]
     model = None
     for _ in range(rounds):
         picked = accused[:landmarks // 2] + innocent[-(landmarks // 4):] + innocent[:landmarks // 4]
-        marks = _vectors(picked)
-        values, axes = np.linalg.eigh((marks @ marks.T).astype(float))
-        good = values > 1e-3 * values.max()
-        onto = axes[:, good] / np.sqrt(values[good])  # from likeness to Nystroem features
-        letters = Letters.of([f"{w} " for w in accused + innocent])
-        has = np.diff(letters.first) > 0
-        likeness = np.zeros((len(has), len(marks)))
-        for column, mark in enumerate(marks):
-            likeness[has, column] = letters.dot(mark)
-        y = np.repeat([1.0, -1.0], [len(accused), len(innocent)])
-        cost = np.array([*(float(against[w]) ** 0.5 for w in accused), *[1.0] * len(innocent)])
-        cost[y > 0] *= len(innocent) / cost[y > 0].sum() / 2
-        w = _fit_svm(likeness @ onto, y, cost)
-        model = Model((onto @ w[:-1]).astype(np.float32) @ marks, float(w[-1]), (np.zeros(1), np.zeros(1)))
+        model = _fit_words(picked, accused, innocent, np.array([float(against[w]) ** 0.5 for w in accused]))
         # The next round also sees the harmless words that look worst now.
-        doubt = np.concatenate([model.suspicion(clean[i:i + 50_000]) for i in range(0, len(clean), 50_000)])
+        doubt = np.concatenate([model.suspicion(clean[i:i + 10_000]) for i in range(0, len(clean), 10_000)])
         known = set(innocent)
         innocent += [clean[i] for i in np.argsort(-doubt, kind="stable")[:2000] if clean[i] not in known]
     model.curve = _fit_scale(

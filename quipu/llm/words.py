@@ -56,7 +56,8 @@ def power_table(base: int, size: int) -> np.ndarray:
     """base ** 0, 1, ... modulo 2**64, for at least ``size`` exponents."""
     have = _powers.get(base)
     if have is None or len(have) < size:
-        factors = np.full(max(size, PASS_BYTES + 1), base, np.uint64)
+        # Short texts need only a short table; twice their size saves making it anew for the next ones.
+        factors = np.full(max(size, min(2 * size, PASS_BYTES + 1)), base, np.uint64)
         factors[0] = 1
         have = _powers[base] = np.cumprod(factors, dtype=np.uint64)
     return have

@@ -1,6 +1,7 @@
 """The toxicity model on made-up texts, half of them with one mild insult between random words."""
 
 import random
+import tracemalloc
 
 import pytest
 
@@ -42,6 +43,20 @@ def test_learns_a_rare_insult_beside_a_common_one_but_not_copies_of_a_mislabelle
     assert min(rare, common) > 0.5 > copied
 
 
+def test_training_on_long_texts_takes_little_memory():
+    r = random.Random(3)
+    words = ["".join(r.choice("abcdefghilmnoprstu") for _ in range(r.randrange(6, 10))) for _ in range(5000)]
+    texts = [" ".join([*r.choices(words, k=600), *["idiot"] * (i % 2)]) for i in range(400)]
+    tracemalloc.start()
+    try:
+        model = toxicity.train(texts, [i % 2 for i in range(400)], landmarks=8, rounds=1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.scores(["such an idiot"])[0] > 0.5
+    assert peak < 40 * sum(map(len, texts))
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (1, None), (2, ""), (None, "such an idiot"), (3, "x " * 300_000)],
                                  "doc_id long, text string").selectExpr("*", "0 as Toxicity_2")
